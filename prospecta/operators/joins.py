@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+_PROVEN: dict[tuple[int, int], bool] = {}
+
+
+def _plan_key(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().analyzed().semanticHash())
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
 
     The check reads at most ``max_rows + 1`` rows, so it is cheap even when
-    the answer is no.
+    the answer is no. The answer is remembered per logical plan for the
+    life of the process, so a master used by several joins is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (_plan_key(df), max_rows)
+    if key not in _PROVEN:
+        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _PROVEN[key] else df
 
 
 def in_force(at: Column, start: Column, end: Column) -> Column:

@@ -8,14 +8,15 @@ number.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.functions import madrid_from_utc, parse_id
 from prospecta.operators.loading import assert_unique, materialise
 from prospecta.plans.lifecycle import (
-    ID, P, TS, closed_backfill, created_bridge, kinds_present, latest_by_kind,
-    latest_close_by_opportunity, typed_events, with_json_fields, with_prospect,
+    ID, P, TS, closed_backfill, created_bridge, latest_by_kind, with_json_fields, with_prospect,
 )
 from prospecta.rules import (
     ASSIGNED, BOOKED, CLOSED, COST_CENTRE, CREATED, FUNNEL, INSTALLED, KINDS,
@@ -26,9 +27,56 @@ from prospecta.sources import read_source
 # ---------------------------------------------------------------- blocks
 
 
-def closed_opportunities(events: DataFrame) -> DataFrame:
-    """Distinct opportunity numbers that have at least one close."""
-    return events.where(F.col("event_kind") == CLOSED).select("opportunity_number").distinct()
+@dataclass
+class ProspectTables:
+    """Reductions of the lifecycle log shared by every prospect-level job.
+
+    ``summary``: one row per prospect with a created message, holding the
+    newest message of each prospect-keyed kind (a struct column per kind),
+    the telesales flag and the latest own close time. ``opps``: one row per
+    opportunity with a close: the newest close, the merged-deal flag and
+    the latest close time of closes without a prospect id. ``bridge``:
+    distinct (opportunity, prospect) pairs of created messages. ``via_deal``:
+    per prospect, what its deals say (a close, a merge, orphan close times).
+
+    Each is one grouped pass with map-side partial aggregation, so a hot
+    prospect or deal never lands whole in one task.
+    """
+
+    summary: DataFrame
+    opps: DataFrame
+    bridge: DataFrame
+    via_deal: DataFrame
+
+
+def prospect_tables(events: DataFrame, rules: CostCentreRules = COST_CENTRE) -> ProspectTables:
+    ev = with_json_fields(with_prospect(events))
+    kind = F.col("event_kind")
+    owned = ev.where(F.col(P).isNotNull())
+    aggs = [F.max(F.when(kind == k, _newest(cols))).alias(k) for k, cols in CURRENT_STATE_PAYLOAD.items()]
+    aggs += [
+        F.max(F.when(kind.isin(CREATED, OFFER_SENT)
+                     & (F.upper(F.col("owner_user_id")) == rules.telesales_owner), 1)).alias("is_tlvanu_flg"),
+        F.max(F.when(kind == CLOSED, F.col(TS))).alias("own_close_t"),
+    ]
+    summary = owned.groupBy(P).agg(*aggs).where(F.col(CREATED).isNotNull())
+    closes = ev.where(kind == CLOSED)
+    opps = closes.groupBy("opportunity_number").agg(
+        F.max(_newest(CLOSE_PAYLOAD)).alias(CLOSED),
+        F.max(F.when(F.col("number_integration_id").isNotNull()
+                     & F.col("change_reason").like(rules.merge_reason), 1)).alias("merged"),
+        F.max(F.when(F.col(P).isNull(), F.col(TS))).alias("orphan_close_t"))
+    bridge = created_bridge(ev)
+    via_deal = (bridge.join(opps.select("opportunity_number", "merged", "orphan_close_t"), "opportunity_number")
+                      .groupBy(P).agg(F.lit(1).alias("any_close"), F.max("merged").alias("merged"),
+                                      F.max("orphan_close_t").alias("orphan_close_t")))
+    return ProspectTables(summary, opps, bridge, via_deal)
+
+
+def _newest(cols: list[str]):
+    # Newest first: NULL time counts as newest, then greater time, then id.
+    return F.struct(F.col(TS).isNull().alias("_null_ts"), F.col(TS).alias("_ts"),
+                    F.col(ID).alias("_id"), *[F.col(c) for c in cols])
 
 
 def status_expr(present: dict[str, object], rules: FunnelRules = FUNNEL):
@@ -39,19 +87,18 @@ def status_expr(present: dict[str, object], rules: FunnelRules = FUNNEL):
     return expr
 
 
-def funnel_status(events: DataFrame, rules: FunnelRules = FUNNEL) -> DataFrame:
+def funnel_status(events: DataFrame, rules: FunnelRules = FUNNEL,
+                  tables: ProspectTables | None = None) -> DataFrame:
     """Funnel stage per prospect with a created message, whatever the order.
 
     A kind is present when any message of it carries the prospect id; a
     close is present when it carries the opportunity number of any of the
     prospect's created messages.
     """
-    ev = with_prospect(events)
-    flags = kinds_present(ev, [k for k in KINDS if k != CLOSED])
-    closed = (created_bridge(ev).join(closed_opportunities(ev), "opportunity_number", "left_semi")
-              .select(P).distinct().withColumn(CLOSED, F.lit(1)))
-    joined = flags.where(F.col(CREATED) == 1).join(closed, P, "left")
-    present = {k: F.coalesce(F.col(k), F.lit(0)) == 1 for k in KINDS}
+    t = tables or prospect_tables(events)
+    joined = t.summary.join(t.via_deal.select(P, "any_close"), P, "left")
+    present = {k: F.col(k).isNotNull() for k in CURRENT_STATE_PAYLOAD}
+    present[CLOSED] = F.col("any_close").isNotNull()
     return joined.select(P, status_expr(present, rules).alias("prospect_status"))
 
 
@@ -83,28 +130,22 @@ CURRENT_STATE_PAYLOAD = {
 CLOSE_PAYLOAD = ["status_name", "owner_user_id", "change_reason"]
 
 
-def prospect_stages(events: DataFrame) -> DataFrame:
-    """One row per prospect with a created message, holding the newest
-    message of every kind as a struct column per kind, the newest close of
-    the created message's opportunity, and the back-filled close time.
-
-    Shuffles: one grouped pass over the log per prospect, one per
-    opportunity for closes, and one for the back-fill; the rest are joins
-    of one-row-per-key tables.
-    """
-    ev = with_json_fields(with_prospect(events))
-    stages = latest_by_kind(ev, CURRENT_STATE_PAYLOAD).where(F.col(CREATED).isNotNull())
-    closes = latest_close_by_opportunity(ev, CLOSE_PAYLOAD)
-    backfill = closed_backfill(ev)
-    return (stages.withColumn("opportunity_number", F.col(f"{CREATED}.opportunity_number"))
-                  .join(closes, "opportunity_number", "left")
-                  .join(backfill, P, "left"))
+def prospect_stages(events: DataFrame, tables: ProspectTables | None = None) -> DataFrame:
+    """One row per prospect with a created message: the newest message of
+    every kind as a struct column per kind, the newest close of the created
+    message's opportunity (column ``opportunity_closed``), the close
+    back-fill parts and what the prospect's deals say."""
+    t = tables or prospect_tables(events)
+    return (t.summary.withColumn("opportunity_number", F.col(f"{CREATED}.opportunity_number"))
+                     .join(t.opps.select("opportunity_number", CLOSED), "opportunity_number", "left")
+                     .join(t.via_deal, P, "left"))
 
 
 def last_activity_expr(zone: str = FUNNEL.zone):
-    """Greatest non-NULL of the newest time of each kind and the back-filled
-    close time, converted from UTC to local wall time."""
-    times = [F.col(f"{k}._ts") for k in KINDS] + [F.col("dh_closed_event")]
+    """Greatest non-NULL of the newest time of each kind (closes through the
+    created message's deal) and the back-filled close times, converted from
+    UTC to local wall time."""
+    times = [F.col(f"{k}._ts") for k in KINDS] + [F.col("own_close_t"), F.col("orphan_close_t")]
     return madrid_from_utc(F.greatest(*times), zone)
 
 
@@ -116,23 +157,11 @@ def creation_expr(zone: str = FUNNEL.zone):
                       F.col(f"{c}.creation_datetime"))
 
 
-def last_activity(events: DataFrame, rules: FunnelRules = FUNNEL) -> DataFrame:
-    """Latest activity per prospect in local time.
-
-    The newest message of each kind (closes through the opportunity of the
-    newest created message) plus the back-filled close time; the greatest
-    non-NULL of these, converted from UTC.
-    """
-    ev = with_prospect(events)
-    payload = {k: [] for k in KINDS if k != CLOSED}
-    payload[CREATED] = ["opportunity_number"]
-    stages = latest_by_kind(ev, payload).where(F.col(CREATED).isNotNull())
-    closes = latest_close_by_opportunity(ev, [])
-    out = (stages.withColumn("opportunity_number", F.col(f"{CREATED}.opportunity_number"))
-                 .join(closes, "opportunity_number", "left")
-                 .join(closed_backfill(ev), P, "left"))
-    return out.select(P, last_activity_expr(rules.zone).alias("dh_last_modification"))
-
+def last_activity(events: DataFrame, rules: FunnelRules = FUNNEL,
+                  tables: ProspectTables | None = None) -> DataFrame:
+    """Latest activity per prospect in local time."""
+    st = prospect_stages(events, tables)
+    return st.select(P, last_activity_expr(rules.zone).alias("dh_last_modification"))
 
 
 def telesales_prospects_of(events: DataFrame, rules: CostCentreRules = COST_CENTRE) -> DataFrame:
@@ -154,30 +183,41 @@ def merged_opportunity_prospects(events: DataFrame, rules: CostCentreRules = COS
     return created_bridge(ev).join(merged, "opportunity_number", "left_semi")
 
 
-def previous_valid_cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE) -> DataFrame:
-    """Latest update's cost centre and the last real one strictly before it.
+def _update_key(ts="event_datetime", eid="event_id"):
+    return F.struct(F.col(ts).isNull().alias("n"), F.col(ts).alias("t"), F.col(eid).alias("i"))
+
 
-    Updates are ordered by time (NULL last) then event id. The latest one
-    is found by aggregation; the earlier real codes are then aggregated
-    against it. The join back is on prospect id, where one prospect may be
-    hot; adaptive skew-join splitting divides such a partition.
+def _previous_valid(updates: DataFrame, latest_keys: DataFrame, rules: CostCentreRules) -> DataFrame:
+    """Last real code strictly before each prospect's latest update.
+
+    The join back is on prospect id, where one prospect may be hot; adaptive
+    skew-join splitting divides such a partition, and the aggregation after
+    it combines map-side.
     """
-    ev = with_json_fields(with_prospect(events))
-    upd = ev.where((F.col("event_kind") == UPDATED) & F.col(P).isNotNull())
-    key = F.struct(F.col(TS).isNull().alias("n"), F.col(TS).alias("t"), F.col(ID).alias("i"))
-    latest = upd.groupBy(P).agg(F.max(F.struct(key.alias("k"), F.col("cost_center").alias("c"))).alias("m"))
-    latest = latest.select(P, F.col("m.k").alias("latest_key"), F.col("m.c").alias("raw_cost_center"))
-    valid = (upd.where(F.col("cost_center").isNotNull()
-                       & ~F.col("cost_center").isin(*rules.placeholders))
-                .select(P, key.alias("k"), "cost_center"))
-    prev = (valid.join(latest.select(P, "latest_key"), P)
+    valid = (updates.where(F.col("cost_center").isNotNull()
+                           & ~F.col("cost_center").isin(*rules.placeholders))
+                    .select(P, _update_key().alias("k"), "cost_center"))
+    return (valid.join(latest_keys, P)
                  .where(F.col("k") < F.col("latest_key"))
                  .groupBy(P).agg(F.max(F.struct("k", "cost_center")).alias("m"))
                  .select(P, F.col("m.cost_center").alias("prev_cost_center")))
+
+
+def previous_valid_cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE) -> DataFrame:
+    """Latest update's cost centre and the last real one strictly before it,
+    for every prospect with an update. Updates are ordered by time (NULL
+    last) then event id."""
+    ev = with_json_fields(with_prospect(events))
+    upd = ev.where((F.col("event_kind") == UPDATED) & F.col(P).isNotNull())
+    latest = upd.groupBy(P).agg(F.max(F.struct(_update_key().alias("k"),
+                                               F.col("cost_center").alias("c"))).alias("m"))
+    latest = latest.select(P, F.col("m.k").alias("latest_key"), F.col("m.c").alias("raw_cost_center"))
+    prev = _previous_valid(upd, latest.select(P, "latest_key"), rules)
     return latest.join(prev, P, "left").select(P, "raw_cost_center", "prev_cost_center")
 
 
-def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE) -> DataFrame:
+def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
+                 tables: ProspectTables | None = None) -> DataFrame:
     """Resolved cost centre per prospect with a created message.
 
     ``actual`` is the first non-NULL of the newest created, assigned and
@@ -186,23 +226,22 @@ def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE) -> Dat
     telesales or merged-deal prospects.
     """
     ev = with_json_fields(with_prospect(events))
-    stages = latest_by_kind(ev, {CREATED: ["opportunity_number", "ownership_subchannel", "cost_center"],
-                                 ASSIGNED: ["cost_center"], UPDATED: ["cost_center"]})
-    stages = stages.where(F.col(CREATED).isNotNull())
-    tlv = telesales_prospects_of(events, rules).withColumn("is_tlvanu_flg", F.lit(1))
-    dto = merged_opportunity_prospects(events, rules).select(P).distinct() \
-        .withColumn("is_due_to_opp_flg", F.lit(1))
-    prev = previous_valid_cost_centres(events, rules).select(P, "prev_cost_center")
-    df = (stages.join(tlv, P, "left").join(dto, P, "left").join(prev, P, "left")
-                .select(P,
-                        F.col(f"{CREATED}.opportunity_number").alias("opportunity_number"),
-                        F.col(f"{CREATED}.ownership_subchannel").alias("ownership_subchannel"),
-                        F.coalesce(F.col(f"{CREATED}.cost_center"), F.col(f"{ASSIGNED}.cost_center"),
-                                   F.col(f"{UPDATED}.cost_center")).alias("actual_cost_center"),
-                        F.col(f"{UPDATED}.cost_center").alias("previous_cost_center"),
-                        F.coalesce("is_tlvanu_flg", F.lit(0)).cast("int").alias("is_tlvanu_flg"),
-                        F.coalesce("is_due_to_opp_flg", F.lit(0)).cast("int").alias("is_due_to_opp_flg"),
-                        "prev_cost_center"))
+    t = tables or prospect_tables(ev, rules)
+    latest = t.summary.where(F.col(UPDATED).isNotNull()).select(
+        P, F.struct(F.col(f"{UPDATED}._null_ts").alias("n"), F.col(f"{UPDATED}._ts").alias("t"),
+                    F.col(f"{UPDATED}._id").alias("i")).alias("latest_key"))
+    upd = ev.where((F.col("event_kind") == UPDATED) & F.col(P).isNotNull())
+    prev = _previous_valid(upd, latest, rules)
+    df = (t.summary.join(t.via_deal.select(P, "merged"), P, "left").join(prev, P, "left")
+                   .select(P,
+                           F.col(f"{CREATED}.opportunity_number").alias("opportunity_number"),
+                           F.col(f"{CREATED}.ownership_subchannel").alias("ownership_subchannel"),
+                           F.coalesce(F.col(f"{CREATED}.cost_center"), F.col(f"{ASSIGNED}.cost_center"),
+                                      F.col(f"{UPDATED}.cost_center")).alias("actual_cost_center"),
+                           F.col(f"{UPDATED}.cost_center").alias("previous_cost_center"),
+                           F.coalesce("is_tlvanu_flg", F.lit(0)).cast("int").alias("is_tlvanu_flg"),
+                           F.coalesce("merged", F.lit(0)).cast("int").alias("is_due_to_opp_flg"),
+                           "prev_cost_center"))
     actual = F.col("actual_cost_center")
     resolve = (actual == rules.always_resolved) | (
         (actual == rules.resolved_with_flag)
@@ -212,16 +251,23 @@ def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE) -> Dat
               .drop("prev_cost_center"))
 
 
+COST_COLUMNS = ["actual_cost_center", "previous_cost_center", "is_tlvanu_flg", "is_due_to_opp_flg"]
+
+
 def current_state(events: DataFrame, costs: DataFrame | None = None,
-                  rules: FunnelRules = FUNNEL) -> DataFrame:
+                  rules: FunnelRules = FUNNEL, tables: ProspectTables | None = None,
+                  with_costs: bool = False) -> DataFrame:
     """One row per prospect: the 29-column current state.
 
     ``costs`` is the output of :func:`cost_centres`; it is computed from the
-    same events when not given.
+    same reductions when not given. ``with_costs`` appends the cost-centre
+    columns and flags, so one pass serves both.
     """
-    st = prospect_stages(events)
+    ev = with_json_fields(with_prospect(events))
+    t = tables or prospect_tables(ev)
+    st = prospect_stages(ev, t)
     if costs is None:
-        costs = cost_centres(events)
+        costs = cost_centres(ev, tables=t)
     c, b, a, i, o, x = CREATED, BOOKED, ASSIGNED, INSTALLED, OFFER_SENT, CLOSED
     present = {k: F.col(k).isNotNull() for k in KINDS}
     ds_acd = F.upper(F.col(f"{c}.acd_description"))
@@ -259,10 +305,11 @@ def current_state(events: DataFrame, costs: DataFrame | None = None,
         F.col(f"{x}.change_reason").alias("closing_reason"),
         F.col(f"{x}._ts").alias("dh_closing"),
     )
-    cc = costs.select(P, "cost_center")
+    extra = COST_COLUMNS if with_costs else []
+    cc = costs.select(P, "cost_center", *extra)
     cols = df.columns
     cols.insert(cols.index("dh_visit_appointment"), "cost_center")
-    return df.join(cc, P, "left").select(*cols)
+    return df.join(cc, P, "left").select(*cols, *extra)
 
 
 # ------------------------------------------------------------------ jobs
@@ -344,7 +391,8 @@ def persisted_current_state(spark: SparkSession, root: str) -> DataFrame:
     written table.
     """
     events = _events(spark, root)
-    state = materialise(current_state(events), spark, "current_state")
+    tables = prospect_tables(events)
+    state = materialise(current_state(events, tables=tables), spark, "current_state")
     assert_unique(state, [P], "current state")
     return state
 

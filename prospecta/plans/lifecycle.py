@@ -20,8 +20,16 @@ TS = "event_datetime"
 ID = "event_id"
 
 
+JSON_FIELDS = ["owner_user_id", "cost_center", "easy_code", "current_alarm_system"]
+
+
 def with_prospect(events: DataFrame) -> DataFrame:
-    """Adds ``id_prospect``: the prospect id text parsed to a long."""
+    """Adds ``id_prospect``: the prospect id text parsed to a long.
+
+    Frames that already carry it (typed events) pass through unchanged.
+    """
+    if P in events.columns:
+        return events
     return events.withColumn(P, parse_id("number_integration_id"))
 
 
@@ -29,7 +37,10 @@ def with_json_fields(events: DataFrame) -> DataFrame:
     """Adds owner, cost centre, easy code and alarm system from the JSON columns.
 
     Each JSON column is parsed once; its paths read the parsed value.
+    Frames that already carry the fields (typed events) pass through.
     """
+    if all(c in events.columns for c in JSON_FIELDS):
+        return events
     own = json_variant("ownership")
     return (events
             .withColumn("_own", own)

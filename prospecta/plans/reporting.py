@@ -9,7 +9,7 @@ from prospecta.functions import like_any, parse_id
 from prospecta.operators.joins import bounded_broadcast, in_force
 from prospecta.operators.loading import assert_unique, materialise
 from prospecta.plans import attribution, campaign, funnel, leads
-from prospecta.plans.lifecycle import P
+from prospecta.plans.lifecycle import P, typed_events
 from prospecta.rules import SNAPSHOT, SnapshotRules
 from prospecta.sources import read_source
 
@@ -100,7 +100,7 @@ def snapshot(state: DataFrame, costs: DataFrame, acds: DataFrame,
     return df.withColumns(trimmed).select(*SNAPSHOT_COLUMNS)
 
 
-COST_COLUMNS = ["actual_cost_center", "previous_cost_center", "is_tlvanu_flg", "is_due_to_opp_flg"]
+COST_COLUMNS = funnel.COST_COLUMNS
 SOURCE_COLUMNS = ["source_cdm", "channel_cdm", "source_esp", "source_subcategory", "company_name",
                   "ds_campaign_type", "ds_origin_lead", "campaign_name", "criteria", "ds_business_model"]
 SNAPSHOT_OUT = {"is_foto": "is_foto_criteria", "dh_foto": "dh_foto_criteria",
@@ -108,18 +108,19 @@ SNAPSHOT_OUT = {"is_foto": "is_foto_criteria", "dh_foto": "dh_foto_criteria",
                 "closing_reason": "prospect_status_closing_hist", "ds_acd": "abreviation_his"}
 
 
-def consolidate(state: DataFrame, costs: DataFrame, source: DataFrame, campaigns: DataFrame,
+def consolidate(state: DataFrame, source: DataFrame, campaigns: DataFrame,
                 snap: DataFrame) -> DataFrame:
-    """The 50-column prospect record: current state plus four left joins,
-    all on id_prospect and all one row per prospect."""
+    """The 50-column prospect record: current state with its cost-centre
+    columns plus three left joins, all on id_prospect and all one row per
+    prospect. ``state`` is :func:`funnel.current_state` with ``with_costs``."""
     src = source.select(P, *[F.col(c) for c in SOURCE_COLUMNS if c != "ds_origin_lead"],
                         F.col("ds_origin").alias("ds_origin_lead"))
     sn = snap.select(P, *[F.col(k).alias(v) for k, v in SNAPSHOT_OUT.items()])
-    out = (state.join(costs.select(P, *COST_COLUMNS), P, "left")
-                .join(src, P, "left")
+    out = (state.join(src, P, "left")
                 .join(campaigns.select(P, "campaign_creation"), P, "left")
                 .join(sn, P, "left"))
-    return out.select(*state.columns, *COST_COLUMNS, *SOURCE_COLUMNS, "campaign_creation",
+    state_cols = [c for c in state.columns if c not in COST_COLUMNS]
+    return out.select(*state_cols, *COST_COLUMNS, *SOURCE_COLUMNS, "campaign_creation",
                       *SNAPSHOT_OUT.values())
 
 
@@ -144,17 +145,37 @@ VISIT_CRITERIA_FACT_COLUMNS = [
     "prospect_status_closing_hist", "abreviation_his"]
 
 
+# Lifecycle columns the prospect-level jobs read once JSON fields are typed.
+TYPED_KEEP = ["event_id", "event_kind", "opportunity_id", "opportunity_number", "number_integration_id",
+              "unique_intender_id", "status_name", "creation_datetime", "event_datetime",
+              "ownership_channel", "ownership_subchannel", "segment", "segment_subtype", "zip_code",
+              "lead_generation_datetime", "campaign_standard", "acd_description", "booker_user",
+              "visit_appointment_date", "end_construction_date", "asssigned_user", "allocator_user",
+              "installation_code", "installation_date", "change_reason", P, "owner_user_id",
+              "cost_center", "easy_code", "current_alarm_system"]
+
+
+def typed_lifecycle(spark: SparkSession, events: DataFrame) -> DataFrame:
+    """The lifecycle log with prospect ids parsed and JSON fields extracted,
+    written once to the shared folder: every later reduction reads typed
+    columns instead of parsing JSON again."""
+    return materialise(typed_events(events).select(*TYPED_KEEP), spark, "typed_events")
+
+
 def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame | None = None) -> DataFrame:
     """Build the consolidated record from the source folder.
 
-    Current state and cost centre are written once to the shared folder
-    (four and three consumers respectively) and read back, so the lifecycle
-    log is reduced once per run. ``events`` replaces the lifecycle log,
+    The log is typed once, the current state with its cost centre is
+    written once (attribution, campaign and snapshot all start from it) and
+    checked for one row per prospect. ``events`` replaces the lifecycle log,
     e.g. to rebuild as of an earlier load.
     """
     events = events if events is not None else read_source(spark, root, "crm_events")
-    costs = materialise(funnel.cost_centres(events), spark, "cost_centre")
-    state = materialise(funnel.current_state(events, costs), spark, "current_state")
+    typed = typed_lifecycle(spark, events)
+    tables = funnel.prospect_tables(typed)
+    costs = funnel.cost_centres(typed, tables=tables)
+    state = materialise(funnel.current_state(typed, costs, tables=tables, with_costs=True),
+                        spark, "current_state")
     assert_unique(state, [P], "current state")
     acds = leads.clean_acds(read_source(spark, root, "acd_master"))
     prospects = attribution.attributable(
@@ -165,8 +186,8 @@ def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame
         read_source(spark, root, "campaign_overrides"),
         campaign.agent_campaigns(read_source(spark, root, "agents"),
                                  read_source(spark, root, "campaign_map")))
-    snap = snapshot(state, costs, snapshot_acds(read_source(spark, root, "acd_master")))
-    return consolidate(state, costs, source, camp, snap)
+    snap = snapshot(state, state, snapshot_acds(read_source(spark, root, "acd_master")))
+    return consolidate(state, source, camp, snap)
 
 
 # ------------------------------------------------------------------ jobs
@@ -175,8 +196,9 @@ def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame
 def snapshot_criteria(spark: SparkSession, root: str) -> DataFrame:
     """Prospects that count in creation reporting, with snapshot flags and dates."""
     events = read_source(spark, root, "crm_events")
-    costs = funnel.cost_centres(events)
-    state = funnel.current_state(events, costs)
+    tables = funnel.prospect_tables(events)
+    costs = funnel.cost_centres(events, tables=tables)
+    state = funnel.current_state(events, costs, tables=tables)
     return snapshot(state, costs, snapshot_acds(read_source(spark, root, "acd_master")))
 
 
