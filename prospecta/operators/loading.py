@@ -108,6 +108,13 @@ def with_audit_columns(df: DataFrame, started_at=None, user: str | None = None)
                            "int_cre_usr": F.lit(user)})
 
 
+def describe(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Attach column descriptions as schema metadata (``comment``); Spark
+    keeps them in the Parquet footer, so they travel with the table."""
+    return df.select(*[F.col(c).alias(c, metadata={"comment": columns[c]}) if c in columns else F.col(c)
+                       for c in df.columns])
+
+
 def current_user() -> str:
     try:
         return getpass.getuser()
@@ -165,3 +172,21 @@ class VersionedTable:
         path = f"{self.path}/v={stamp}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
+
+    def set_description(self, text: str) -> None:
+        """Store a table description next to the versions (``_DESCRIPTION``,
+        ignored by readers because of the leading underscore)."""
+        fs, jvm = self._fs()
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path}/_DESCRIPTION"), True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def description(self) -> str | None:
+        fs, jvm = self._fs()
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_DESCRIPTION")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return data

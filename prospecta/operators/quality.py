@@ -45,3 +45,28 @@ def freshness(loaded: DataFrame, now, warn_after_hours: float = 24.0) -> DataFra
                                                | (F.col("age_hours") > warn_after_hours), "warn")
                                          .otherwise("pass"))
                   .select("table_name", "loaded_at", "age_hours", "status"))
+
+
+def column_tests(df: DataFrame, model: str, not_null: list[str], unique: list[str]) -> DataFrame:
+    """Declared column tests on one model, in one aggregation pass per
+    unique column plus one for all not-null columns.
+
+    ``n_failing`` counts NULL rows for not_null and repeated non-NULL values
+    for unique; ``passed`` is n_failing = 0.
+    """
+    parts = []
+    if not_null:
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null])
+        rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("n_failing"))
+                         for c in not_null])
+        parts.append(counts.select(F.inline(rows)).withColumn("test", F.lit("not_null")))
+    for c in unique:
+        dup = (df.where(F.col(c).isNotNull()).groupBy(c).count().where(F.col("count") > 1)
+                 .agg(F.count(F.lit(1)).cast("bigint").alias("n_failing"))
+                 .select(F.lit(c).alias("column_name"), "n_failing", F.lit("unique").alias("test")))
+        parts.append(dup)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(F.lit(model).alias("model"), "column_name", "test", "n_failing",
+                      (F.col("n_failing") == 0).alias("passed"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.functions import load_stamp
-from prospecta.operators.quality import duplicate_keys, freshness, null_violations
+from prospecta.operators.quality import column_tests, duplicate_keys, freshness, null_violations
 from prospecta.rules import ASSIGNED, BOOKED, CREATED, INSTALLED, KINDS, OFFER_SENT
 from prospecta.sources import LOAD_STAMPED, read_source
 
@@ -50,3 +50,17 @@ def source_freshness(spark: SparkSession, root: str, now: _dt.datetime | None =
     ``now`` (zone-less; the current UTC time when omitted)."""
     now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     return freshness(loaded_at(spark, root), now, warn_after_hours)
+
+
+def model_tests(state: DataFrame, costs: DataFrame, facts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Declared tests on the derived models: id_prospect not NULL and unique
+    on the cost centre and the current state, opportunity_number not NULL
+    and unique on the current state, and opportunity_number and id_prospect
+    not NULL on every fact."""
+    out = (column_tests(costs, "prospect_cost_centre", ["id_prospect"], ["id_prospect"])
+           .unionByName(column_tests(state, "opportunity_current_state",
+                                     ["opportunity_number", "id_prospect"],
+                                     ["opportunity_number", "id_prospect"])))
+    for name, fact in (facts or {}).items():
+        out = out.unionByName(column_tests(fact, name, ["opportunity_number", "id_prospect"], []))
+    return out

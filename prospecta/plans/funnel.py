@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.functions import madrid_from_utc, parse_id
+from prospecta.operators.joins import HOT_KEY_ROWS, SALTS, hot_key_join
 from prospecta.operators.loading import assert_unique, materialise
 from prospecta.plans.lifecycle import (
     ID, P, TS, closed_backfill, created_bridge, latest_by_kind, with_json_fields, with_prospect,
@@ -58,6 +59,7 @@ def prospect_tables(events: DataFrame, rules: CostCentreRules = COST_CENTRE) ->
         F.max(F.when(kind.isin(CREATED, OFFER_SENT)
                      & (F.upper(F.col("owner_user_id")) == rules.telesales_owner), 1)).alias("is_tlvanu_flg"),
         F.max(F.when(kind == CLOSED, F.col(TS))).alias("own_close_t"),
+        F.count_if(kind == UPDATED).alias("n_updates"),
     ]
     summary = owned.groupBy(P).agg(*aggs).where(F.col(CREATED).isNotNull())
     closes = ev.where(kind == CLOSED)
@@ -187,17 +189,21 @@ def _update_key(ts="event_datetime", eid="event_id"):
     return F.struct(F.col(ts).isNull().alias("n"), F.col(ts).alias("t"), F.col(eid).alias("i"))
 
 
-def _previous_valid(updates: DataFrame, latest_keys: DataFrame, rules: CostCentreRules) -> DataFrame:
+def _previous_valid(updates: DataFrame, latest_keys: DataFrame, rules: CostCentreRules,
+                    hot: DataFrame | None = None, salts: int = SALTS) -> DataFrame:
     """Last real code strictly before each prospect's latest update.
 
-    The join back is on prospect id, where one prospect may be hot; adaptive
-    skew-join splitting divides such a partition, and the aggregation after
-    it combines map-side.
+    The update history joins back to the one-row-per-prospect latest key.
+    Prospects listed in ``hot`` (more updates than a threshold) are salted
+    over several tasks; the aggregation after the join combines map-side,
+    so the salts merge again cheaply.
     """
     valid = (updates.where(F.col("cost_center").isNotNull()
                            & ~F.col("cost_center").isin(*rules.placeholders))
-                    .select(P, _update_key().alias("k"), "cost_center"))
-    return (valid.join(latest_keys, P)
+                    .select(P, ID, _update_key().alias("k"), "cost_center"))
+    joined = (valid.join(latest_keys, P) if hot is None
+              else hot_key_join(valid, latest_keys, [P], hot, ID, salts))
+    return (joined
                  .where(F.col("k") < F.col("latest_key"))
                  .groupBy(P).agg(F.max(F.struct("k", "cost_center")).alias("m"))
                  .select(P, F.col("m.cost_center").alias("prev_cost_center")))
@@ -217,7 +223,8 @@ def previous_valid_cost_centres(events: DataFrame, rules: CostCentreRules = COST
 
 
 def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
-                 tables: ProspectTables | None = None) -> DataFrame:
+                 tables: ProspectTables | None = None, hot_rows: int = HOT_KEY_ROWS,
+                 salts: int = SALTS) -> DataFrame:
     """Resolved cost centre per prospect with a created message.
 
     ``actual`` is the first non-NULL of the newest created, assigned and
@@ -231,7 +238,8 @@ def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
         P, F.struct(F.col(f"{UPDATED}._null_ts").alias("n"), F.col(f"{UPDATED}._ts").alias("t"),
                     F.col(f"{UPDATED}._id").alias("i")).alias("latest_key"))
     upd = ev.where((F.col("event_kind") == UPDATED) & F.col(P).isNotNull())
-    prev = _previous_valid(upd, latest, rules)
+    hot = t.summary.where(F.col("n_updates") > hot_rows).select(P)
+    prev = _previous_valid(upd, latest, rules, hot, salts)
     df = (t.summary.join(t.via_deal.select(P, "merged"), P, "left").join(prev, P, "left")
                    .select(P,
                            F.col(f"{CREATED}.opportunity_number").alias("opportunity_number"),

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from prospecta.functions import load_stamp
 from prospecta.operators.ledger import Ledger
 from prospecta.operators.loading import (
-    VersionedTable, current_user, materialise, merge_upsert, newer_than_mark, sync_schema,
-    with_audit_columns,
+    VersionedTable, current_user, describe, materialise, merge_upsert, newer_than_mark,
+    sync_schema, with_audit_columns,
 )
 from prospecta.plans.lifecycle import P
 from prospecta.plans.reporting import (
@@ -33,6 +33,10 @@ from prospecta.sources import read_source
 
 VISIT_FACT = "fact_mkt_capta_visit"
 VISIT_CRITERIA_FACT = "fact_mkt_capta_visit_criteria"
+# Table and column descriptions stored with both facts.
+FACT_DESCRIPTION = "Tabla con los datos de Visitas"
+FACT_COLUMN_DOCS = {"opportunity_number": "Identificador único de la Oportunidad",
+                    "id_prospect": "Identificador de la Visita"}
 FACTS = {VISIT_FACT: VISIT_FACT_COLUMNS, VISIT_CRITERIA_FACT: VISIT_CRITERIA_FACT_COLUMNS}
 MARK_COLUMN = "dh_last_modification"
 DEFAULT_CUT = _dt.datetime(2024, 7, 1)
@@ -70,7 +74,8 @@ def load_fact(consolidated: DataFrame, columns: list[str], target: VersionedTabl
             state = merge_upsert(sync_schema(existing, delta.schema), delta, [P])
         else:
             state = with_audit_columns(rows, run.started_at, run.user)
-        written = target.write(state)
+            target.set_description(FACT_DESCRIPTION)
+        written = target.write(describe(state, FACT_COLUMN_DOCS))
         ledger.succeed(table_name, written, _now())
         return written
     except Exception as exc:

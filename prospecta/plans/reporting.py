@@ -190,6 +190,36 @@ def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame
     return consolidate(state, source, camp, snap)
 
 
+def publish_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Register the staging results as temporary views of the session, so
+    SQL users can query them by name; the current state behind them is
+    computed once."""
+    events = read_source(spark, root, "crm_events")
+    typed = typed_lifecycle(spark, events)
+    tables = funnel.prospect_tables(typed)
+    costs = materialise(funnel.cost_centres(typed, tables=tables), spark, "cost_centre")
+    state = materialise(funnel.current_state(typed, costs, tables=tables), spark, "current_state")
+    acds = leads.clean_acds(read_source(spark, root, "acd_master"))
+    views = {
+        "prospect_cost_centre": costs,
+        "opportunity_current_state": state,
+        "lead_source_attribution": attribution.source_attribution(
+            attribution.attributable(state, acds), leads.qualified(spark, root)),
+        "creating_campaign": campaign.campaign_waterfall(
+            state, campaign.profiles_of(read_source(spark, root, "contact_profiles")),
+            read_source(spark, root, "campaign_overrides"),
+            campaign.agent_campaigns(read_source(spark, root, "agents"),
+                                     read_source(spark, root, "campaign_map"))),
+        "snapshot_criteria": snapshot(state, costs, snapshot_acds(read_source(spark, root, "acd_master"))),
+    }
+    views["prospect_consolidated"] = consolidate(
+        state.join(costs.select(P, *COST_COLUMNS), P, "left"), views["lead_source_attribution"],
+        views["creating_campaign"], views["snapshot_criteria"])
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return views
+
+
 # ------------------------------------------------------------------ jobs
 
 

@@ -97,3 +97,17 @@ def test_redelivered_rows_change_nothing(spark):
     once = funnel.current_state(frame(spark, "crm_events", rows)).collect()
     twice = funnel.current_state(frame(spark, "crm_events", rows + rows)).collect()
     assert once == twice
+
+
+def test_salting_a_hot_prospect_changes_nothing(spark):
+    rows = [ev("opportunity_created", "80", ownership=own("AB1", "89"), when=t(1))]
+    rows += [ev("opportunity_updated", "80", ownership=own(cc=str(c)), when=t(2, minute=i))
+             for i, c in enumerate([10, 892, 30, 89, 40, 892, 50, 89])]
+    rows += [ev("opportunity_created", "81", ownership=own("AB1", "89"), when=t(1)),
+             ev("opportunity_updated", "81", ownership=own(cc="15"), when=t(2)),
+             ev("opportunity_updated", "81", ownership=own(cc="89"), when=t(3))]
+    events = frame(spark, "crm_events", rows)
+    plain = sorted(map(tuple, funnel.cost_centres(events).collect()))
+    salted = sorted(map(tuple, funnel.cost_centres(events, hot_rows=2, salts=4).collect()))
+    assert plain == salted
+    assert {r[0]: r[-1] for r in plain} == {80: "50", 81: "15"}

@@ -110,3 +110,40 @@ def test_ledger_start_replaces_row(spark):
     out = ledger_start(_ledger(spark, "KO"), "fact_a", dt.date(2025, 2, 1), dt.datetime(2025, 2, 1), "prod", "r1")
     rows = {r.table_name: r for r in out.collect()}
     assert len(rows) == 2 and rows["fact_a"].status == "PENDING" and rows["fact_a"].invocation_id == "r1"
+
+
+def test_column_tests_count_nulls_and_repeats(spark):
+    from prospecta.operators.quality import column_tests
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (2, None), (3, "c")], "k long, v string")
+    got = {(r.column_name, r.test): r.n_failing for r in column_tests(df, "m", ["k", "v"], ["k", "v"]).collect()}
+    assert got == {("k", "not_null"): 1, ("v", "not_null"): 1, ("k", "unique"): 1, ("v", "unique"): 1}
+
+
+def test_fact_load_keeps_descriptions(spark, sf001):
+    import tempfile
+    from prospecta.operators.loading import VersionedTable
+    from prospecta.plans import loads
+    root = tempfile.mkdtemp(prefix="prospecta-facts-")
+    facts = loads.load_facts(spark, sf001, root)
+    fact = facts[loads.VISIT_FACT]
+    meta = {f.name: f.metadata.get("comment") for f in fact.schema.fields}
+    assert meta["id_prospect"] == loads.FACT_COLUMN_DOCS["id_prospect"]
+    assert VersionedTable(spark, f"{root}/{loads.VISIT_FACT}").description() == loads.FACT_DESCRIPTION
+    from prospecta.operators.ledger import Ledger
+    ledger = {r.table_name: r for r in Ledger(spark, f"{root}/load_control_tables").read().collect()}
+    assert ledger[loads.VISIT_FACT].status == "OK" and ledger[loads.VISIT_FACT].total_rows == fact.count()
+    # A second load with no newer activity changes nothing and stays one row per prospect.
+    again = loads.load_facts(spark, sf001, root)[loads.VISIT_FACT]
+    assert again.count() == fact.count() == again.select("id_prospect").distinct().count()
+
+
+def test_published_views_answer_sql(spark, sf001):
+    from prospecta.plans.checks import model_tests
+    from prospecta.plans.reporting import publish_views
+    views = publish_views(spark, sf001)
+    n = spark.sql("select count(*) from opportunity_current_state").first()[0]
+    assert n == spark.sql("select count(distinct id_prospect) from prospect_consolidated").first()[0]
+    report = model_tests(views["opportunity_current_state"], views["prospect_cost_centre"]).collect()
+    by = {(r.model, r.column_name, r.test): r for r in report}
+    assert by[("opportunity_current_state", "id_prospect", "unique")].passed
+    assert by[("prospect_cost_centre", "id_prospect", "not_null")].passed
