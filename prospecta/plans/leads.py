@@ -133,11 +133,16 @@ def allow_listed(calls: DataFrame, campaigns: DataFrame, column: str = "bi_campa
 
 
 def inbound_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFrame,
-                     campaigns: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
-    """Allow-listed inbound calls with their marketing attributes."""
+                     campaigns: DataFrame, rules: LeadRules = LEADS, distinct: bool = True) -> DataFrame:
+    """Allow-listed inbound calls with their marketing attributes.
+
+    With ``distinct`` the rows come out de-duplicated (redelivered calls
+    collapse); a caller that de-duplicates later passes False and saves a
+    shuffle.
+    """
     a = bounded_broadcast(_prefixed(acds, "a_"))
     o = bounded_broadcast(_prefixed(origins, "o_"))
-    c = allow_listed(_calls(calls, "call_id"), campaigns)
+    c = allow_listed(calls, campaigns)
     c = c.withColumn("ds_origin", F.when(F.col("origeninternet") == "", F.col("desorigen"))
                                    .otherwise(F.col("origeninternet")))
     at = F.col("fentradacampana")
@@ -145,34 +150,36 @@ def inbound_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFrame,
                        F.col("a_dt_start"), F.col("a_dt_end"))
     j = effective_join(j, o, F.col("ds_origin") == F.col("o_ds_origin"), at,
                        F.col("o_dt_start"), F.col("o_dt_end"))
-    return j.select(F.lit("I").alias("source_table"), "call_id",
+    out = j.select(F.lit("I").alias("source_table"), "call_id",
                     F.col("idprospecto").alias("id_prospect"),
                     F.col("idnumacd").alias("id_num_acd"),
                     F.col("id_easycode").cast("decimal(38,6)").alias("id_easy_code"),
                     F.col("bi_campana").alias("campaign_name"),
                     at.alias("dh_campaign_entry"), "ds_origin",
-                    *attribute_columns(F.col("idnumacd"), rules)).distinct()
+                    *attribute_columns(F.col("idnumacd"), rules))
+    return out.distinct() if distinct else out
 
 
 def outbound_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFrame,
-                      campaigns: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
+                      campaigns: DataFrame, rules: LeadRules = LEADS, distinct: bool = True) -> DataFrame:
     """Allow-listed outbound calls, matched to the ACD master by group name."""
     a = bounded_broadcast(_prefixed(acds, "a_"))
     o = bounded_broadcast(_prefixed(origins, "o_"))
-    c = allow_listed(_calls(calls, "call_id"), campaigns)
+    c = allow_listed(calls, campaigns)
     at = F.col("ct_visita")
     j = effective_join(c, a, clean_upper("ct_grupoacd") == F.col("a_ds_acd"), at,
                        F.col("a_dt_start"), F.col("a_dt_end"))
     j = effective_join(j, o, F.col("ct_origen") == F.col("o_ds_origin"), at,
                        F.col("o_dt_start"), F.col("o_dt_end"))
-    return j.select(F.lit("O").alias("source_table"), "call_id",
+    out = j.select(F.lit("O").alias("source_table"), "call_id",
                     F.lit(None).cast("bigint").alias("id_prospect"),
                     F.col("a_id_acd").alias("id_num_acd"),
                     F.col("id_easycode").cast("decimal(38,6)").alias("id_easy_code"),
                     F.col("bi_campana").alias("campaign_name"),
                     at.alias("dh_campaign_entry"),
                     F.col("ct_origen").alias("ds_origin"),
-                    *attribute_columns(F.col("a_id_acd"), rules)).distinct()
+                    *attribute_columns(F.col("a_id_acd"), rules))
+    return out.distinct() if distinct else out
 
 
 def abandoned_matches(calls: DataFrame, acds: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
@@ -189,7 +196,8 @@ def abandoned_matches(calls: DataFrame, acds: DataFrame, rules: LeadRules = LEAD
 
 
 def contact_centre_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFrame,
-                            campaigns: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
+                            campaigns: DataFrame, rules: LeadRules = LEADS,
+                            distinct: bool = True) -> DataFrame:
     """Contact-centre calls of Contact Center campaigns in force, with the
     abandoned-call ACD overriding each non-NULL attribute.
 
@@ -204,8 +212,7 @@ def contact_centre_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFram
                         & ~F.col("altitude").isin(*rules.barred_contact_centre_campaigns))
                  .select(F.col("altitude").alias("_campaign"), F.col("fecha_inicio").alias("_s"),
                          F.col("fecha_fin").alias("_e")))
-    c = _calls(calls, "call_id")
-    c = c.join(gate, (F.col("campania") == F.col("_campaign"))
+    c = calls.join(gate, (F.col("campania") == F.col("_campaign"))
                & in_force(at, F.col("_s"), F.col("_e")), "left_semi")
     j = effective_join(c, a, F.col("idnumacd") == F.col("a_id_acd"), at,
                        F.col("a_dt_start"), F.col("a_dt_end"))
@@ -216,7 +223,7 @@ def contact_centre_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFram
     # The business model falls back on the call's own ACD id.
     attrs[ATTRIBUTES.index("ds_business_model")] = attribute_columns(
         F.col("idnumacd"), rules)[ATTRIBUTES.index("ds_business_model")]
-    return j.select(F.lit("8").alias("source_table"), "call_id",
+    out = j.select(F.lit("8").alias("source_table"), "call_id",
                     F.col("idprospecto").alias("id_prospect"),
                     F.col("idnumacd").alias("id_num_acd"),
                     F.col("perfildirectorio").cast("decimal(38,6)").alias("id_easy_code"),
@@ -224,19 +231,21 @@ def contact_centre_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFram
                     at.alias("dh_campaign_entry"),
                     F.when(F.col("origeninternet") == "", F.col("desorigen"))
                      .otherwise(F.col("origeninternet")).alias("ds_origin"),
-                    *attrs).distinct()
+                    *attrs)
+    return out.distinct() if distinct else out
 
 
-def web_form_leads_of(forms: DataFrame, origins: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
+def web_form_leads_of(forms: DataFrame, origins: DataFrame, rules: LeadRules = LEADS,
+                      distinct: bool = True) -> DataFrame:
     """Web-form leads with origin attributes and the profile id scaled back
     to an easy code (exact decimal division)."""
     o = bounded_broadcast(_prefixed(origins, "o_"))
-    f = _calls(forms, "form_id")
+    f = forms
     at = F.col("fentradacampana")
     j = effective_join(f, o, clean_upper("origeninternet") == F.col("o_ds_origin"), at,
                        F.col("o_dt_start"), F.col("o_dt_end"))
     scale = F.lit(rules.web_form_scale).cast("decimal(38,0)")
-    return j.select(F.lit("J").alias("source_table"),
+    out = j.select(F.lit("J").alias("source_table"),
                     F.col("form_id").alias("call_id"),
                     F.lit(None).cast("bigint").alias("id_prospect"),
                     F.lit(None).cast("bigint").alias("id_num_acd"),
@@ -250,7 +259,8 @@ def web_form_leads_of(forms: DataFrame, origins: DataFrame, rules: LeadRules = L
                     F.upper("o_channel_cdm").alias("channel_cdm"),
                     F.upper("o_company_name").alias("company_name"),
                     F.lit(None).cast("string").alias("ds_business_model"),
-                    F.upper("o_ds_campaign_type").alias("ds_campaign_type")).distinct()
+                    F.upper("o_ds_campaign_type").alias("ds_campaign_type"))
+    return out.distinct() if distinct else out
 
 
 def conform(leads: DataFrame) -> DataFrame:
@@ -283,12 +293,16 @@ def all_feeds(spark: SparkSession, root: str, rules: LeadRules = LEADS) -> DataF
     acds = clean_acds(read_source(spark, root, "acd_master"))
     origins = clean_origins(read_source(spark, root, "origin_master"))
     campaigns = read_source(spark, root, "campaign_master")
+    # Feeds are not de-duplicated one by one: qualify() applies one
+    # distinct to the union, after the record ids are dropped.
     feeds = [
-        inbound_leads_of(read_source(spark, root, "inbound_calls"), acds, origins, campaigns, rules),
-        outbound_leads_of(read_source(spark, root, "outbound_calls"), acds, origins, campaigns, rules),
+        inbound_leads_of(read_source(spark, root, "inbound_calls"), acds, origins, campaigns, rules,
+                         distinct=False),
+        outbound_leads_of(read_source(spark, root, "outbound_calls"), acds, origins, campaigns, rules,
+                          distinct=False),
         contact_centre_leads_of(read_source(spark, root, "contact_centre_calls"), acds, origins,
-                                campaigns, rules),
-        web_form_leads_of(read_source(spark, root, "web_forms"), origins, rules),
+                                campaigns, rules, distinct=False),
+        web_form_leads_of(read_source(spark, root, "web_forms"), origins, rules, distinct=False),
     ]
     out = conform(feeds[0])
     for f in feeds[1:]:
