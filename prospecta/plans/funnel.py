@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,33 @@ class ProspectTables:
     bridge: DataFrame
     via_deal: DataFrame
 
+    def materialise(self, spark: SparkSession) -> "ProspectTables":
+        """Write the reductions to the shared folder and read them back.
+
+        Consumers prune the summary differently (the stage columns, the
+        latest update key, the cost-centre codes), so without a cut Spark
+        would rebuild the grouped pass over the log once per consumer. The
+        summary holds one row per prospect, far less than the log it
+        reduces.
+        """
+        return ProspectTables(materialise(self.summary, spark, "prospect_summary"),
+                              materialise(self.opps, spark, "opportunity_summary"),
+                              self.bridge,
+                              materialise(self.via_deal, spark, "prospect_deals"))
+
+    def persist(self) -> "ProspectTables":
+        """Keep the reductions in executor memory and disk while several
+        consumers read them; lineage is kept, so a lost executor recomputes
+        its share from the log. Call :meth:`unpersist` once the consumers
+        are written."""
+        for df in (self.summary, self.opps, self.via_deal):
+            df.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        for df in (self.summary, self.opps, self.via_deal):
+            df.unpersist()
+
 
 def prospect_tables(events: DataFrame, rules: CostCentreRules = COST_CENTRE) -> ProspectTables:
     ev = with_json_fields(with_prospect(events))
@@ -222,6 +250,39 @@ def previous_valid_cost_centres(events: DataFrame, rules: CostCentreRules = COST
     return latest.join(prev, P, "left").select(P, "raw_cost_center", "prev_cost_center")
 
 
+def previous_codes(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
+                   hot_rows: int = HOT_KEY_ROWS, salts: int = SALTS) -> DataFrame:
+    """``prev_cost_center`` per prospect: the last real code strictly before
+    its latest update, from the update messages alone.
+
+    The latest update key and the list of hot prospects come from narrow
+    passes over update messages, so the wide per-prospect summary is not
+    read again for them.
+    """
+    ev = with_json_fields(with_prospect(events))
+    upd = ev.where((F.col("event_kind") == UPDATED) & F.col(P).isNotNull())
+    latest = upd.groupBy(P).agg(F.max(_update_key()).alias("latest_key"))
+    hot = (upd.groupBy(P).agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") > hot_rows).select(P))
+    return _previous_valid(upd, latest, rules, hot, salts)
+
+
+def cost_columns(rules: CostCentreRules = COST_CENTRE) -> dict[str, object]:
+    """Cost-centre columns over :func:`prospect_stages` joined with
+    :func:`previous_codes`."""
+    actual = F.coalesce(F.col(f"{CREATED}.cost_center"), F.col(f"{ASSIGNED}.cost_center"),
+                        F.col(f"{UPDATED}.cost_center"))
+    tlv = F.coalesce("is_tlvanu_flg", F.lit(0)).cast("int")
+    dto = F.coalesce("merged", F.lit(0)).cast("int")
+    resolve = (actual == rules.always_resolved) | (
+        (actual == rules.resolved_with_flag) & ((tlv == 1) | (dto == 1)))
+    return {"actual_cost_center": actual,
+            "previous_cost_center": F.col(f"{UPDATED}.cost_center"),
+            "is_tlvanu_flg": tlv,
+            "is_due_to_opp_flg": dto,
+            "cost_center": F.when(resolve, F.coalesce("prev_cost_center", actual)).otherwise(actual)}
+
+
 def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
                  tables: ProspectTables | None = None, hot_rows: int = HOT_KEY_ROWS,
                  salts: int = SALTS) -> DataFrame:
@@ -233,30 +294,13 @@ def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
     telesales or merged-deal prospects.
     """
     ev = with_json_fields(with_prospect(events))
-    t = tables or prospect_tables(ev, rules)
-    latest = t.summary.where(F.col(UPDATED).isNotNull()).select(
-        P, F.struct(F.col(f"{UPDATED}._null_ts").alias("n"), F.col(f"{UPDATED}._ts").alias("t"),
-                    F.col(f"{UPDATED}._id").alias("i")).alias("latest_key"))
-    upd = ev.where((F.col("event_kind") == UPDATED) & F.col(P).isNotNull())
-    hot = t.summary.where(F.col("n_updates") > hot_rows).select(P)
-    prev = _previous_valid(upd, latest, rules, hot, salts)
-    df = (t.summary.join(t.via_deal.select(P, "merged"), P, "left").join(prev, P, "left")
-                   .select(P,
-                           F.col(f"{CREATED}.opportunity_number").alias("opportunity_number"),
-                           F.col(f"{CREATED}.ownership_subchannel").alias("ownership_subchannel"),
-                           F.coalesce(F.col(f"{CREATED}.cost_center"), F.col(f"{ASSIGNED}.cost_center"),
-                                      F.col(f"{UPDATED}.cost_center")).alias("actual_cost_center"),
-                           F.col(f"{UPDATED}.cost_center").alias("previous_cost_center"),
-                           F.coalesce("is_tlvanu_flg", F.lit(0)).cast("int").alias("is_tlvanu_flg"),
-                           F.coalesce("merged", F.lit(0)).cast("int").alias("is_due_to_opp_flg"),
-                           "prev_cost_center"))
-    actual = F.col("actual_cost_center")
-    resolve = (actual == rules.always_resolved) | (
-        (actual == rules.resolved_with_flag)
-        & ((F.col("is_tlvanu_flg") == 1) | (F.col("is_due_to_opp_flg") == 1)))
-    return (df.withColumn("cost_center", F.when(resolve, F.coalesce("prev_cost_center", actual))
-                                            .otherwise(actual))
-              .drop("prev_cost_center"))
+    st = prospect_stages(ev, tables or prospect_tables(ev, rules)).join(
+        previous_codes(ev, rules, hot_rows, salts), P, "left")
+    cols = cost_columns(rules)
+    return st.select(P, "opportunity_number",
+                     F.col(f"{CREATED}.ownership_subchannel").alias("ownership_subchannel"),
+                     *[cols[c].alias(c) for c in ("actual_cost_center", "previous_cost_center",
+                                                  "is_tlvanu_flg", "is_due_to_opp_flg", "cost_center")])
 
 
 COST_COLUMNS = ["actual_cost_center", "previous_cost_center", "is_tlvanu_flg", "is_due_to_opp_flg"]
@@ -274,8 +318,12 @@ def current_state(events: DataFrame, costs: DataFrame | None = None,
     ev = with_json_fields(with_prospect(events))
     t = tables or prospect_tables(ev)
     st = prospect_stages(ev, t)
-    if costs is None:
-        costs = cost_centres(ev, tables=t)
+    inline = costs is None
+    if inline:
+        # One consumer of the per-prospect summary: cost columns are
+        # computed in the same projection as the state.
+        st = st.join(previous_codes(ev), P, "left")
+        cost_cols = cost_columns()
     c, b, a, i, o, x = CREATED, BOOKED, ASSIGNED, INSTALLED, OFFER_SENT, CLOSED
     present = {k: F.col(k).isNotNull() for k in KINDS}
     ds_acd = F.upper(F.col(f"{c}.acd_description"))
@@ -312,12 +360,15 @@ def current_state(events: DataFrame, costs: DataFrame | None = None,
                    F.col(f"{b}._ts")).alias("dh_status"),
         F.col(f"{x}.change_reason").alias("closing_reason"),
         F.col(f"{x}._ts").alias("dh_closing"),
+        *([v.alias(k) for k, v in cost_cols.items()] if inline else []),
     )
     extra = COST_COLUMNS if with_costs else []
-    cc = costs.select(P, "cost_center", *extra)
-    cols = df.columns
+    cols = [c for c in df.columns if c not in ("cost_center", *COST_COLUMNS)]
     cols.insert(cols.index("dh_visit_appointment"), "cost_center")
-    return df.join(cc, P, "left").select(*cols, *extra)
+    if inline:
+        return df.select(*cols, *extra)
+    return df.drop("cost_center", *COST_COLUMNS).join(costs.select(P, "cost_center", *extra), P, "left") \
+             .select(*cols, *extra)
 
 
 # ------------------------------------------------------------------ jobs
@@ -399,8 +450,7 @@ def persisted_current_state(spark: SparkSession, root: str) -> DataFrame:
     written table.
     """
     events = _events(spark, root)
-    tables = prospect_tables(events)
-    state = materialise(current_state(events, tables=tables), spark, "current_state")
+    state = materialise(current_state(events), spark, "current_state")
     assert_unique(state, [P], "current state")
     return state
 

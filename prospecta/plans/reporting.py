@@ -155,11 +155,17 @@ TYPED_KEEP = ["event_id", "event_kind", "opportunity_id", "opportunity_number",
               "cost_center", "easy_code", "current_alarm_system"]
 
 
-def typed_lifecycle(spark: SparkSession, events: DataFrame) -> DataFrame:
-    """The lifecycle log with prospect ids parsed and JSON fields extracted,
-    written once to the shared folder: every later reduction reads typed
-    columns instead of parsing JSON again."""
-    return materialise(typed_events(events).select(*TYPED_KEEP), spark, "typed_events")
+def typed_lifecycle(spark: SparkSession, events: DataFrame, write: bool = False) -> DataFrame:
+    """The lifecycle log with prospect ids parsed and JSON fields extracted.
+
+    By default this stays lazy: each reduction scans only the columns it
+    needs and parses JSON only for the rows its filter keeps (the one
+    grouped pass per prospect and the update history), which costs less
+    than writing and re-reading the whole log. ``write`` materialises it in
+    the shared folder instead, for callers that reduce the log many times.
+    """
+    typed = typed_events(events).select(*TYPED_KEEP)
+    return materialise(typed, spark, "typed_events") if write else typed
 
 
 def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame | None = None) -> DataFrame:
@@ -172,10 +178,7 @@ def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame
     """
     events = events if events is not None else read_source(spark, root, "crm_events")
     typed = typed_lifecycle(spark, events)
-    tables = funnel.prospect_tables(typed)
-    costs = funnel.cost_centres(typed, tables=tables)
-    state = materialise(funnel.current_state(typed, costs, tables=tables, with_costs=True),
-                        spark, "current_state")
+    state = materialise(funnel.current_state(typed, with_costs=True), spark, "current_state")
     assert_unique(state, [P], "current state")
     acds = leads.clean_acds(read_source(spark, root, "acd_master"))
     prospects = attribution.attributable(
@@ -196,9 +199,8 @@ def publish_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     computed once."""
     events = read_source(spark, root, "crm_events")
     typed = typed_lifecycle(spark, events)
-    tables = funnel.prospect_tables(typed)
-    costs = materialise(funnel.cost_centres(typed, tables=tables), spark, "cost_centre")
-    state = materialise(funnel.current_state(typed, costs, tables=tables), spark, "current_state")
+    state = materialise(funnel.current_state(typed, with_costs=True), spark, "current_state")
+    costs = state.select(P, "opportunity_number", *COST_COLUMNS, "cost_center")
     acds = leads.clean_acds(read_source(spark, root, "acd_master"))
     views = {
         "prospect_cost_centre": costs,
@@ -213,8 +215,8 @@ def publish_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "snapshot_criteria": snapshot(state, costs, snapshot_acds(read_source(spark, root, "acd_master"))),
     }
     views["prospect_consolidated"] = consolidate(
-        state.join(costs.select(P, *COST_COLUMNS), P, "left"), views["lead_source_attribution"],
-        views["creating_campaign"], views["snapshot_criteria"])
+        state, views["lead_source_attribution"], views["creating_campaign"], views["snapshot_criteria"])
+    views["opportunity_current_state"] = state.drop(*COST_COLUMNS)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return views
