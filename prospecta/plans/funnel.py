@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,31 +63,35 @@ class ProspectTables:
                               self.bridge,
                               materialise(self.via_deal, spark, "prospect_deals"))
 
-    def persist(self) -> "ProspectTables":
-        """Keep the reductions in executor memory and disk while several
-        consumers read them; lineage is kept, so a lost executor recomputes
-        its share from the log. Call :meth:`unpersist` once the consumers
-        are written."""
-        for df in (self.summary, self.opps, self.via_deal):
-            df.persist(StorageLevel.MEMORY_AND_DISK)
-        return self
 
-    def unpersist(self) -> None:
-        for df in (self.summary, self.opps, self.via_deal):
-            df.unpersist()
-
-
-def prospect_tables(events: DataFrame, rules: CostCentreRules = COST_CENTRE) -> ProspectTables:
+def minimal_payload(**extra: list[str]) -> dict[str, list[str]]:
+    """Per-kind payload carrying only what stage presence, times and the
+    deal join need, plus ``extra`` columns per kind."""
+    payload = {k: [] for k in CURRENT_STATE_PAYLOAD}
+    payload[CREATED] = ["opportunity_number"]
+    for kind, cols in extra.items():
+        payload[kind] = payload[kind] + [c for c in cols if c not in payload[kind]]
+    return payload
+
+
+def prospect_tables(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
+                    payload: dict[str, list[str]] | None = None,
+                    telesales: bool = True) -> ProspectTables:
+    """The shared reductions. ``payload`` chooses the columns kept from each
+    kind's newest message (all current-state columns by default); jobs that
+    need only stages and times pass :func:`minimal_payload` and
+    ``telesales=False``, so their scan reads a few columns and parses no
+    JSON."""
+    payload = payload or CURRENT_STATE_PAYLOAD
     ev = with_json_fields(with_prospect(events))
     kind = F.col("event_kind")
     owned = ev.where(F.col(P).isNotNull())
-    aggs = [F.max(F.when(kind == k, _newest(cols))).alias(k) for k, cols in CURRENT_STATE_PAYLOAD.items()]
-    aggs += [
-        F.max(F.when(kind.isin(CREATED, OFFER_SENT)
-                     & (F.upper(F.col("owner_user_id")) == rules.telesales_owner), 1)).alias("is_tlvanu_flg"),
-        F.max(F.when(kind == CLOSED, F.col(TS))).alias("own_close_t"),
-        F.count_if(kind == UPDATED).alias("n_updates"),
-    ]
+    aggs = [F.max(F.when(kind == k, _newest(cols))).alias(k) for k, cols in payload.items()]
+    if telesales:
+        aggs.append(F.max(F.when(kind.isin(CREATED, OFFER_SENT)
+                                 & (F.upper(F.col("owner_user_id")) == rules.telesales_owner), 1))
+                    .alias("is_tlvanu_flg"))
+    aggs.append(F.max(F.when(kind == CLOSED, F.col(TS))).alias("own_close_t"))
     summary = owned.groupBy(P).agg(*aggs).where(F.col(CREATED).isNotNull())
     closes = ev.where(kind == CLOSED)
     opps = closes.groupBy("opportunity_number").agg(
@@ -125,7 +128,7 @@ def funnel_status(events: DataFrame, rules: FunnelRules = FUNNEL,
     close is present when it carries the opportunity number of any of the
     prospect's created messages.
     """
-    t = tables or prospect_tables(events)
+    t = tables or prospect_tables(events, payload=minimal_payload(), telesales=False)
     joined = t.summary.join(t.via_deal.select(P, "any_close"), P, "left")
     present = {k: F.col(k).isNotNull() for k in CURRENT_STATE_PAYLOAD}
     present[CLOSED] = F.col("any_close").isNotNull()
@@ -160,12 +163,14 @@ CURRENT_STATE_PAYLOAD = {
 CLOSE_PAYLOAD = ["status_name", "owner_user_id", "change_reason"]
 
 
-def prospect_stages(events: DataFrame, tables: ProspectTables | None = None) -> DataFrame:
+def prospect_stages(events: DataFrame, tables: ProspectTables | None = None,
+                    payload: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per prospect with a created message: the newest message of
     every kind as a struct column per kind, the newest close of the created
     message's opportunity (column ``opportunity_closed``), the close
-    back-fill parts and what the prospect's deals say."""
-    t = tables or prospect_tables(events)
+    back-fill parts and what the prospect's deals say. ``payload`` narrows
+    the kind columns (see :func:`prospect_tables`)."""
+    t = tables or prospect_tables(events, payload=payload, telesales=payload is None)
     return (t.summary.withColumn("opportunity_number", F.col(f"{CREATED}.opportunity_number"))
                      .join(t.opps.select("opportunity_number", CLOSED), "opportunity_number", "left")
                      .join(t.via_deal, P, "left"))
@@ -190,7 +195,7 @@ def creation_expr(zone: str = FUNNEL.zone):
 def last_activity(events: DataFrame, rules: FunnelRules = FUNNEL,
                   tables: ProspectTables | None = None) -> DataFrame:
     """Latest activity per prospect in local time."""
-    st = prospect_stages(events, tables)
+    st = prospect_stages(events, tables, payload=minimal_payload())
     return st.select(P, last_activity_expr(rules.zone).alias("dh_last_modification"))
 
 

@@ -227,11 +227,8 @@ def publish_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def snapshot_criteria(spark: SparkSession, root: str) -> DataFrame:
     """Prospects that count in creation reporting, with snapshot flags and dates."""
-    events = read_source(spark, root, "crm_events")
-    tables = funnel.prospect_tables(events)
-    costs = funnel.cost_centres(events, tables=tables)
-    state = funnel.current_state(events, costs, tables=tables)
-    return snapshot(state, costs, snapshot_acds(read_source(spark, root, "acd_master")))
+    state = funnel.current_state(read_source(spark, root, "crm_events"), with_costs=True)
+    return snapshot(state, state, snapshot_acds(read_source(spark, root, "acd_master")))
 
 
 def snapshot_reporting_date(spark: SparkSession, root: str) -> DataFrame:
@@ -240,9 +237,11 @@ def snapshot_reporting_date(spark: SparkSession, root: str) -> DataFrame:
     Construction end and appointment are the newest booking's values as
     stored.
     """
-    events = read_source(spark, root, "crm_events")
-    st = funnel.prospect_stages(events)
     from prospecta.rules import BOOKED, CREATED
+    events = read_source(spark, root, "crm_events")
+    st = funnel.prospect_stages(events, payload=funnel.minimal_payload(**{
+        CREATED: ["lead_generation_datetime", "creation_datetime", "segment_subtype"],
+        BOOKED: ["segment_subtype", "end_construction_date", "visit_appointment_date"]}))
     df = st.select(P,
                    funnel.status_expr({k: F.col(k).isNotNull() for k in funnel.KINDS}).alias("prospect_status"),
                    funnel.creation_expr().alias("dh_prospect_creation"),
