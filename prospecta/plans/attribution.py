@@ -81,33 +81,51 @@ LEAD_OUT = ["source_table", "campaign_name", "id_easy_code", "dh_campaign_entry"
             "company_name", "ds_business_model", "ds_campaign_type"]
 
 
+def _keys(*candidates) -> F.Column:
+    """Array of the non-NULL (rule, key) structs among ``candidates``."""
+    return F.filter(F.array(*candidates), lambda x: x.isNotNull())
+
+
 def source_attribution(prospects: DataFrame, leads: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
     """First-touch source per attributable prospect.
 
     ``prospects`` is the output of :func:`attributable`, ``leads`` of
-    :func:`prospecta.plans.leads.qualify`. The winner is chosen per
-    prospect by aggregation (lowest rule, earliest entry, then the lead's
-    own columns as a deterministic tie-break).
+    :func:`prospecta.plans.leads.qualify`. Both rules run as one join: each
+    prospect emits a (rule 1, easy code) key and a (rule 2, prospect id)
+    key, each lead the keys its rule filters allow, and the look-back bound
+    applies to rule 1 only. Each side is therefore read once. The winner is
+    chosen per prospect by aggregation: lowest rule, earliest entry, then
+    the lead's own columns as a deterministic tie-break.
     """
     pr = prospects.select(*PROSPECT_COLUMNS)
+    code = parse_id(F.col("id_easy_code").cast("string"))
+    rule1_prospect = ~F.coalesce(F.col("acd_code"), F.lit("0")).isin(*rules.rule1_excluded_acd_codes)
+    pk = pr.withColumn("_k", F.explode(_keys(
+        F.when(rule1_prospect & code.isNotNull() & (code != 0),
+               F.struct(F.lit(1).alias("rule"), code.alias("key"))),
+        F.struct(F.lit(2).alias("rule"), F.col(P).alias("key")))))
     lead = _usable(leads, rules).select(*[F.col(c).alias(f"l_{c}") for c in LEAD_OUT],
                                         F.col("id_prospect").alias("l_id_prospect"))
-    r1 = lookback_pairs(
-        pr.where(~F.coalesce(F.col("acd_code"), F.lit("0")).isin(*rules.rule1_excluded_acd_codes)),
-        lead.where(~F.coalesce(F.col("l_id_num_acd"), F.lit(-1)).isin(*rules.excluded_acd_ids)
-                   & ~F.col("l_channel_cdm").like(rules.recall_pattern)),
-        "l_id_easy_code", "l_dh_campaign_entry", rules.lookback_days)
-    r1 = r1.withColumn("criteria_priority", F.lit(1))
+    lcode = parse_id(F.col("l_id_easy_code").cast("string"))
+    rule1_lead = (lcode.isNotNull() & (lcode != 0)
+                  & ~F.coalesce(F.col("l_id_num_acd"), F.lit(-1)).isin(*rules.excluded_acd_ids)
+                  & ~F.col("l_channel_cdm").like(rules.recall_pattern))
     blank_origin = (F.col("l_ds_origin").isNull() | (F.col("l_ds_origin") == "")
                     | (F.col("l_ds_origin") == " "))
-    r2_leads = lead.where(F.col("l_id_prospect").isNotNull()
-                          & ~(F.coalesce(F.col("l_id_num_acd"), F.lit(-1))
-                              .isin(*rules.rule2_excluded_blank_origin_acd_ids) & blank_origin))
-    r2 = pr.join(r2_leads, F.col(P) == F.col("l_id_prospect")).withColumn("criteria_priority", F.lit(2))
+    rule2_lead = (F.col("l_id_prospect").isNotNull()
+                  & ~(F.coalesce(F.col("l_id_num_acd"), F.lit(-1))
+                      .isin(*rules.rule2_excluded_blank_origin_acd_ids) & blank_origin))
+    lk = lead.withColumn("_lk", F.explode(_keys(
+        F.when(rule1_lead, F.struct(F.lit(1).alias("rule"), lcode.alias("key"))),
+        F.when(rule2_lead, F.struct(F.lit(2).alias("rule"), F.col("l_id_prospect").alias("key"))))))
+    within = add_days_keep_time(F.col("l_dh_campaign_entry"), rules.lookback_days) >= F.col("dh_prospect_creation")
+    both = (pk.join(lk, (F.col("_k.rule") == F.col("_lk.rule")) & (F.col("_k.key") == F.col("_lk.key"))
+                    & ((F.col("_k.rule") == 2) | within))
+              .withColumn("criteria_priority", F.col("_k.rule")))
     cols = PROSPECT_COLUMNS + [f"l_{c}" for c in LEAD_OUT] + ["criteria_priority"]
-    both = r1.select(*cols).unionByName(r2.select(*cols))
     payload = [c for c in cols if c != P]
-    top = top_per_key(both, [P], [asc("criteria_priority"), asc("l_dh_campaign_entry")], payload)
+    top = top_per_key(both.select(*cols), [P], [asc("criteria_priority"), asc("l_dh_campaign_entry")],
+                      payload)
     return top.select(
         "opportunity_number", P,
         F.col("l_source_table").alias("source_table"), F.col("l_source_cdm").alias("source_cdm"),

@@ -11,7 +11,7 @@ built by aggregation, so the waterfall itself is a chain of key joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prospecta.functions import like_any, parse_id, parse_iso_timestamp
@@ -207,7 +207,7 @@ def creating_campaign_waterfall_counts(spark: SparkSession, root: str) -> DataFr
                                         "step_order int, campaign_step string")
     out = spark_steps.join(counts, "campaign_step", "left").withColumn(
         "n_prospects", F.coalesce("n_prospects", F.lit(0)).cast("bigint"))
-    total = out.agg(F.sum("n_prospects").alias("_total"))
-    return (out.crossJoin(F.broadcast(total))
-               .select("step_order", "campaign_step", "n_prospects",
-                       (F.col("n_prospects") / F.col("_total")).cast("double").alias("share")))
+    # Seven rows: an unpartitioned window over them is a single tiny task.
+    total = F.sum("n_prospects").over(Window.partitionBy())
+    return out.select("step_order", "campaign_step", "n_prospects",
+                      (F.col("n_prospects") / total).cast("double").alias("share"))

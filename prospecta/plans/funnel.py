@@ -161,16 +161,22 @@ CURRENT_STATE_PAYLOAD = {
     OFFER_SENT: ["status_name", "zip_code"],
 }
 CLOSE_PAYLOAD = ["status_name", "owner_user_id", "change_reason"]
+# The part of the payload the cost centre reads.
+COST_PAYLOAD = {CREATED: ["opportunity_number", "ownership_subchannel", "cost_center"],
+                ASSIGNED: ["cost_center"], UPDATED: ["cost_center"]}
 
 
 def prospect_stages(events: DataFrame, tables: ProspectTables | None = None,
-                    payload: dict[str, list[str]] | None = None) -> DataFrame:
+                    payload: dict[str, list[str]] | None = None,
+                    telesales: bool | None = None) -> DataFrame:
     """One row per prospect with a created message: the newest message of
     every kind as a struct column per kind, the newest close of the created
     message's opportunity (column ``opportunity_closed``), the close
     back-fill parts and what the prospect's deals say. ``payload`` narrows
     the kind columns (see :func:`prospect_tables`)."""
-    t = tables or prospect_tables(events, payload=payload, telesales=payload is None)
+    if telesales is None:
+        telesales = payload is None
+    t = tables or prospect_tables(events, payload=payload, telesales=telesales)
     return (t.summary.withColumn("opportunity_number", F.col(f"{CREATED}.opportunity_number"))
                      .join(t.opps.select("opportunity_number", CLOSED), "opportunity_number", "left")
                      .join(t.via_deal, P, "left"))
@@ -299,8 +305,8 @@ def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
     telesales or merged-deal prospects.
     """
     ev = with_json_fields(with_prospect(events))
-    st = prospect_stages(ev, tables or prospect_tables(ev, rules)).join(
-        previous_codes(ev, rules, hot_rows, salts), P, "left")
+    t = tables or prospect_tables(ev, rules, payload=COST_PAYLOAD)
+    st = prospect_stages(ev, t).join(previous_codes(ev, rules, hot_rows, salts), P, "left")
     cols = cost_columns(rules)
     return st.select(P, "opportunity_number",
                      F.col(f"{CREATED}.ownership_subchannel").alias("ownership_subchannel"),

@@ -117,8 +117,14 @@ def split_by_load_stamp(df: DataFrame, cut: _dt.datetime = DEFAULT_CUT) -> tuple
 
 
 def incremental_event_batch(spark: SparkSession, root: str, cut: _dt.datetime = DEFAULT_CUT) -> DataFrame:
-    """Lifecycle messages strictly newer than the mark of those loaded by ``cut``."""
-    loaded, rest = split_by_load_stamp(read_source(spark, root, "crm_events"), cut)
+    """Lifecycle messages strictly newer than the mark of those loaded by ``cut``.
+
+    Rows equal in event_id are copies, so only the columns the batch and the
+    mark need are read and de-duplicated.
+    """
+    ev = read_source(spark, root, "crm_events").select("event_id", "event_kind", "event_datetime",
+                                                        "proctime")
+    loaded, rest = split_by_load_stamp(ev, cut)
     batch = newer_than_mark(rest, loaded, "event_datetime")
     return batch.select("event_id", "event_kind", "event_datetime").dropDuplicates(["event_id"])
 

@@ -28,7 +28,7 @@ def _reason(state_status: Column, reason: Column, rules: SnapshotRules) -> Colum
     return F.when(state_status == "INSTALLED", F.lit(rules.installed_reason)).otherwise(reason)
 
 
-def snapshot_eligible(state: DataFrame, costs: DataFrame, acds: DataFrame,
+def snapshot_eligible(state: DataFrame, costs: DataFrame | None, acds: DataFrame,
                       rules: SnapshotRules = SNAPSHOT) -> DataFrame:
     """Prospects that count in creation reporting.
 
@@ -37,8 +37,12 @@ def snapshot_eligible(state: DataFrame, costs: DataFrame, acds: DataFrame,
     telesales flag or owner. The ACD test is an existence test (semi-join)
     so overlapping ACD periods never multiply a prospect.
     """
-    s = state.drop("cost_center", "is_tlvanu_flg").join(
-        costs.select(P, F.col("cost_center").alias("_cc"), "is_tlvanu_flg"), P)
+    if costs is None:
+        # The state already carries its cost-centre columns.
+        s = state.withColumn("_cc", F.col("cost_center")).drop("cost_center")
+    else:
+        s = state.drop("cost_center", "is_tlvanu_flg").join(
+            costs.select(P, F.col("cost_center").alias("_cc"), "is_tlvanu_flg"), P)
     reason = _reason(F.col("prospect_status"), F.col("closing_reason"), rules)
     owner = F.upper("assigned_user")
     origin = F.upper("ds_origin")
@@ -92,9 +96,10 @@ SNAPSHOT_COLUMNS = ["id_opportunity", "opportunity_number", P, "id_unique_intend
                     "dh_prospect_creation"]
 
 
-def snapshot(state: DataFrame, costs: DataFrame, acds: DataFrame,
+def snapshot(state: DataFrame, costs: DataFrame | None, acds: DataFrame,
              rules: SnapshotRules = SNAPSHOT) -> DataFrame:
-    """Eligible prospects with reporting dates (19 columns, text trimmed)."""
+    """Eligible prospects with reporting dates (19 columns, text trimmed).
+    ``costs`` may be None when ``state`` carries the cost-centre columns."""
     df = snapshot_dates(snapshot_eligible(state, costs, acds, rules), rules)
     trimmed = {c: F.trim(c) for c in ("segment_subtype", "assigned_user", "ds_origin", "ds_acd")}
     return df.withColumns(trimmed).select(*SNAPSHOT_COLUMNS)
@@ -189,7 +194,7 @@ def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame
         read_source(spark, root, "campaign_overrides"),
         campaign.agent_campaigns(read_source(spark, root, "agents"),
                                  read_source(spark, root, "campaign_map")))
-    snap = snapshot(state, state, snapshot_acds(read_source(spark, root, "acd_master")))
+    snap = snapshot(state, None, snapshot_acds(read_source(spark, root, "acd_master")))
     return consolidate(state, source, camp, snap)
 
 
@@ -228,7 +233,7 @@ def publish_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def snapshot_criteria(spark: SparkSession, root: str) -> DataFrame:
     """Prospects that count in creation reporting, with snapshot flags and dates."""
     state = funnel.current_state(read_source(spark, root, "crm_events"), with_costs=True)
-    return snapshot(state, state, snapshot_acds(read_source(spark, root, "acd_master")))
+    return snapshot(state, None, snapshot_acds(read_source(spark, root, "acd_master")))
 
 
 def snapshot_reporting_date(spark: SparkSession, root: str) -> DataFrame:
