@@ -18,6 +18,7 @@ def _one(spark, values, schema, expr):
 
 
 def test_parse_id_rounds_half_away_and_rejects_junk(spark):
+    # Made-up ids, including deliberately malformed ones.
     got = _one(spark, ["7", " 7 ", "12.5", "-12.5", "x", "", None, "PRS-1", "99999999999999999999999"],
                "v string", parse_id("v"))
     assert got == [7, 7, 13, -13, None, None, None, None, None]
@@ -29,6 +30,7 @@ def test_whole_number_only(spark):
 
 
 def test_json_text_paths(spark):
+    # Made-up documents for the test, some deliberately broken or truncated.
     docs = ['{"ownerUserId":"X","costCenter":89}', '{"ownerUserId":null}', "", "{bad",
             '{"ownerUserId":"X","costCen', None, '{"OwnerUserId":"Y"}', '{"a":{"id":123}}']
     owners = _one(spark, docs, "v string", json_text("v", "$.ownerUserId"))
