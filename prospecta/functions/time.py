@@ -24,8 +24,15 @@ def load_stamp(c) -> Column:
     NULL, short or unparsable stamps give NULL.
     """
     head = F.left(_col(c), F.lit(14))
-    return F.when(head.rlike(r"^[0-9]{14}$"),
-                  F.try_to_timestamp(head, F.lit("yyyyMMddHHmmss")).cast("timestamp_ntz"))
+
+    def part(start: int, n: int) -> Column:
+        return F.substring(head, start, n).cast("int")
+
+    # Built field by field as a zone-less value, so the session time zone
+    # (and its daylight-saving gaps) never shifts the stamp.
+    stamp = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2),
+                                     part(11, 2), part(13, 2))
+    return F.when(head.rlike(r"^[0-9]{14}$"), stamp)
 
 
 def parse_iso_timestamp(c) -> Column:
@@ -47,6 +54,12 @@ def seconds_crossed(start, end) -> Column:
             - F.floor(F.unix_micros(_col(start)) / 1_000_000)).cast("bigint")
 
 
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` for zone-less timestamps,
+    independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+
+
 def first_of_month(c) -> Column:
     """First day of the month of a timestamp, as a date."""
     return F.trunc(F.to_date(_col(c)), "month")

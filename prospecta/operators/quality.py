@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prospecta.functions.time import micros_between
+
 
 def null_violations(df: DataFrame, tests: list[tuple[str, str]], kind_col: str) -> DataFrame:
     """NULL counts for (kind, column) tests over a multi-kind table, one pass.
@@ -38,8 +40,7 @@ def freshness(loaded: DataFrame, now, warn_after_hours: float = 24.0) -> DataFra
     ``warn`` when loaded_at is NULL or older than the limit; there is no
     error level.
     """
-    age = (F.unix_micros(F.lit(now).cast("timestamp_ntz").cast("timestamp"))
-           - F.unix_micros(F.col("loaded_at").cast("timestamp"))) / 3_600_000_000.0
+    age = micros_between(F.col("loaded_at"), F.lit(now).cast("timestamp_ntz")) / 3_600_000_000.0
     return (loaded.withColumn("age_hours", age.cast("double"))
                   .withColumn("status", F.when(F.col("loaded_at").isNull()
                                                | (F.col("age_hours") > warn_after_hours), "warn")

@@ -71,7 +71,9 @@ def load_fact(consolidated: DataFrame, columns: list[str], target: VersionedTabl
             existing = target.read()
             delta = with_audit_columns(newer_than_mark(rows, existing, MARK_COLUMN),
                                        run.started_at, run.user)
-            state = merge_upsert(sync_schema(existing, delta.schema), delta, [P])
+            # The consolidated record is checked one row per prospect when it
+            # is built, so the delta needs no second uniqueness pass here.
+            state = merge_upsert(sync_schema(existing, delta.schema), delta, [P], check_delta=False)
         else:
             state = with_audit_columns(rows, run.started_at, run.user)
             target.set_description(FACT_DESCRIPTION)

@@ -65,3 +65,17 @@ def test_seconds_crossed_counts_boundaries(spark):
                                 (dt.datetime(2024, 1, 1, 0, 0, 0), dt.datetime(2024, 1, 1, 0, 0, 0, 999999))],
                                "a timestamp, b timestamp")
     assert [r[0] for r in df.select(seconds_crossed("a", "b")).collect()] == [1, 0]
+
+
+def test_zone_less_values_ignore_the_session_zone(spark):
+    from prospecta.functions.time import micros_between
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        # 02:30 on 2024-03-31 does not exist in Madrid; zone-less values keep it.
+        got = _one(spark, ["20240331023000"], "v string", load_stamp("v"))
+        assert got == [dt.datetime(2024, 3, 31, 2, 30)]
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 31, 1, 30), dt.datetime(2024, 3, 31, 3, 30))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        assert df.select(micros_between("a", "b")).first()[0] == 7_200_000_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
