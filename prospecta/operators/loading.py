@@ -44,9 +44,8 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
         raise DuplicateKeys(f"{what}: key {keys} repeated, e.g. {dup[0].asDict()}")
 
 
-def high_water_mark(target: DataFrame, column: str, floor=FLOOR_MARK) -> Column:
-    """Maximum of ``column`` in ``target`` (``floor`` when empty) as a
-    one-row frame's column ``_mark``; use with :func:`newer_than_mark`."""
+def high_water_mark(column: str, floor=FLOOR_MARK) -> Column:
+    """Aggregate: maximum of ``column``, or ``floor`` over an empty frame."""
     return F.coalesce(F.max(column), F.lit(floor).cast("timestamp_ntz"))
 
 
@@ -58,7 +57,7 @@ def newer_than_mark(source: DataFrame, target: DataFrame, column: str,
     without shuffling ``source``. Rows equal to the mark, with NULL times or
     arriving late with older times are not selected.
     """
-    mark = target.agg(high_water_mark(target, target_column or column, floor).alias("_mark"))
+    mark = target.agg(high_water_mark(target_column or column, floor).alias("_mark"))
     return (source.crossJoin(F.broadcast(mark))
                   .where(F.col(column) > F.col("_mark"))
                   .drop("_mark"))

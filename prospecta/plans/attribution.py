@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospecta.functions import add_days_keep_time, clean_upper, not_blank, parse_id
+from prospecta.functions import add_days_keep_time, not_blank, parse_id
 from prospecta.operators.joins import bounded_broadcast, in_force
 from prospecta.operators.ranking import asc, top_per_key
 from prospecta.plans import leads as leadplans

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from prospecta.functions import (
     json_text, load_stamp, madrid_from_utc, parse_id, parse_iso_timestamp, parse_whole_number,
