@@ -76,7 +76,8 @@ def merge_upsert(target: DataFrame, delta: DataFrame, keys: list[str],
     if check_delta:
         assert_unique(delta, keys, "merge delta")
     delta = delta.select(*target.columns) if set(delta.columns) == set(target.columns) else delta
-    kept = target.join(delta.select(*keys), keys, "left_anti")
+    # A join on key names lists the keys first; restore the target's order.
+    kept = target.join(delta.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(delta, allowMissingColumns=True)
 
 

@@ -48,6 +48,7 @@ def test_merge_upsert_replaces_inserts_and_is_idempotent(spark):
     delta = _events(spark, [(2, "B"), (3, "c"), (3, "c")])
     once = merge_upsert(target, delta, ["event_id"])
     twice = merge_upsert(once, delta, ["event_id"])
+    assert once.columns == target.columns
     assert sorted(map(tuple, once.collect())) == [(1, "a"), (2, "B"), (3, "c")]
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
@@ -147,3 +148,23 @@ def test_published_views_answer_sql(spark, sf001):
     by = {(r.model, r.column_name, r.test): r for r in report}
     assert by[("opportunity_current_state", "id_prospect", "unique")].passed
     assert by[("prospect_cost_centre", "id_prospect", "not_null")].passed
+
+
+def test_incremental_load_equals_full_load_when_activity_moves_forward(spark, sf001):
+    """Load the messages up to a cut, then all of them: the fact equals one
+    full load. Messages without a time are left out, since a NULL time
+    counts as newest without moving the high-water mark."""
+    import tempfile
+    from prospecta.plans import loads
+    from prospecta.sources import read_source
+    events = read_source(spark, sf001, "crm_events").where(F.col("event_datetime").isNotNull())
+    first = events.where(F.col("event_datetime") <= F.lit(dt.datetime(2024, 6, 1)))
+    inc_root = tempfile.mkdtemp(prefix="prospecta-inc-")
+    loads.load_facts(spark, sf001, inc_root, events=first)
+    incremental = loads.load_facts(spark, sf001, inc_root, events=events)[loads.VISIT_FACT]
+    full = loads.load_facts(spark, sf001, tempfile.mkdtemp(prefix="prospecta-full-"), events=events)[loads.VISIT_FACT]
+    audit = ["int_cre_ts", "int_tec_chg_from_ts", "int_cre_usr"]
+    a, b = incremental.drop(*audit), full.drop(*audit)
+    assert a.columns == b.columns
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
