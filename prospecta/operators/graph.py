@@ -1,12 +1,17 @@
 """Connected components of an undirected graph given as an edge frame.
 
-Minimum-label propagation with pointer jumping: every node starts with the
-smallest id among itself and its neighbours; each round takes the smallest
-label seen across its edges and then the label of its label. Labels only
-decrease and stay inside the component, so the fixed point labels every
-node with its component's smallest id; pointer jumping halves path lengths
-so long chains converge in a logarithmic number of rounds. Each round's
-labels are checkpointed to the shared folder to cut the lineage.
+Every link joins a higher to a lower node. A round has two steps. First each
+node passes the lowest node it knows to its higher neighbours; then each node
+links its lower neighbours to the lowest of them. Both keep components
+intact, pull links towards the lowest node of each component, and need a
+number of rounds that grows with the logarithm of the longest chain, whatever
+the order of ids along it. The loop ends when a round changes nothing: each
+component is then a star around its lowest node.
+
+Lowest neighbours are found by a partially aggregated minimum, and the joins
+that hand them out are followed by a shuffle on another key, so adaptive
+execution can split a node with very many links over several tasks. Each
+round's links are checkpointed to the shared folder to cut the lineage.
 """
 
 from __future__ import annotations
@@ -16,33 +21,36 @@ from pyspark.sql import functions as F
 
 from prospecta.session import shared_dir
 
-MAX_ROUNDS = 64
+
+def _pass_lowest_up(links: DataFrame) -> DataFrame:
+    """Link the higher neighbours of each node to the lowest node around it."""
+    lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+    return (links.join(lowest, "low", "left")
+                 .select("high", F.coalesce("lowest", "low").alias("low")).distinct())
+
+
+def _gather_lower(links: DataFrame) -> DataFrame:
+    """Link each node and its lower neighbours to the lowest of them."""
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
+    between = (links.join(lowest, "high").where(F.col("low") > F.col("lowest"))
+                    .select(F.col("low").alias("high"), F.col("lowest").alias("low")))
+    return lowest.select("high", F.col("lowest").alias("low")).unionByName(between).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node on an edge; component = smallest
-    node id of its connected component."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    node id of its connected component. Edges with a NULL end are ignored."""
     shared_dir(edges.sparkSession)
-    both = both.checkpoint()
-    labels = (both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-                  .select("node", F.least("node", "m").alias("label"))
-                  .checkpoint())
-    for _ in range(max_rounds):
-        seen = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
-                    .groupBy(F.col("a").alias("node")).agg(F.min("lb").alias("lb")))
-        step = (labels.join(seen, "node", "left")
-                      .select("node", F.least("label", F.coalesce("lb", "label")).alias("label")))
-        jump = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("ll")),
-                          "label", "left")
-                    .select("node", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        new = jump.checkpoint()
-        changed = (new.join(labels.select("node", F.col("label").alias("old")), "node")
-                      .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    ends = (edges.select(F.least(src, dst).alias("low"), F.greatest(src, dst).alias("high"))
+                 .where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct().checkpoint())
+    links, before = ends.where("low < high"), None
+    while True:
+        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if state == before or state[0] == 0:
+            break
+        links, before = _gather_lower(_pass_lowest_up(links)).checkpoint(), state
+    alone = ends.where("low = high").select(F.col("low").alias("node"), F.col("low").alias("component"))
+    centres = links.select(F.col("low").alias("node"), F.col("low").alias("component"))
+    members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return (members.unionByName(centres).unionByName(alone)
+                   .groupBy("node").agg(F.min("component").alias("component")))
