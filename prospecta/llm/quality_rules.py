@@ -12,6 +12,7 @@ breaks, so people can read, change and explain it.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -176,7 +177,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame) -> list[list[Condition]]:
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = (with_statistics(sample).where(~base_failed())
             .select("doc_id", "quality", *[c.cast("double").alias(n) for n, c in _features().items()]).collect())
-    rows.sort(key=lambda r: (hash(r[0]) * 2654435761 % (1 << 32), r[0], r[2:]))
+    rows.sort(key=lambda r: (zlib.crc32(str(r[0]).encode()), *r))
     table = np.array([r[1:] for r in rows], float).reshape(-1, 1 + len(FEATURES))
     return learn_rules(table[:, 1:], table[:, 0] == 0)
 
