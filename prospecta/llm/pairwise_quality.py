@@ -93,10 +93,8 @@ def fit_preferences(features: np.ndarray, good: np.ndarray) -> PreferenceModel:
         curve = (gap * (miss * (1 - miss))[:, None]).T @ gap / pairs + RIDGE * np.eye(len(weights))
         weights = weights + np.linalg.solve(curve, slope)
     raw = np.sort(features @ weights)
-    # The widest gap between scores within a tenth of that quantile.
-    low, high = int(0.9 * len(worse)), min(int(1.1 * len(worse)) + 2, len(raw))
-    cut = low + int(np.argmax(np.diff(raw[low:high])))
-    return PreferenceModel(weights, float(raw[cut] + raw[cut + 1]) / 2, max(float(np.std(raw)), 1e-9) / 3)
+    cut = min(len(worse), len(raw) - 1)
+    return PreferenceModel(weights, float(raw[cut - 1] + raw[cut]) / 2, max(float(np.std(raw)), 1e-9) / 3)
 
 
 def held_out(doc_id: Column) -> Column:

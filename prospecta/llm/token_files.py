@@ -132,7 +132,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     share an id are ordered by text and all kept. Ranges of ids make the files,
     so no step sorts or holds the whole corpus.
     """
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     (ordered.sortWithinPartitions("doc_id", "text")
             .mapInArrow(lambda batches: _segments(batches, tokenizer, end_id), SEGMENT_DDL)
             .write.parquet(path))
