@@ -64,7 +64,8 @@ def _agreeing(a: str, b: str) -> Column:
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every row of ``docs`` (``doc_id``, ``text``) with ``n_words``, ``n_hit``
+    """Every row of ``docs`` (``doc_id``, ``text``) with ``row_key`` (the hash of
+    both), ``n_words``, ``n_hit``
     (words inside a shared span) and ``items`` (sorted ids, as strings, of the
     benchmark items that share one).
 
@@ -123,7 +124,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                           F.array_sort(F.collect_set("item")).alias("items"))
                   .select("row_key", covered.alias("n_hit"), "items"))
     return (marked.select("doc_id", "row_key", F.col("n_words").cast("long").alias("n_words")).join(found, "row_key", "left")
-                  .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+                  .select("doc_id", "row_key", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                           F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prospecta.llm.expressions import broadcast_if_small
 from prospecta.llm.text_arrays import ASCII_LOWER, SPACE, mix, span_hashes, text_slices, window_hashes, word_spans
 from prospecta.operators.graph import connected_components
 from prospecta.session import run_dir
@@ -36,8 +37,6 @@ SHINGLE_WORDS = 5
 # Documents link when SIMILAR[1] * intersection >= SIMILAR[0] * union.
 SIMILAR = (75, 100)
 FREQUENCY_SLOTS = 1 << 18
-# A table of ids up to this size is sent to every executor; a larger one is shuffled.
-BROADCAST_BYTES = 32 << 20
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -84,7 +83,7 @@ def _key(values: np.ndarray, n: int) -> int:
 def _signatures(batches: Iterator[pa.RecordBatch], frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, sets, groups, prefixes = [], [], [], []
-        for shingles in shingle_sets(batch.column(1)):
+        for shingles in shingle_sets(batch.column(2)):
             n = len(shingles)
             order = frequency[(shingles % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)].astype(np.uint64)
             ranked = np.sort(order << np.uint64(56) | shingles >> np.uint64(8))
@@ -95,10 +94,10 @@ def _signatures(batches: Iterator[pa.RecordBatch], frequency: np.ndarray) -> Ite
             prefixes.append(prefix.view(np.int64))
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
+            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
              pa.array(groups, pa.int64()),
              pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(prefixes) if prefixes else [], pa.int64()))],
-            ["doc_id", "n_shingles", "set_key", "group_key", "prefix"])
+            ["doc_id", "row_key", "n_shingles", "set_key", "group_key", "prefix"])
 
 
 def _matching_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,11 +127,10 @@ def _verified(run: _Run, docs: DataFrame, classes: DataFrame, pairs: DataFrame,
     The sets are made again from the texts, so they are never stored."""
     pairs = run.write(pairs.distinct(), f"{name}_pairs")
     ends = pairs.select(F.explode(F.array("x", "y")).alias("set_key")).distinct()
-    needed = run.write(ends.join(classes, "set_key").select("set_key", F.col("doc_id").alias("id")), f"{name}_needed")
-    if needed.count() * 16 <= BROADCAST_BYTES:
-        needed = F.broadcast(needed)
-    sets = (docs.join(needed, docs["doc_id"].eqNullSafe(needed["id"])).select("set_key", "text")
-                .mapInArrow(_matching_sets, "set_key long, shingles array<long>"))
+    needed = run.write(ends.join(classes, "set_key").select("set_key", "first.row_key"), f"{name}_needed")
+    needed = broadcast_if_small(needed, 16)
+    sets = (docs.join(needed, "row_key").select("set_key", "text")
+                .mapInArrow(_matching_sets, "set_key long, shingles array<long>").dropDuplicates(["set_key"]))
     x = sets.select(F.col("set_key").alias("x"), F.col("shingles").alias("x_set"))
     y = sets.select(F.col("set_key").alias("y"), F.col("shingles").alias("y_set"))
     both = F.size(F.array_intersect("x_set", "y_set"))
@@ -142,21 +140,24 @@ def _verified(run: _Run, docs: DataFrame, classes: DataFrame, pairs: DataFrame,
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
+    """``doc_id``, ``row_key``, ``n_shingles``, ``component_id`` and ``is_first``
+    of every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links,
-    the row's own included. A row without words links with nothing. Rows that
-    share a ``doc_id`` are separate rows; a NULL ``doc_id`` never becomes a
-    ``component_id`` unless the whole group has no other.
+    the row's own included, and ``is_first`` marks the row it comes from.
+    A row without words links with nothing. Rows that share a ``doc_id`` are
+    separate rows, unless their texts are equal too. A NULL ``doc_id`` counts
+    only where the whole group has no other. ``row_key`` is the hash of both.
     """
     run = _Run(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     frequency = shingle_frequency(docs)
     signatures = run.write(docs.mapInArrow(
         lambda batches: _signatures(batches, frequency),
-        "doc_id long, n_shingles long, set_key long, group_key long, prefix array<long>"), "signatures")
+        "doc_id long, row_key long, n_shingles long, set_key long, group_key long, prefix array<long>"), "signatures")
     filled = signatures.where("n_shingles > 0")
-    classes = run.write(filled.groupBy("set_key", "group_key").agg(F.min("doc_id").alias("doc_id")), "classes")
+    first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
+    classes = run.write(filled.groupBy("set_key", "group_key").agg(F.min(first).alias("first")), "classes")
     groups = classes.groupBy("group_key").agg(F.min("set_key").alias("first_set"))
 
     # Rows of the index: a group and the place of one of its prefix shingles.
@@ -183,8 +184,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     within = (classes.join(groups, "group_key").where("set_key <> first_set")
                      .select(F.col("set_key").alias("x"), F.col("first_set").alias("y")))
     links = _verified(run, docs, classes, across.unionByName(within), "first")
-    first = connected_components(links, "x", "y")
-    placed = run.write(classes.join(first.withColumnRenamed("node", "set_key"), "set_key", "left")
+    linked = connected_components(links, "x", "y")
+    placed = run.write(classes.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left")
                               .withColumn("component", F.coalesce("component", "set_key")), "placed")
 
     # Then all pairs that lie in different components.
@@ -209,13 +210,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     merged = connected_components(bridges).withColumnRenamed("component", "whole")
     whole = (placed.join(merged.withColumnRenamed("node", "component"), "component", "left")
                    .withColumn("whole", F.coalesce("whole", "component")))
-    names = whole.groupBy("whole").agg(F.min("doc_id").alias("component_id"))
-    named = run.write(whole.join(names, "whole").select("set_key", "component_id"), "named")
-    return (filled.join(named, "set_key").select("doc_id", "n_shingles", "component_id")
-                  .unionByName(signatures.where("n_shingles = 0")
-                                         .select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
+    names = whole.groupBy("whole").agg(F.min("first").alias("top"))
+    named = run.write(whole.join(names, "whole").select("set_key", F.col("top.doc_id").alias("component_id"),
+                                                        F.col("top.row_key").alias("top_key")), "named")
+    return (filled.join(named, "set_key")
+                  .select("doc_id", "row_key", "n_shingles", "component_id", (F.col("row_key") == F.col("top_key")).alias("is_first"))
+                  .unionByName(signatures.where("n_shingles = 0").select(
+                      "doc_id", "row_key", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("is_first"))))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+    groups = near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet"))
+    return groups.select("doc_id", "n_shingles", "component_id")
