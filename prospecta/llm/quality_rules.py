@@ -175,10 +175,11 @@ def fit_rules(docs: DataFrame, labels: DataFrame) -> list[list[Condition]]:
     chosen = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id")
                     .agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = (with_statistics(sample).where(~base_failed())
-            .select("doc_id", "quality", *[c.cast("double").alias(n) for n, c in _features().items()]).collect())
+    # The limits are tested on the driver: as a filter, Spark would compute them for all documents.
+    rows = (with_statistics(sample)
+            .select("doc_id", base_failed(), "quality", *[c.cast("double").alias(n) for n, c in _features().items()]).collect())
     rows.sort(key=lambda r: (zlib.crc32(str(r[0]).encode()), *r))
-    table = np.array([r[1:] for r in rows], float).reshape(-1, 1 + len(FEATURES))
+    table = np.array([r[2:] for r in rows if not r[1]], float).reshape(-1, 1 + len(FEATURES))
     return learn_rules(table[:, 1:], table[:, 0] == 0)
 
 

@@ -4,13 +4,14 @@ Two documents link when their sets of distinct five-word shingles have a
 Jaccard similarity of 0.75 or more. The join finds every such link that
 matters for the groups of linked documents, without comparing all pairs:
 
-1. Shingles get one global order, rarest first. Two similar sets must then
-   share a shingle among the first quarter of each (their prefixes).
+1. Shingles get one global order, rarest first. Two similar but unequal sets
+   then share at least three shingles among the first quarter of each and two
+   more (their prefixes).
 2. Documents with equal sets are one class, and classes with equal prefix and
    size are one group. Only groups enter the index of prefix shingles.
 3. Every group is first compared with one well-connected group that it
    shares many prefix shingles with. Verified links join most near-copies into components.
-4. Group pairs that share a prefix shingle, pass the size and position bounds
+4. Group pairs that share three prefix shingles, pass the size and position bounds
    and aren't in one component yet are expanded to their members and verified.
    A pair inside a component can't change the result and is never built.
 
@@ -37,6 +38,9 @@ SHINGLE_WORDS = 5
 # Documents link when SIMILAR[1] * intersection >= SIMILAR[0] * union.
 SIMILAR = (75, 100)
 FREQUENCY_SLOTS = 1 << 18
+# Prefix shingles that similar sets share at least. Sets too small for three
+# common shingles are similar only if they are equal.
+SHARED = 3
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -87,7 +91,7 @@ def _signatures(batches: Iterator[pa.RecordBatch], frequency: np.ndarray) -> Ite
             n = len(shingles)
             order = frequency[(shingles % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)].astype(np.uint64)
             ranked = np.sort(order << np.uint64(56) | shingles >> np.uint64(8))
-            prefix = ranked[:n - -(-SIMILAR[0] * n // SIMILAR[1]) + 1] if n else ranked
+            prefix = ranked[:n - -(-SIMILAR[0] * n // SIMILAR[1]) + SHARED] if n else ranked
             sizes.append(n)
             sets.append(_key(shingles, n) if n else None)
             groups.append(_key(prefix, n) if n else None)
@@ -130,7 +134,7 @@ def _verified(run: _Run, docs: DataFrame, classes: DataFrame, pairs: DataFrame,
     needed = run.write(ends.join(classes, "set_key").select("set_key", "first.row_key"), f"{name}_needed")
     needed = broadcast_if_small(needed, 16)
     sets = (docs.join(needed, "row_key").select("set_key", "text")
-                .mapInArrow(_matching_sets, "set_key long, shingles array<long>").dropDuplicates(["set_key"]))
+                .mapInArrow(_matching_sets, "set_key long, shingles array<long>"))
     x = sets.select(F.col("set_key").alias("x"), F.col("shingles").alias("x_set"))
     y = sets.select(F.col("set_key").alias("y"), F.col("shingles").alias("y_set"))
     both = F.size(F.array_intersect("x_set", "y_set"))
@@ -154,19 +158,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     frequency = shingle_frequency(docs)
     signatures = run.write(docs.mapInArrow(
         lambda batches: _signatures(batches, frequency),
-        "doc_id long, row_key long, n_shingles long, set_key long, group_key long, prefix array<long>"), "signatures")
+        "doc_id long, row_key long, n_shingles long, set_key long, group_key long, prefix array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "signatures")
     filled = signatures.where("n_shingles > 0")
     first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
     classes = run.write(filled.groupBy("set_key", "group_key").agg(F.min(first).alias("first")), "classes")
     groups = classes.groupBy("group_key").agg(F.min("set_key").alias("first_set"))
 
-    # Rows of the index: a group and the place of one of its prefix shingles.
-    index = (filled.groupBy("group_key").agg(F.any_value("n_shingles").alias("n"), F.any_value("prefix").alias("prefix"))
-                   .select("group_key", "n", F.posexplode("prefix").alias("place", "shingle")))
-    shared = (index.groupBy("shingle").agg(F.min("group_key").alias("least"), F.max("group_key").alias("most"),
-                                           F.count("*").alias("holders"))
-                   .where("least < most").select("shingle", "holders"))
-    postings = run.write(index.join(shared, "shingle"), "postings")
+    # Rows of the index: a group, by one of its documents, and the place of one of its prefix shingles.
+    speakers = run.write(filled.groupBy("group_key").agg(F.min("row").alias("row")).select("row"), "speakers")
+    index = (filled.join(broadcast_if_small(speakers, 16), "row")
+                   .select("group_key", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle")))
+    shared = run.write(index.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shared")
+    postings = run.write(index.join(broadcast_if_small(shared, 16), "shingle"), "postings")
 
     # First each group against the most connected group that it shares shingles with: the text
     # that many copies were made from is closer to each of them than they are to each other.
@@ -176,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                       .agg(F.max(F.struct("weight", "group_key")).alias("top"))
                       .select("shingle", F.col("top.group_key").alias("leader")))
     best = (postings.join(leader, "shingle").where("group_key <> leader")
-                    .groupBy("group_key", "leader").agg(F.count("*").alias("common"))
+                    .groupBy("group_key", "leader").agg(F.count("*").alias("common")).where(F.col("common") >= SHARED)
                     .groupBy("group_key").agg(F.max(F.struct("common", "leader")).alias("best"))
                     .select("group_key", "best.leader"))
     leaders = groups.select(F.col("group_key").alias("leader"), F.col("first_set").alias("y"))
@@ -196,13 +200,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     open_rows = run.write(spread.join(mixed, "shingle"), "open")
     a = open_rows.where("component <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("group_key", "n", "place", "component")])
     b = open_rows.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in ("group_key", "n", "place", "component")])
-    enough = F.expr(f"{sum(SIMILAR)} * least(n_a - place_a, n_b - place_b) >= {SIMILAR[0]} * (n_a + n_b)")
+    # What can still be common from the third shared shingle on must do.
+    enough = F.expr(f"{sum(SIMILAR)} * ({SHARED - 1} + least(n_a - place_a, n_b - place_b)) >= {SIMILAR[0]} * (n_a + n_b)")
     pairs = (a.join(b, (a["shingle"] == b["shingle"]) & enough
                     & ((F.col("component_b") == F.col("main")) | (F.col("component_a") < F.col("component_b"))))
-              .select("group_key_a", "component_a", "group_key_b", "component_b").distinct())
-    x = placed.select(F.col("group_key").alias("group_key_a"), F.col("component").alias("component_a"), F.col("set_key").alias("x"))
-    y = placed.select(F.col("group_key").alias("group_key_b"), F.col("component").alias("component_b"), F.col("set_key").alias("y"))
-    members = pairs.join(x, ["group_key_a", "component_a"]).join(y, ["group_key_b", "component_b"]).select("x", "y")
+              .select(*[pick(*[F.struct(F.col(f"component_{s}").alias("component"), F.col(f"group_key_{s}").alias("group_key"))
+                               for s in "ab"]).alias(name) for name, pick in (("p", F.least), ("q", F.greatest))])
+              .groupBy("p", "q").count().where(F.col("count") >= SHARED))
+    cell = F.struct("component", "group_key")
+    members = (pairs.join(placed.select(cell.alias("p"), F.col("set_key").alias("x")), "p")
+                    .join(placed.select(cell.alias("q"), F.col("set_key").alias("y")), "q").select("x", "y"))
     more = _verified(run, docs, classes, members, "second")
     ends = placed.select("set_key", "component")
     bridges = (more.join(ends.select(F.col("set_key").alias("x"), F.col("component").alias("src")), "x")
