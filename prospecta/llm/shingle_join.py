@@ -9,7 +9,7 @@ matters for the groups of linked documents, without comparing all pairs:
    more (their prefixes).
 2. Documents with equal sets are one class, and classes with equal prefix and
    size are one group. Only groups enter the index of prefix shingles.
-3. Every group is first compared with one well-connected group that it
+3. Every group is first compared with a few well-connected groups that it
    shares many prefix shingles with. Verified links join most near-copies into components.
 4. Group pairs that share three prefix shingles, pass the size and position bounds
    and aren't in one component yet are expanded to their members and verified.
@@ -41,6 +41,8 @@ FREQUENCY_SLOTS = 1 << 18
 # Prefix shingles that similar sets share at least. Sets too small for three
 # common shingles are similar only if they are equal.
 SHARED = 3
+# Well-connected groups that each group is compared with first.
+LEADERS = 4
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -172,16 +174,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = run.write(index.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1"), "shared")
     postings = run.write(index.join(broadcast_if_small(shared, 16), "shingle"), "postings")
 
-    # First each group against the most connected group that it shares shingles with: the text
+    # First each group against the most connected groups that it shares shingles with: the text
     # that many copies were made from is closer to each of them than they are to each other.
     # A group's classes are compared with its first.
     weight = postings.groupBy("group_key").agg(F.sum("holders").alias("weight"))
-    leader = (postings.join(weight, "group_key").groupBy("shingle")
+    team = F.pmod("group_key", F.lit(LEADERS)).alias("team")
+    leader = (postings.join(weight, "group_key").groupBy("shingle", team)
                       .agg(F.max(F.struct("weight", "group_key")).alias("top"))
-                      .select("shingle", F.col("top.group_key").alias("leader")))
+                      .select("shingle", "team", F.col("top.group_key").alias("leader")))
     best = (postings.join(leader, "shingle").where("group_key <> leader")
-                    .groupBy("group_key", "leader").agg(F.count("*").alias("common")).where(F.col("common") >= SHARED)
-                    .groupBy("group_key").agg(F.max(F.struct("common", "leader")).alias("best"))
+                    .groupBy("group_key", "leader", "team").agg(F.count("*").alias("common")).where(F.col("common") >= SHARED)
+                    .groupBy("group_key", "team").agg(F.max(F.struct("common", "leader")).alias("best"))
                     .select("group_key", "best.leader"))
     leaders = groups.select(F.col("group_key").alias("leader"), F.col("first_set").alias("y"))
     across = best.join(groups, "group_key").join(leaders, "leader").select(F.col("first_set").alias("x"), "y")
@@ -195,18 +198,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Then all pairs that lie in different components.
     cells = placed.select("group_key", "component").distinct()
     spread = postings.join(cells, "group_key").select("shingle", "group_key", "n", "place", "component")
-    mixed = (spread.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last"))
-                   .where("main < last").select("shingle", "main"))
-    open_rows = run.write(spread.join(mixed, "shingle"), "open")
-    a = open_rows.where("component <> main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("group_key", "n", "place", "component")])
-    b = open_rows.select("shingle", "main", *[F.col(c).alias(f"{c}_b") for c in ("group_key", "n", "place", "component")])
+    # Shingles that the same cells hold say the same about them, so they count as one of their number.
+    holders = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("group_key", "component")))
+    mixed = (spread.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last"), holders.alias("holders"))
+                   .where("main < last").select("shingle", "main", "holders"))
+    open_rows = run.write(spread.join(mixed, "shingle").groupBy("holders", "main", "group_key", "component", "n")
+                                .agg(F.min("place").alias("place"), F.count("*").alias("shared")), "open")
+    sides = ("group_key", "n", "place", "component")
+    a = open_rows.where("component <> main").select("holders", "shared", *[F.col(c).alias(f"{c}_a") for c in sides])
+    b = open_rows.select("holders", "main", *[F.col(c).alias(f"{c}_b") for c in sides])
     # What can still be common from the third shared shingle on must do.
     enough = F.expr(f"{sum(SIMILAR)} * ({SHARED - 1} + least(n_a - place_a, n_b - place_b)) >= {SIMILAR[0]} * (n_a + n_b)")
-    pairs = (a.join(b, (a["shingle"] == b["shingle"]) & enough
+    pairs = (a.join(b, (a["holders"] == b["holders"]) & enough
                     & ((F.col("component_b") == F.col("main")) | (F.col("component_a") < F.col("component_b"))))
-              .select(*[pick(*[F.struct(F.col(f"component_{s}").alias("component"), F.col(f"group_key_{s}").alias("group_key"))
+              .select("shared", *[pick(*[F.struct(F.col(f"component_{s}").alias("component"), F.col(f"group_key_{s}").alias("group_key"))
                                for s in "ab"]).alias(name) for name, pick in (("p", F.least), ("q", F.greatest))])
-              .groupBy("p", "q").count().where(F.col("count") >= SHARED))
+              .groupBy("p", "q").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= SHARED))
     cell = F.struct("component", "group_key")
     members = (pairs.join(placed.select(cell.alias("p"), F.col("set_key").alias("x")), "p")
                     .join(placed.select(cell.alias("q"), F.col("set_key").alias("y")), "q").select("x", "y"))
