@@ -1,8 +1,7 @@
 """Join operators: effective-dated lookups, allow-lists, look-back matches.
 
-Master tables (ACD, origin, campaign) are small and of fixed size, so they
-are broadcast, but only after a bounded count proves the bound; above it
-the join falls back to a shuffle join chosen by Catalyst and AQE.
+Which side of a join is broadcast is left to Spark: adaptive execution knows
+each side's size in bytes at run time.
 """
 
 from __future__ import annotations
@@ -10,30 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on rows of a side that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-_PROVEN: dict[tuple[int, int], bool] = {}
-
-
-def _plan_key(df: DataFrame) -> int:
-    return int(df._jdf.queryExecution().analyzed().semanticHash())
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap even when
-    the answer is no. The answer is remembered per logical plan for the
-    life of the process, so a master used by several joins is counted once.
-    """
-    key = (_plan_key(df), max_rows)
-    if key not in _PROVEN:
-        _PROVEN[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _PROVEN[key] else df
-
-
 def in_force(at: Column, start: Column, end: Column) -> Column:
     """``start <= date(at) <= end``, both inclusive. A NULL bound or NULL
     time never matches."""
@@ -51,17 +26,6 @@ def effective_join(fact: DataFrame, dim: DataFrame, on: Column, at: Column,
     return fact.join(dim, on & in_force(at, start, end), how)
 
 
-def flag_exists(df: DataFrame, keys: DataFrame, on: list[str], name: str) -> DataFrame:
-    """Adds ``name`` = 1 when the row's ``on`` values occur in ``keys``, else 0.
-
-    The key set is de-duplicated before the join so matches never multiply
-    rows.
-    """
-    marks = keys.select(*on).distinct().withColumn(name, F.lit(1))
-    return (df.join(marks, on, "left")
-              .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("int")))
-
-
 # A key with more rows than this is split over several tasks by salting.
 HOT_KEY_ROWS = 1_000_000
 SALTS = 64

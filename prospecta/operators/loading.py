@@ -11,6 +11,8 @@ from __future__ import annotations
 import datetime as _dt
 import getpass
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +52,10 @@ def high_water_mark(column: str, floor=FLOOR_MARK) -> Column:
 
 
 def newer_than_mark(source: DataFrame, target: DataFrame, column: str,
-                    target_column: str | None = None, floor=FLOOR_MARK) -> DataFrame:
-    """Rows of ``source`` with ``column`` strictly above the target's mark.
+                    target_column: str | None = None, floor=FLOOR_MARK,
+                    look_back: _dt.timedelta = _dt.timedelta(0)) -> DataFrame:
+    """Rows of ``source`` with ``column`` strictly above the target's mark,
+    less ``look_back``: a margin in which ties and late rows are read again.
 
     The mark is one row, so it is broadcast and the filter runs map-side
     without shuffling ``source``. Rows equal to the mark, with NULL times or
@@ -59,7 +63,7 @@ def newer_than_mark(source: DataFrame, target: DataFrame, column: str,
     """
     mark = target.agg(high_water_mark(target_column or column, floor).alias("_mark"))
     return (source.crossJoin(F.broadcast(mark))
-                  .where(F.col(column) > F.col("_mark"))
+                  .where(F.col(column) > F.col("_mark") - F.lit(look_back))
                   .drop("_mark"))
 
 
@@ -76,8 +80,10 @@ def merge_upsert(target: DataFrame, delta: DataFrame, keys: list[str],
     if check_delta:
         assert_unique(delta, keys, "merge delta")
     delta = delta.select(*target.columns) if set(delta.columns) == set(target.columns) else delta
-    # A join on key names lists the keys first; restore the target's order.
-    kept = target.join(delta.select(*keys), keys, "left_anti").select(*target.columns)
+    # NULL keys match each other, so merging a delta again changes nothing.
+    changed = delta.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    kept = target.join(changed, same, "left_anti")
     return kept.unionByName(delta, allowMissingColumns=True)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.functions import add_days_keep_time, not_blank, parse_id
-from prospecta.operators.joins import bounded_broadcast, in_force
+from prospecta.operators.joins import in_force
 from prospecta.operators.ranking import asc, top_per_key
 from prospecta.plans import leads as leadplans
 from prospecta.plans.funnel import creation_expr
@@ -42,7 +42,7 @@ def attributable(prospects: DataFrame, acds: DataFrame, rules: LeadRules = LEADS
     """Prospects created since the cut-off year whose ACD, found by name and
     in force on the creation day, is not a recall channel. Prospects
     without such an ACD drop out."""
-    a = bounded_broadcast(acds.select(F.upper(F.trim("ds_acd")).alias("_name"), "acd_code",
+    a = (acds.select(F.upper(F.trim("ds_acd")).alias("_name"), "acd_code",
                                       "channel_cdm", "dt_start", "dt_end"))
     j = prospects.join(a, (F.upper(F.trim("ds_acd")) == F.col("_name"))
                        & in_force(F.col("dh_prospect_creation"), F.col("dt_start"), F.col("dt_end")))

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prospecta.functions import like_any, parse_id, parse_iso_timestamp
-from prospecta.operators.joins import bounded_broadcast
 from prospecta.operators.ranking import asc, desc, top_per_key
 from prospecta.plans.lifecycle import P, latest_by_kind, with_prospect
 from prospecta.rules import BOOKED, CAMPAIGN, CREATED, CampaignRules
@@ -98,7 +97,7 @@ def override_per_prospect(overrides: DataFrame) -> DataFrame:
 def agent_campaigns(agents: DataFrame, campaign_map: DataFrame,
                     rules: CampaignRules = CAMPAIGN) -> DataFrame:
     """One current campaign per agent code, mapped to its dialler name."""
-    cmap = bounded_broadcast(campaign_map.select(F.col("campana_contactcenter").alias("_cc"),
+    cmap = (campaign_map.select(F.col("campana_contactcenter").alias("_cc"),
                                                  F.col("campana_altitude").alias("campaign_altitude")))
     a = (agents.where(F.col("campania_actual").isNotNull() & (F.col("ln") != rules.excluded_agent_line))
                .withColumn("id_user", F.upper("matricula"))
@@ -114,7 +113,9 @@ def campaign_waterfall(state: DataFrame, profiles: DataFrame, overrides: DataFra
     steps = [related_campaigns(profiles, rules), own_creation_campaigns(profiles, rules),
              original_campaigns(profiles, rules), override_per_prospect(overrides),
              current_campaigns(profiles, rules)]
-    df = state.select("opportunity_number", P, F.upper("booker_user").alias("_booker"))
+    df = state.select("opportunity_number", P, 
+                      # Prospects without a booker match no agent; their own id keeps them apart.
+                      F.coalesce(F.upper("booker_user"), F.concat(F.lit("\n"), F.col(P).cast("string"))).alias("_booker"))
     for i, s in enumerate(steps):
         cols = [F.col("campaign_crea").alias(f"_c{i}")]
         if "dh_visit_crea" in s.columns:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
 from prospecta.functions import clean_upper, not_blank, parse_id, parse_whole_number
-from prospecta.operators.joins import bounded_broadcast, effective_join, in_force
+from prospecta.operators.joins import effective_join, in_force
 from prospecta.rules import LEADS, LeadRules
 from prospecta.sources import read_source
 
@@ -128,7 +128,7 @@ def _calls(df: DataFrame, key: str) -> DataFrame:
 
 def allow_listed(calls: DataFrame, campaigns: DataFrame, column: str = "bi_campana") -> DataFrame:
     """Calls whose campaign equals an allow-listed name exactly."""
-    allow = bounded_broadcast(marketing_campaigns(campaigns))
+    allow = marketing_campaigns(campaigns)
     return calls.join(allow, F.col(column) == F.col("_campaign"), "left_semi")
 
 
@@ -140,8 +140,8 @@ def inbound_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFrame,
     collapse); a caller that de-duplicates later passes False and saves a
     shuffle.
     """
-    a = bounded_broadcast(_prefixed(acds, "a_"))
-    o = bounded_broadcast(_prefixed(origins, "o_"))
+    a = _prefixed(acds, "a_")
+    o = _prefixed(origins, "o_")
     c = allow_listed(calls, campaigns)
     c = c.withColumn("ds_origin", F.when(F.col("origeninternet") == "", F.col("desorigen"))
                                    .otherwise(F.col("origeninternet")))
@@ -153,7 +153,7 @@ def inbound_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFrame,
     out = j.select(F.lit("I").alias("source_table"), "call_id",
                     F.col("idprospecto").alias("id_prospect"),
                     F.col("idnumacd").alias("id_num_acd"),
-                    F.col("id_easycode").cast("decimal(38,6)").alias("id_easy_code"),
+                    F.col("id_easycode").cast("long").alias("id_easy_code"),
                     F.col("bi_campana").alias("campaign_name"),
                     at.alias("dh_campaign_entry"), "ds_origin",
                     *attribute_columns(F.col("idnumacd"), rules))
@@ -163,8 +163,8 @@ def inbound_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFrame,
 def outbound_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFrame,
                       campaigns: DataFrame, rules: LeadRules = LEADS, distinct: bool = True) -> DataFrame:
     """Allow-listed outbound calls, matched to the ACD master by group name."""
-    a = bounded_broadcast(_prefixed(acds, "a_"))
-    o = bounded_broadcast(_prefixed(origins, "o_"))
+    a = _prefixed(acds, "a_")
+    o = _prefixed(origins, "o_")
     c = allow_listed(calls, campaigns)
     at = F.col("ct_visita")
     j = effective_join(c, a, clean_upper("ct_grupoacd") == F.col("a_ds_acd"), at,
@@ -174,7 +174,7 @@ def outbound_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFrame,
     out = j.select(F.lit("O").alias("source_table"), "call_id",
                     F.lit(None).cast("bigint").alias("id_prospect"),
                     F.col("a_id_acd").alias("id_num_acd"),
-                    F.col("id_easycode").cast("decimal(38,6)").alias("id_easy_code"),
+                    F.col("id_easycode").cast("long").alias("id_easy_code"),
                     F.col("bi_campana").alias("campaign_name"),
                     at.alias("dh_campaign_entry"),
                     F.col("ct_origen").alias("ds_origin"),
@@ -186,7 +186,7 @@ def abandoned_matches(calls: DataFrame, acds: DataFrame, rules: LeadRules = LEAD
     """Contact-centre calls left-joined to the ACD rows found by dialled
     number, only for abandoned calls; the guard sits inside the join
     condition so every call survives."""
-    b = bounded_broadcast(_prefixed(acds, "b_"))
+    b = _prefixed(acds, "b_")
     cond = (F.col("b_phone_number").isNotNull() & (F.col("b_phone_number") != "X")
             & (F.substring("b_acd_code", 1, 1) != "6")
             & (F.col("tr_num_900") == F.col("b_phone_number"))
@@ -204,11 +204,10 @@ def contact_centre_leads_of(calls: DataFrame, acds: DataFrame, origins: DataFram
     Joins: ACD by id, the abandoned-call ACD by dialled number, origin by
     the normalised described origin, and the campaign master as a filter.
     """
-    a = bounded_broadcast(_prefixed(acds, "a_"))
-    o = bounded_broadcast(_prefixed(origins, "o_"))
+    a = _prefixed(acds, "a_")
+    o = _prefixed(origins, "o_")
     at = F.col("fentradacampana")
-    gate = bounded_broadcast(
-        campaigns.where((F.col("linea_de_negocio") == rules.contact_centre_line)
+    gate = (campaigns.where((F.col("linea_de_negocio") == rules.contact_centre_line)
                         & ~F.col("altitude").isin(*rules.barred_contact_centre_campaigns))
                  .select(F.col("altitude").alias("_campaign"), F.col("fecha_inicio").alias("_s"),
                          F.col("fecha_fin").alias("_e")))
@@ -239,8 +238,9 @@ def web_form_leads_of(forms: DataFrame, origins: DataFrame, rules: LeadRules = L
                       distinct: bool = True) -> DataFrame:
     """Web-form leads with origin attributes and the profile id scaled back
     to an easy code (exact decimal division)."""
-    o = bounded_broadcast(_prefixed(origins, "o_"))
-    f = forms
+    o = _prefixed(origins, "o_")
+    # Redelivered forms go before the join: two origins in force are two leads.
+    f = forms.dropDuplicates(["form_id"]) if distinct else forms
     at = F.col("fentradacampana")
     j = effective_join(f, o, clean_upper("origeninternet") == F.col("o_ds_origin"), at,
                        F.col("o_dt_start"), F.col("o_dt_end"))
@@ -260,7 +260,7 @@ def web_form_leads_of(forms: DataFrame, origins: DataFrame, rules: LeadRules = L
                     F.upper("o_company_name").alias("company_name"),
                     F.lit(None).cast("string").alias("ds_business_model"),
                     F.upper("o_ds_campaign_type").alias("ds_campaign_type"))
-    return out.distinct() if distinct else out
+    return out
 
 
 def conform(leads: DataFrame) -> DataFrame:
@@ -335,7 +335,7 @@ def clean_origin_master(spark: SparkSession, root: str) -> DataFrame:
 
 def acd_in_force_for_calls(spark: SparkSession, root: str) -> DataFrame:
     """Inbound calls with the ACD rows in force on their campaign-entry day."""
-    acds = bounded_broadcast(clean_acds(read_source(spark, root, "acd_master")))
+    acds = clean_acds(read_source(spark, root, "acd_master"))
     calls = _calls(read_source(spark, root, "inbound_calls"), "call_id")
     j = effective_join(calls, acds, F.col("idnumacd") == F.col("id_acd"),
                        F.col("fentradacampana"), F.col("dt_start"), F.col("dt_end"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from prospecta.functions import load_stamp
 from prospecta.operators.ledger import Ledger
 from prospecta.operators.loading import (
-    VersionedTable, current_user, describe, materialise, merge_upsert, newer_than_mark,
+    VersionedTable, assert_unique, current_user, describe, materialise, merge_upsert, newer_than_mark,
     sync_schema, with_audit_columns,
 )
 from prospecta.plans.lifecycle import P
@@ -31,12 +31,12 @@ from prospecta.plans.reporting import (
 from prospecta.session import run_dir
 from prospecta.sources import read_source
 
-VISIT_FACT = "fact_mkt_capta_visit"
-VISIT_CRITERIA_FACT = "fact_mkt_capta_visit_criteria"
+VISIT_FACT = "visit_fact"
+VISIT_CRITERIA_FACT = "visit_criteria_fact"
 # Table and column descriptions stored with both facts.
-FACT_DESCRIPTION = "Tabla con los datos de Visitas"
-FACT_COLUMN_DOCS = {"opportunity_number": "Identificador único de la Oportunidad",
-                    "id_prospect": "Identificador de la Visita"}
+FACT_DESCRIPTION = "Latest known state of each prospect, one row per visit"
+FACT_COLUMN_DOCS = {"opportunity_number": "Deal that the visit belongs to",
+                    "id_prospect": "Key of the prospect"}
 FACTS = {VISIT_FACT: VISIT_FACT_COLUMNS, VISIT_CRITERIA_FACT: VISIT_CRITERIA_FACT_COLUMNS}
 MARK_COLUMN = "dh_last_modification"
 DEFAULT_CUT = _dt.datetime(2024, 7, 1)
@@ -62,17 +62,17 @@ class RunContext:
 
 def load_fact(consolidated: DataFrame, columns: list[str], target: VersionedTable,
               ledger: Ledger, table_name: str, run: RunContext,
-              full_rebuild: bool = False) -> DataFrame:
-    """One incremental load of one fact; returns the fact as written."""
+              full_rebuild: bool = False, look_back: _dt.timedelta = _dt.timedelta(0)) -> DataFrame:
+    """One incremental load of one fact; returns the fact as written. Rows up
+    to ``look_back`` older than the newest one loaded are merged again."""
     ledger.start(table_name, run.run_date, _now(), run.target_name, run.invocation_id)
     try:
         rows = consolidated.select(*columns)
         if target.exists() and not full_rebuild:
             existing = target.read()
-            delta = with_audit_columns(newer_than_mark(rows, existing, MARK_COLUMN),
+            delta = with_audit_columns(newer_than_mark(rows, existing, MARK_COLUMN, look_back=look_back),
                                        run.started_at, run.user)
-            # The consolidated record is checked one row per prospect when it
-            # is built, so the delta needs no second uniqueness pass here.
+            # run_loads has checked the record's keys once for all facts.
             state = merge_upsert(sync_schema(existing, delta.schema), delta, [P], check_delta=False)
         else:
             state = with_audit_columns(rows, run.started_at, run.user)
@@ -94,7 +94,8 @@ def run_loads(spark: SparkSession, consolidated: DataFrame, target_root: str,
     before starting, which is how a restart begins.
     """
     run = run or RunContext()
-    ledger = Ledger(spark, f"{target_root}/load_control_tables")
+    assert_unique(consolidated.select(P), [P], "consolidated record")
+    ledger = Ledger(spark, f"{target_root}/load_ledger")
     if sweep_first:
         ledger.sweep(_now())
     out = {}
@@ -151,19 +152,20 @@ def audit_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_facts(spark: SparkSession, root: str, target_root: str | None = None,
-               run: RunContext | None = None, events: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Build the consolidated record from ``root`` and load both facts into
-    ``target_root`` (a fresh folder under the shared folder when omitted)."""
+               run: RunContext | None = None, events: DataFrame | None = None,
+               facts: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Build the consolidated record from ``root`` and load ``facts`` (both when
+    omitted) into ``target_root`` (by default a fresh folder under the shared folder)."""
     target_root = target_root or run_dir(spark, "facts")
     consolidated = materialise(consolidated_from_sources(spark, root, events), spark, "consolidated")
-    return run_loads(spark, consolidated, target_root, run)
+    return run_loads(spark, consolidated, target_root, run, facts)
 
 
 def load_visit_fact(spark: SparkSession, root: str) -> DataFrame:
     """The 47-column visit fact after a load into a fresh target."""
-    return load_facts(spark, root)[VISIT_FACT]
+    return load_facts(spark, root, facts={VISIT_FACT: VISIT_FACT_COLUMNS})[VISIT_FACT]
 
 
 def load_visit_criteria_fact(spark: SparkSession, root: str) -> DataFrame:
     """The 28-column visit criteria fact after a load into a fresh target."""
-    return load_facts(spark, root)[VISIT_CRITERIA_FACT]
+    return load_facts(spark, root, facts={VISIT_CRITERIA_FACT: VISIT_CRITERIA_FACT_COLUMNS})[VISIT_CRITERIA_FACT]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.functions import like_any, parse_id
-from prospecta.operators.joins import bounded_broadcast, in_force
+from prospecta.operators.joins import in_force
 from prospecta.operators.loading import assert_unique, materialise
 from prospecta.plans import attribution, campaign, funnel, leads
 from prospecta.plans.lifecycle import P, typed_events
@@ -59,7 +59,7 @@ def snapshot_eligible(state: DataFrame, costs: DataFrame | None, acds: DataFrame
                 & ~(cc.isin(*rules.guarded_cost_centres) & ~guard)
                 & ((subtype.like(rules.community_pattern) & (reason == rules.installed_reason))
                    | ~subtype.like(rules.community_pattern) | F.col("segment_subtype").isNull()))
-    a = bounded_broadcast(acds)
+    a = acds
     acd_ok = (~F.coalesce(F.col("abbr_acd"), F.lit("0")).isin(*rules.excluded_acd_codes)
               & ~F.upper("acd_name").like(rules.excluded_acd_name_pattern))
     cond = ((F.upper(F.col("ds_acd")) == F.upper(F.col("acd_name")))

@@ -30,9 +30,6 @@ def _check(name: str, stored: StructType, declared: StructType) -> None:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
-_CHECKED: set[str] = set()
-
-
 def read_source(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Scan one declared table from ``root`` with its declared schema.
 
@@ -40,16 +37,10 @@ def read_source(spark: SparkSession, root: str, name: str, check: bool = True) -
     declaration first (a metadata read, no data scan), so a drifted source
     fails fast instead of yielding silently wrong columns. Columns outside
     the declaration are ignored. The scan itself is lazy: Catalyst prunes
-    columns and pushes filters into it. A path is checked once per process.
+    columns and pushes filters into it.
     """
     declared = SCHEMAS[name]
     path = source_path(root, name)
-    if check and path not in _CHECKED:
+    if check:
         _check(name, spark.read.parquet(path).schema, declared)
-        _CHECKED.add(path)
     return spark.read.schema(declared).parquet(path)
-
-
-def read_sources(spark: SparkSession, root: str, names=None, check: bool = True) -> dict[str, DataFrame]:
-    """Several declared tables at once, keyed by name."""
-    return {n: read_source(spark, root, n, check) for n in (names or SCHEMAS)}

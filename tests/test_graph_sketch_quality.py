@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from prospecta.operators.graph import connected_components
@@ -40,6 +41,18 @@ def test_components_match_union_find_with_a_long_chain(spark):
     assert got == exp
 
 
+@pytest.mark.parametrize("order", ["shuffled", "lowest at both ends"])
+def test_components_match_union_find_whatever_the_order_of_ids(spark, order):
+    ids = list(range(1000))
+    if order == "shuffled":
+        random.Random(11).shuffle(ids)
+    else:
+        ids = ids[0::2] + ids[1::2][::-1]
+    edges = list(zip(ids, ids[1:]))
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == dict.fromkeys(range(1000), 0)
+
+
 def test_approx_distinct_is_exact_for_small_and_close_for_large(spark):
     small = spark.range(0, 99).union(spark.range(0, 99)).withColumn("g", F.lit(1))
     assert small.groupBy("g").agg(approx_distinct("id").alias("n")).first().n == 99

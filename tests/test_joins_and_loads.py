@@ -131,7 +131,7 @@ def test_fact_load_keeps_descriptions(spark, sf001):
     assert meta["id_prospect"] == loads.FACT_COLUMN_DOCS["id_prospect"]
     assert VersionedTable(spark, f"{root}/{loads.VISIT_FACT}").description() == loads.FACT_DESCRIPTION
     from prospecta.operators.ledger import Ledger
-    ledger = {r.table_name: r for r in Ledger(spark, f"{root}/load_control_tables").read().collect()}
+    ledger = {r.table_name: r for r in Ledger(spark, f"{root}/load_ledger").read().collect()}
     assert ledger[loads.VISIT_FACT].status == "OK" and ledger[loads.VISIT_FACT].total_rows == fact.count()
     # A second load with no newer activity changes nothing and stays one row per prospect.
     again = loads.load_facts(spark, sf001, root)[loads.VISIT_FACT]
