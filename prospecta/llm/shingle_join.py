@@ -11,9 +11,13 @@ matters for the groups of linked documents, without comparing all pairs:
    size are one group. Only groups enter the index of prefix shingles.
 3. Every group is first compared with a few well-connected groups that it
    shares many prefix shingles with. Verified links join most near-copies into components.
-4. Group pairs that share three prefix shingles, pass the size and position bounds
-   and aren't in one component yet are expanded to their members and verified.
-   A pair inside a component can't change the result and is never built.
+4. Group pairs that share three prefix shingles, pass the bounds on size, position
+   and parity and aren't in one component yet are expanded to their members and
+   verified. A pair inside a component can't change the result and is never built.
+
+The parity of a set is a row of bits, each telling whether an odd number of
+shingles falls on it. A shingle that only one of two sets has flips one bit, so
+sets differ by at least as many shingles as their parities by bits.
 
 The order comes from a table of ``FREQUENCY_SLOTS`` counts over the shingles
 of all documents. Its size is fixed; any order gives the same result, and a
@@ -41,6 +45,8 @@ FREQUENCY_SLOTS = 1 << 18
 # Prefix shingles that similar sets share at least. Sets too small for three
 # common shingles are similar only if they are equal.
 SHARED = 3
+# Words of 64 bits in the parity of a set.
+PARITY_WORDS = 16
 # Well-connected groups that each group is compared with first.
 LEADERS = 4
 
@@ -86,9 +92,16 @@ def _key(values: np.ndarray, n: int) -> int:
         return int(mix(np.array([mix(values ^ mix(places)).sum() + np.uint64(n)], np.uint64)).view(np.int64)[0])
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Bits on which an odd number of shingles fall."""
+    bits = 64 * PARITY_WORDS
+    counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], frequency: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sets, groups, prefixes = [], [], [], []
+        sizes, sets, groups, prefixes, parities = [], [], [], [], []
         for shingles in shingle_sets(batch.column(2)):
             n = len(shingles)
             order = frequency[(shingles % np.uint64(FREQUENCY_SLOTS)).astype(np.int64)].astype(np.uint64)
@@ -98,12 +111,14 @@ def _signatures(batches: Iterator[pa.RecordBatch], frequency: np.ndarray) -> Ite
             sets.append(_key(shingles, n) if n else None)
             groups.append(_key(prefix, n) if n else None)
             prefixes.append(prefix.view(np.int64))
+            parities.append(_parity(shingles))
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
              pa.array(groups, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(prefixes) if prefixes else [], pa.int64()))],
-            ["doc_id", "row_key", "n_shingles", "set_key", "group_key", "prefix"])
+             pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(prefixes) if prefixes else [], pa.int64())),
+             pa.array(parities, pa.list_(pa.int64()))],
+            ["doc_id", "row_key", "n_shingles", "set_key", "group_key", "prefix", "parity"])
 
 
 def _matching_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,12 +175,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     frequency = shingle_frequency(docs)
     signatures = run.write(docs.mapInArrow(
         lambda batches: _signatures(batches, frequency),
-        "doc_id long, row_key long, n_shingles long, set_key long, group_key long, prefix array<long>")
+        "doc_id long, row_key long, n_shingles long, set_key long, group_key long, prefix array<long>, parity array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "signatures")
     filled = signatures.where("n_shingles > 0")
     first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
-    classes = run.write(filled.groupBy("set_key", "group_key").agg(F.min(first).alias("first")), "classes")
+    classes = run.write(filled.groupBy("set_key", "group_key").agg(F.min(first).alias("first"), F.min("parity").alias("parity")), "classes")
     groups = classes.groupBy("group_key").agg(F.min("set_key").alias("first_set"))
+    # A group of several sets has no parity, and its pairs pass that bound.
+    parities = classes.groupBy("group_key").agg(F.when(F.count("*") == 1, F.min("parity")).alias("parity"))
 
     # Rows of the index: a group, by one of its documents, and the place of one of its prefix shingles.
     speakers = run.write(filled.groupBy("group_key").agg(F.min("row").alias("row")).select("row"), "speakers")
@@ -192,7 +209,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                      .select(F.col("set_key").alias("x"), F.col("first_set").alias("y")))
     links = _verified(run, docs, classes, across.unionByName(within), "first")
     linked = connected_components(links, "x", "y")
-    placed = run.write(classes.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left")
+    placed = run.write(classes.drop("parity").join(linked.withColumnRenamed("node", "set_key"), "set_key", "left")
                               .withColumn("component", F.coalesce("component", "set_key")), "placed")
 
     # Then all pairs that lie in different components.
@@ -203,13 +220,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     mixed = (spread.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last"), holders.alias("holders"))
                    .where("main < last").select("shingle", "main", "holders"))
     open_rows = run.write(spread.join(mixed, "shingle").groupBy("holders", "main", "group_key", "component", "n")
-                                .agg(F.min("place").alias("place"), F.count("*").alias("shared")), "open")
-    sides = ("group_key", "n", "place", "component")
+                                .agg(F.min("place").alias("place"), F.count("*").alias("shared"))
+                                .join(parities, "group_key"), "open")
+    sides = ("group_key", "n", "place", "component", "parity")
     a = open_rows.where("component <> main").select("holders", "shared", *[F.col(c).alias(f"{c}_a") for c in sides])
     b = open_rows.select("holders", "main", *[F.col(c).alias(f"{c}_b") for c in sides])
     # What can still be common from the third shared shingle on must do.
     enough = F.expr(f"{sum(SIMILAR)} * ({SHARED - 1} + least(n_a - place_a, n_b - place_b)) >= {SIMILAR[0]} * (n_a + n_b)")
-    pairs = (a.join(b, (a["holders"] == b["holders"]) & enough
+    differ = sum(F.bit_count(F.get("parity_a", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(PARITY_WORDS))
+    alike = F.coalesce(sum(SIMILAR) * differ <= (SIMILAR[1] - SIMILAR[0]) * (F.col("n_a") + F.col("n_b")), F.lit(True))
+    pairs = (a.join(b, (a["holders"] == b["holders"]) & enough & alike
                     & ((F.col("component_b") == F.col("main")) | (F.col("component_a") < F.col("component_b"))))
               .select("shared", *[pick(*[F.struct(F.col(f"component_{s}").alias("component"), F.col(f"group_key_{s}").alias("group_key"))
                                for s in "ab"]).alias(name) for name, pick in (("p", F.least), ("q", F.greatest))])
