@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def in_force(at: Column, start: Column, end: Column) -> Column:
     """``start <= date(at) <= end``, both inclusive. A NULL bound or NULL
     time never matches."""
@@ -24,31 +25,3 @@ def effective_join(fact: DataFrame, dim: DataFrame, on: Column, at: Column,
     range as a residual filter instead of a nested loop.
     """
     return fact.join(dim, on & in_force(at, start, end), how)
-
-
-# A key with more rows than this is split over several tasks by salting.
-HOT_KEY_ROWS = 1_000_000
-SALTS = 64
-
-
-def hot_key_join(big: DataFrame, small: DataFrame, keys: list[str], hot_keys: DataFrame,
-                 salt_source: str, salts: int = SALTS) -> DataFrame:
-    """Inner equi-join that spreads each hot key of ``big`` over ``salts`` tasks.
-
-    ``hot_keys`` lists the keys known to be heavy (derived from a count with
-    a row threshold, so there are at most total_rows / threshold of them and
-    broadcasting the list is safe). Rows of ``big`` with a hot key get a
-    salt from a hash of ``salt_source`` (deterministic, so a retried task
-    salts the same way); the matching rows of ``small`` are replicated once
-    per salt. Other keys join with salt 0, unreplicated.
-    """
-    hot = F.broadcast(hot_keys.select(*keys).distinct().withColumn("_hot", F.lit(True)))
-    b = (big.join(hot, keys, "left")
-            .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(salt_source), F.lit(salts)))
-                                  .otherwise(F.lit(0)).cast("int"))
-            .drop("_hot"))
-    s = (small.join(hot, keys, "left")
-              .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                              .otherwise(F.array(F.lit(0)))))
-              .drop("_hot"))
-    return b.join(s, [*keys, "_salt"]).drop("_salt")

@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prospecta.functions import madrid_from_utc, parse_id
-from prospecta.operators.joins import HOT_KEY_ROWS, SALTS, hot_key_join
 from prospecta.operators.loading import assert_unique, materialise
 from prospecta.plans.lifecycle import (
     ID, P, TS, closed_backfill, created_bridge, latest_by_kind, with_json_fields, with_prospect,
@@ -178,8 +177,8 @@ def prospect_stages(events: DataFrame, tables: ProspectTables | None = None,
         telesales = payload is None
     t = tables or prospect_tables(events, payload=payload, telesales=telesales)
     return (t.summary.withColumn("opportunity_number", F.col(f"{CREATED}.opportunity_number"))
-                     .join(t.opps.select("opportunity_number", CLOSED), "opportunity_number", "left")
-                     .join(t.via_deal, P, "left"))
+                     .join(t.via_deal, P, "left")
+                     .join(t.opps.select("opportunity_number", CLOSED), "opportunity_number", "left"))
 
 
 def last_activity_expr(zone: str = FUNNEL.zone):
@@ -224,63 +223,33 @@ def merged_opportunity_prospects(events: DataFrame, rules: CostCentreRules = COS
     return created_bridge(ev).join(merged, "opportunity_number", "left_semi")
 
 
-def _update_key(ts="event_datetime", eid="event_id"):
-    return F.struct(F.col(ts).isNull().alias("n"), F.col(ts).alias("t"), F.col(eid).alias("i"))
-
-
-def _previous_valid(updates: DataFrame, latest_keys: DataFrame, rules: CostCentreRules,
-                    hot: DataFrame | None = None, salts: int = SALTS) -> DataFrame:
-    """Last real code strictly before each prospect's latest update.
-
-    The update history joins back to the one-row-per-prospect latest key.
-    Prospects listed in ``hot`` (more updates than a threshold) are salted
-    over several tasks; the aggregation after the join combines map-side,
-    so the salts merge again cheaply.
-    """
-    valid = (updates.where(F.col("cost_center").isNotNull()
-                           & ~F.col("cost_center").isin(*rules.placeholders))
-                    .select(P, ID, _update_key().alias("k"), "cost_center"))
-    joined = (valid.join(latest_keys, P) if hot is None
-              else hot_key_join(valid, latest_keys, [P], hot, ID, salts))
-    return (joined
-                 .where(F.col("k") < F.col("latest_key"))
-                 .groupBy(P).agg(F.max(F.struct("k", "cost_center")).alias("m"))
-                 .select(P, F.col("m.cost_center").alias("prev_cost_center")))
-
-
 def previous_valid_cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE) -> DataFrame:
     """Latest update's cost centre and the last real one strictly before it,
     for every prospect with an update. Updates are ordered by time (NULL
-    last) then event id."""
-    ev = with_json_fields(with_prospect(events))
-    upd = ev.where((F.col("event_kind") == UPDATED) & F.col(P).isNotNull())
-    latest = upd.groupBy(P).agg(F.max(F.struct(_update_key().alias("k"),
-                                               F.col("cost_center").alias("c"))).alias("m"))
-    latest = latest.select(P, F.col("m.k").alias("latest_key"), F.col("m.c").alias("raw_cost_center"))
-    prev = _previous_valid(upd, latest.select(P, "latest_key"), rules)
-    return latest.join(prev, P, "left").select(P, "raw_cost_center", "prev_cost_center")
-
-
-def previous_codes(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
-                   hot_rows: int = HOT_KEY_ROWS, salts: int = SALTS) -> DataFrame:
-    """``prev_cost_center`` per prospect: the last real code strictly before
-    its latest update, from the update messages alone.
-
-    The latest update key and the list of hot prospects come from narrow
-    passes over update messages, so the wide per-prospect summary is not
-    read again for them.
+    last) then event id.
+
+    The two newest updates with a real code and the two newest without one
+    settle both. Spark applies that limit in every map task before the
+    shuffle, so a prospect with a long history sends a few rows a task.
     """
     ev = with_json_fields(with_prospect(events))
-    upd = ev.where((F.col("event_kind") == UPDATED) & F.col(P).isNotNull())
-    latest = upd.groupBy(P).agg(F.max(_update_key()).alias("latest_key"))
-    hot = (upd.groupBy(P).agg(F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > hot_rows).select(P))
-    return _previous_valid(upd, latest, rules, hot, salts)
+    key = F.struct(F.col(TS).isNull().alias("n"), F.col(TS).alias("t"), F.col(ID).alias("i"))
+    updates = ev.where((F.col("event_kind") == UPDATED) & F.col(P).isNotNull()).select(
+        P, key.alias("k"), "cost_center",
+        F.coalesce(~F.col("cost_center").isin(*rules.placeholders), F.lit(False)).alias("real"))
+    newest = F.dense_rank().over(Window.partitionBy(P, "real").orderBy(F.desc("k")))
+    update = F.struct("k", "cost_center")
+    tops = (updates.withColumn("place", newest).where("place <= 2").groupBy(P)
+                   .agg(F.max(update).alias("latest"), F.max(F.when(F.expr("real and place = 1"), update)).alias("first"),
+                        F.max(F.when(F.expr("real and place = 2"), update)).alias("second")))
+    return tops.select(P, F.col("latest.cost_center").alias("raw_cost_center"),
+                       F.when(F.col("first.k") < F.col("latest.k"), F.col("first.cost_center"))
+                        .otherwise(F.col("second.cost_center")).alias("prev_cost_center"))
 
 
 def cost_columns(rules: CostCentreRules = COST_CENTRE) -> dict[str, object]:
     """Cost-centre columns over :func:`prospect_stages` joined with
-    :func:`previous_codes`."""
+    :func:`previous_valid_cost_centres`."""
     actual = F.coalesce(F.col(f"{CREATED}.cost_center"), F.col(f"{ASSIGNED}.cost_center"),
                         F.col(f"{UPDATED}.cost_center"))
     tlv = F.coalesce("is_tlvanu_flg", F.lit(0)).cast("int")
@@ -295,8 +264,7 @@ def cost_columns(rules: CostCentreRules = COST_CENTRE) -> dict[str, object]:
 
 
 def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
-                 tables: ProspectTables | None = None, hot_rows: int = HOT_KEY_ROWS,
-                 salts: int = SALTS) -> DataFrame:
+                 tables: ProspectTables | None = None) -> DataFrame:
     """Resolved cost centre per prospect with a created message.
 
     ``actual`` is the first non-NULL of the newest created, assigned and
@@ -306,7 +274,7 @@ def cost_centres(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
     """
     ev = with_json_fields(with_prospect(events))
     t = tables or prospect_tables(ev, rules, payload=COST_PAYLOAD)
-    st = prospect_stages(ev, t).join(previous_codes(ev, rules, hot_rows, salts), P, "left")
+    st = prospect_stages(ev, t).join(previous_valid_cost_centres(ev, rules), P, "left")
     cols = cost_columns(rules)
     return st.select(P, "opportunity_number",
                      F.col(f"{CREATED}.ownership_subchannel").alias("ownership_subchannel"),
@@ -333,7 +301,7 @@ def current_state(events: DataFrame, costs: DataFrame | None = None,
     if inline:
         # One consumer of the per-prospect summary: cost columns are
         # computed in the same projection as the state.
-        st = st.join(previous_codes(ev), P, "left")
+        st = st.join(previous_valid_cost_centres(ev), P, "left")
         cost_cols = cost_columns()
     c, b, a, i, o, x = CREATED, BOOKED, ASSIGNED, INSTALLED, OFFER_SENT, CLOSED
     present = {k: F.col(k).isNotNull() for k in KINDS}

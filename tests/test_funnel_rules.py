@@ -99,7 +99,7 @@ def test_redelivered_rows_change_nothing(spark):
     assert once == twice
 
 
-def test_salting_a_hot_prospect_changes_nothing(spark):
+def test_last_real_code_of_a_prospect_with_many_updates(spark):
     rows = [ev("opportunity_created", "80", ownership=own("AB1", "89"), when=t(1))]
     rows += [ev("opportunity_updated", "80", ownership=own(cc=str(c)), when=t(2, minute=i))
              for i, c in enumerate([10, 892, 30, 89, 40, 892, 50, 89])]
@@ -107,7 +107,14 @@ def test_salting_a_hot_prospect_changes_nothing(spark):
              ev("opportunity_updated", "81", ownership=own(cc="15"), when=t(2)),
              ev("opportunity_updated", "81", ownership=own(cc="89"), when=t(3))]
     events = frame(spark, "crm_events", rows)
-    plain = sorted(map(tuple, funnel.cost_centres(events).collect()))
-    salted = sorted(map(tuple, funnel.cost_centres(events, hot_rows=2, salts=4).collect()))
-    assert plain == salted
-    assert {r[0]: r[-1] for r in plain} == {80: "50", 81: "15"}
+    assert {r.id_prospect: r.cost_center for r in funnel.cost_centres(events.unionAll(events)).collect()} == {80: "50", 81: "15"}
+    # The rank limit runs before the shuffle, so no task gets a whole history.
+    plan = funnel.previous_valid_cost_centres(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 2
+
+
+def test_real_code_in_the_latest_update_is_not_its_own_predecessor(spark):
+    rows = [ev("opportunity_updated", "82", ownership=own(cc=c), when=t(2, minute=i)) for i, c in enumerate(["10", "892", "30"])]
+    rows += [ev("opportunity_updated", "83", ownership=own(cc="40"), when=t(2), event_id=1)]  # delivered twice
+    out = funnel.previous_valid_cost_centres(frame(spark, "crm_events", rows + rows[-1:])).collect()
+    assert sorted(map(tuple, out)) == [(82, "30", "10"), (83, "40", None)]
