@@ -8,12 +8,11 @@ rule wins, then the earliest lead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prospecta.functions import add_days_keep_time, not_blank, parse_id
 from prospecta.operators.joins import in_force
-from prospecta.operators.ranking import asc, top_per_key
 from prospecta.plans import leads as leadplans
 from prospecta.plans.funnel import creation_expr
 from prospecta.plans.lifecycle import P, latest_by_kind, with_json_fields, with_prospect
@@ -81,62 +80,68 @@ LEAD_OUT = ["source_table", "campaign_name", "id_easy_code", "dh_campaign_entry"
             "company_name", "ds_business_model", "ds_campaign_type"]
 
 
-def _keys(*candidates) -> F.Column:
-    """Array of the non-NULL (rule, key) structs among ``candidates``."""
-    return F.filter(F.array(*candidates), lambda x: x.isNotNull())
+def _first_lead_from(probes: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each row of ``probes`` (``id_prospect``, ``code``, ``at``) with the first
+    of the ``leads`` (``code``, ``at``, ``lead``) of its code that entered at
+    ``at`` or later; NULL if there is none.
+
+    No pair of prospect and lead is built. Rows are sorted within one code and
+    day, so a code that many rows share is spread over its days. If that day
+    has no later lead, the next day that has one gives it; those are looked up
+    in a table of one row per code and day.
+    """
+    points = (leads.groupBy("code", "at").agg(F.min("lead").alias("lead")).withColumn(P, F.lit(None).cast("long"))
+                   .unionByName(probes.withColumn("lead", F.lit(None).cast(leads.schema["lead"].dataType)))
+                   .withColumn("day", F.to_date("at")))
+    later = Window.partitionBy("code", "day").orderBy(F.desc("at"), F.asc_nulls_first(P))
+    same_day = (points.withColumn("own", F.last("lead", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, 0)))
+                      .where(F.col(P).isNotNull()).select(P, "code", "day", "own"))
+    following = Window.partitionBy("code").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (points.groupBy("code", "day").agg(F.min("lead").alias("first"))
+                  .select("code", "day", F.last("first", ignorenulls=True).over(following).alias("next")))
+    return same_day.join(days, ["code", "day"]).select(P, F.coalesce("own", "next").alias("lead"))
 
 
 def source_attribution(prospects: DataFrame, leads: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
     """First-touch source per attributable prospect.
 
     ``prospects`` is the output of :func:`attributable`, ``leads`` of
-    :func:`prospecta.plans.leads.qualify`. Both rules run as one join: each
-    prospect emits a (rule 1, easy code) key and a (rule 2, prospect id)
-    key, each lead the keys its rule filters allow, and the look-back bound
-    applies to rule 1 only. Each side is therefore read once. The winner is
-    chosen per prospect by aggregation: lowest rule, earliest entry, then
-    the lead's own columns as a deterministic tie-break.
+    :func:`prospecta.plans.leads.qualify`. Rule 1 looks up the first lead of
+    the prospect's easy code inside the look-back, rule 2 the first lead of its
+    prospect id. Leads that entered at the same time are told apart by their
+    own columns, in the order of ``LEAD_OUT``.
     """
-    pr = prospects.select(*PROSPECT_COLUMNS)
     code = parse_id(F.col("id_easy_code").cast("string"))
-    rule1_prospect = ~F.coalesce(F.col("acd_code"), F.lit("0")).isin(*rules.rule1_excluded_acd_codes)
-    pk = pr.withColumn("_k", F.explode(_keys(
-        F.when(rule1_prospect & code.isNotNull() & (code != 0),
-               F.struct(F.lit(1).alias("rule"), code.alias("key"))),
-        F.struct(F.lit(2).alias("rule"), F.col(P).alias("key")))))
-    lead = _usable(leads, rules).select(*[F.col(c).alias(f"l_{c}") for c in LEAD_OUT],
-                                        F.col("id_prospect").alias("l_id_prospect"))
-    lcode = parse_id(F.col("l_id_easy_code").cast("string"))
-    rule1_lead = (lcode.isNotNull() & (lcode != 0)
-                  & ~F.coalesce(F.col("l_id_num_acd"), F.lit(-1)).isin(*rules.excluded_acd_ids)
-                  & ~F.col("l_channel_cdm").like(rules.recall_pattern))
-    blank_origin = (F.col("l_ds_origin").isNull() | (F.col("l_ds_origin") == "")
-                    | (F.col("l_ds_origin") == " "))
-    rule2_lead = (F.col("l_id_prospect").isNotNull()
-                  & ~(F.coalesce(F.col("l_id_num_acd"), F.lit(-1))
-                      .isin(*rules.rule2_excluded_blank_origin_acd_ids) & blank_origin))
-    lk = lead.withColumn("_lk", F.explode(_keys(
-        F.when(rule1_lead, F.struct(F.lit(1).alias("rule"), lcode.alias("key"))),
-        F.when(rule2_lead, F.struct(F.lit(2).alias("rule"), F.col("l_id_prospect").alias("key"))))))
-    within = add_days_keep_time(F.col("l_dh_campaign_entry"), rules.lookback_days) >= F.col("dh_prospect_creation")
-    both = (pk.join(lk, (F.col("_k.rule") == F.col("_lk.rule")) & (F.col("_k.key") == F.col("_lk.key"))
-                    & ((F.col("_k.rule") == 2) | within))
-              .withColumn("criteria_priority", F.col("_k.rule")))
-    cols = PROSPECT_COLUMNS + [f"l_{c}" for c in LEAD_OUT] + ["criteria_priority"]
-    payload = [c for c in cols if c != P]
-    top = top_per_key(both.select(*cols), [P], [asc("criteria_priority"), asc("l_dh_campaign_entry")],
-                      payload)
-    return top.select(
+    by_code = ~F.coalesce(F.col("acd_code"), F.lit("0")).isin(*rules.rule1_excluded_acd_codes) & code.isNotNull() & (code != 0)
+    # A prospect has a row for each ACD in force; one that rule 1 allows is enough.
+    people = prospects.groupBy(P).agg(
+        F.min(F.struct("opportunity_number", "dh_prospect_creation")).alias("p"), F.max(F.when(by_code, code)).alias("code"))
+    people = people.select(P, "p.*", "code")
+
+    usable = _usable(leads, rules).select(
+        "id_prospect", parse_id(F.col("id_easy_code").cast("string")).alias("code"), F.col("dh_campaign_entry").alias("at"),
+        F.struct(F.col("dh_campaign_entry").isNull().alias("undated"), "dh_campaign_entry",
+                 *[c for c in LEAD_OUT if c != "dh_campaign_entry"]).alias("lead"))
+    acd = F.coalesce(F.col("lead.id_num_acd"), F.lit(-1))
+    origin = F.col("lead.ds_origin")
+    blank_origin = origin.isNull() | (origin == "") | (origin == " ")
+    coded = usable.where((F.col("code") != 0) & F.col("at").isNotNull() & ~acd.isin(*rules.excluded_acd_ids)
+                         & ~F.col("lead.channel_cdm").like(rules.recall_pattern)).select("code", "at", "lead")
+    named = (usable.where(F.col("id_prospect").isNotNull()
+                          & ~(acd.isin(*rules.rule2_excluded_blank_origin_acd_ids) & blank_origin))
+                   .groupBy(F.col("id_prospect").alias(P)).agg(F.min("lead").alias("lead_2")))
+    probes = people.where("code is not null and dh_prospect_creation is not null").select(
+        P, "code", add_days_keep_time(F.col("dh_prospect_creation"), -rules.lookback_days).alias("at"))
+    found = (people.join(_first_lead_from(probes, coded).withColumnRenamed("lead", "lead_1"), P, "left")
+                   .join(named, P, "left").where("lead_1 is not null or lead_2 is not null")
+                   .withColumn("lead", F.coalesce("lead_1", "lead_2")))
+    return found.select(
         "opportunity_number", P,
-        F.col("l_source_table").alias("source_table"), F.col("l_source_cdm").alias("source_cdm"),
-        F.col("l_channel_cdm").alias("channel_cdm"), F.col("l_source_esp").alias("source_esp"),
-        F.col("l_source_subcategory").alias("source_subcategory"),
-        F.col("l_company_name").alias("company_name"),
-        F.col("l_ds_campaign_type").alias("ds_campaign_type"), "dh_prospect_creation",
-        F.col("l_ds_origin").alias("ds_origin"), F.col("l_campaign_name").alias("campaign_name"),
-        F.col("l_ds_business_model").alias("ds_business_model"),
-        F.col("l_dh_campaign_entry").alias("dh_campaign_entry"),
-        F.concat(F.lit("CRITERIA "), F.col("criteria_priority").cast("string")).alias("criteria"))
+        *[F.col(f"lead.{c}").alias(c) for c in ("source_table", "source_cdm", "channel_cdm", "source_esp", "source_subcategory",
+                                                "company_name", "ds_campaign_type")],
+        "dh_prospect_creation",
+        *[F.col(f"lead.{c}").alias(c) for c in ("ds_origin", "campaign_name", "ds_business_model", "dh_campaign_entry")],
+        F.when(F.col("lead_1").isNotNull(), "CRITERIA 1").otherwise("CRITERIA 2").alias("criteria"))
 
 
 # ------------------------------------------------------------------ jobs

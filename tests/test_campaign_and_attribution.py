@@ -63,3 +63,32 @@ def test_rule_one_beats_an_earlier_rule_two_lead(spark):
     ])
     out = source_attribution(prospects, leads).collect()
     assert len(out) == 1 and out[0].campaign_name == "LATE" and out[0].criteria == "CRITERIA 1"
+
+
+PROSPECT = ("opportunity_number string, id_prospect long, id_easy_code string, "
+            "dh_prospect_creation timestamp_ntz, acd_code string, channel_cdm string")
+
+
+def test_code_shared_by_many_prospects_and_leads(spark):
+    """Each prospect gets the first lead inside its look-back, as a plain search finds it."""
+    import decimal
+    start = t(1, month=1)
+    created = {i: start + dt.timedelta(hours=7 * i) for i in range(1000)}
+    entered = {i: start + dt.timedelta(days=40, hours=5 * i, minutes=i % 3) for i in range(1000) if i % 50 < 30}
+    prospects = spark.createDataFrame([(f"OPN{i}", i, "55", at, "A1", "DIGITAL") for i, at in created.items()], PROSPECT)
+    leads = _lead(spark, [{**LEAD, "id_easy_code": decimal.Decimal(55), "source_table": "I", "campaign_name": f"C{i}",
+                           "dh_campaign_entry": at} for i, at in entered.items()])
+    found = {r.id_prospect: r.dh_campaign_entry for r in source_attribution(prospects, leads).collect()}
+    wanted = {i: min((e for e in entered.values() if e + dt.timedelta(days=100) >= at), default=None) for i, at in created.items()}
+    assert found == {i: at for i, at in wanted.items() if at}
+
+
+def test_look_back_ends_after_exactly_100_days(spark):
+    import decimal
+    at = t(10, month=6)
+    prospects = spark.createDataFrame([("A", 1, "55", at, "A1", "D"), ("B", 2, "56", at, "A1", "D"), ("C", 3, "0", at, "A1", "D")], PROSPECT)
+    edge = at - dt.timedelta(days=100)
+    leads = _lead(spark, [
+        {**LEAD, "id_easy_code": decimal.Decimal(code), "source_table": "I", "campaign_name": "X", "dh_campaign_entry": entry}
+        for code, entry in ((55, edge), (56, edge - dt.timedelta(seconds=1)), (0, at), (55, None))])
+    assert [(r.id_prospect, r.dh_campaign_entry) for r in source_attribution(prospects, leads).collect()] == [(1, edge)]
