@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.llm.expressions import broadcast_if_small
@@ -132,6 +132,14 @@ def _matching_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                          ["set_key", "shingles"])
 
 
+def _may_be_similar() -> Column:
+    """Whether sets ``a`` and ``b`` can be similar, by the least number of
+    shingles that only one of them has. Sets without a parity pass."""
+    differ = sum(F.bit_count(F.get("parity_a", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(PARITY_WORDS))
+    least = F.greatest(differ, F.abs(F.col("n_a") - F.col("n_b")))
+    return sum(SIMILAR) * least <= (SIMILAR[1] - SIMILAR[0]) * (F.col("n_a") + F.col("n_b"))
+
+
 class _Run:
     """Tables of one run in the shared folder."""
 
@@ -145,8 +153,12 @@ class _Run:
 
 def _verified(run: _Run, docs: DataFrame, classes: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """Those pairs of classes (``x``, ``y``) whose sets are similar enough.
-    The sets are made again from the texts, so they are never stored."""
-    pairs = run.write(pairs.distinct(), f"{name}_pairs")
+    The sets are made again from the texts, so they are never stored, and only
+    for pairs that their sizes and parities don't rule out."""
+    bounds = {side: classes.select(F.col("set_key").alias(key), F.col("n").alias(f"n_{side}"), F.col("parity").alias(f"parity_{side}"))
+              for key, side in (("x", "a"), ("y", "b"))}
+    pairs = run.write(pairs.distinct().join(bounds["a"], "x").join(bounds["b"], "y").where(_may_be_similar()).select("x", "y"),
+                      f"{name}_pairs")
     ends = pairs.select(F.explode(F.array("x", "y")).alias("set_key")).distinct()
     needed = run.write(ends.join(classes, "set_key").select("set_key", "first.row_key"), f"{name}_needed")
     needed = broadcast_if_small(needed, 16)
@@ -179,7 +191,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id()), "signatures")
     filled = signatures.where("n_shingles > 0")
     first = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
-    classes = run.write(filled.groupBy("set_key", "group_key").agg(F.min(first).alias("first"), F.min("parity").alias("parity")), "classes")
+    classes = run.write(filled.groupBy("set_key", "group_key").agg(F.min(first).alias("first"), F.min("parity").alias("parity"), F.min("n_shingles").alias("n")),
+                        "classes")
     groups = classes.groupBy("group_key").agg(F.min("set_key").alias("first_set"))
     # A group of several sets has no parity, and its pairs pass that bound.
     parities = classes.groupBy("group_key").agg(F.when(F.count("*") == 1, F.min("parity")).alias("parity"))
@@ -209,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                      .select(F.col("set_key").alias("x"), F.col("first_set").alias("y")))
     links = _verified(run, docs, classes, across.unionByName(within), "first")
     linked = connected_components(links, "x", "y")
-    placed = run.write(classes.drop("parity").join(linked.withColumnRenamed("node", "set_key"), "set_key", "left")
+    placed = run.write(classes.drop("parity", "n").join(linked.withColumnRenamed("node", "set_key"), "set_key", "left")
                               .withColumn("component", F.coalesce("component", "set_key")), "placed")
 
     # Then all pairs that lie in different components.
@@ -227,9 +240,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     b = open_rows.select("holders", "main", *[F.col(c).alias(f"{c}_b") for c in sides])
     # What can still be common from the third shared shingle on must do.
     enough = F.expr(f"{sum(SIMILAR)} * ({SHARED - 1} + least(n_a - place_a, n_b - place_b)) >= {SIMILAR[0]} * (n_a + n_b)")
-    differ = sum(F.bit_count(F.get("parity_a", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(PARITY_WORDS))
-    alike = F.coalesce(sum(SIMILAR) * differ <= (SIMILAR[1] - SIMILAR[0]) * (F.col("n_a") + F.col("n_b")), F.lit(True))
-    pairs = (a.join(b, (a["holders"] == b["holders"]) & enough & alike
+    pairs = (a.join(b, (a["holders"] == b["holders"]) & enough & _may_be_similar()
                     & ((F.col("component_b") == F.col("main")) | (F.col("component_a") < F.col("component_b"))))
               .select("shared", *[pick(*[F.struct(F.col(f"component_{s}").alias("component"), F.col(f"group_key_{s}").alias("group_key"))
                                for s in "ab"]).alias(name) for name, pick in (("p", F.least), ("q", F.greatest))])
