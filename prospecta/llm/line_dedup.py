@@ -1,8 +1,9 @@
 """Removal of repeated and nearly repeated lines across a corpus.
 
 A line is dropped if an earlier line, in order of document and line number, is
-equal to it or within ``MOST_EDITS`` edits of single characters. Lines of
-fewer than ``LEAST_CHARS`` characters recur by chance and always stay.
+equal to it or within ``MOST_EDITS`` edits of single characters. A few edits
+turn a short line into another one, so lines of fewer than ``LEAST_CHARS``
+characters only go if they are equal. Blank lines always stay.
 
 Near-copies are found by segments. If a line is cut into one more segment than
 edits are allowed, at least one segment survives the edits, shifted by no more
@@ -21,6 +22,7 @@ not its square; only lines left over meet all earlier ones.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,6 +39,8 @@ from prospecta.session import run_dir
 MOST_EDITS = 2
 LEAST_CHARS = 20
 SEGMENTS = MOST_EDITS + 1
+# A character that isn't white space, in the syntax of both Python and Java.
+VISIBLE = r"[^\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 
 FILED = ("doc_id long, row_key long, number int, line long, letters_a long, letters_b long, "
          "own array<long>, others array<long>")
@@ -66,13 +70,18 @@ def _entries(length: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, i
 def _filed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     digest = xxhash.xxh3_64_intdigest
     signed = lambda h: h - (1 << 64) if h >> 63 else h
+    visible = re.compile(VISIBLE).search
     for batch in batches:
         columns: list[list] = [[] for _ in range(8)]
         for doc_id, row_key, text in zip(*(c.to_pylist() for c in batch.columns)):
             for number, line in enumerate((text or "").split("\n")):
-                if len(line) < LEAST_CHARS:
+                if not visible(line):
                     continue
                 raw = line.encode("utf-32-le")
+                if len(line) < LEAST_CHARS:
+                    for column, value in zip(columns, (doc_id, row_key, number, signed(digest(raw)), 0, 0, [], [])):
+                        column.append(value)
+                    continue
                 own, others = _entries(len(line))
                 letters = np.bincount(np.frombuffer(raw, "<u4") % 16, minlength=16).astype(np.uint8).view(np.int64)
                 for column, value in zip(columns, (
@@ -141,8 +150,8 @@ def row_key() -> Column:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """``row_key`` and ``kept``: numbers of the lines of ``LEAST_CHARS``
-    characters or more that stay, for each document that has any."""
+    """``row_key`` and ``kept``: numbers of the lines that stay, blank ones
+    left out, for each document that has any."""
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "line_dedup")
 
     def written(df: DataFrame, name: str) -> DataFrame:
@@ -204,7 +213,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     kept = docs.sparkSession.read.parquet(path).select(F.col("row_key").alias("_key"), F.col("kept").alias("_kept"))
     numbered = docs.withColumn("_key", row_key()).join(broadcast_if_small(kept, 100), "_key", "left")
     lines = F.split("text", "\n")
-    stay = F.filter(lines, lambda line, i: (F.length(line) < LEAST_CHARS)
+    stay = F.filter(lines, lambda line, i: ~line.rlike(VISIBLE)
                     | F.coalesce(F.array_contains(F.col("_kept"), i), F.lit(False)))
     return (numbered.withColumn("_stay", stay).withColumn("_n_lines", F.coalesce(F.size(lines), F.lit(0)))
                     .withColumn("_n_dropped", F.when(F.col("text").isNull(), 0).otherwise(F.col("_n_lines") - F.size("_stay")))

@@ -84,15 +84,17 @@ def test_banded_distance_equals_the_full_table():
 def test_lines_equal_brute_force(spark):
     rnd = random.Random(4)
     base = ["".join(rnd.choice("abcdé ") for _ in range(rnd.randint(20, 50))) for _ in range(12)]
-    rows = [(i, "\n".join(_edited(rnd, rnd.choice(base)) for _ in range(rnd.randint(0, 4)))) for i in range(60)] + [(99, None)]
+    short = ["Menu", "menu", "é.", "x" * 19, "x" * 18, "", " \t", "\u3000\xa0", "\x1c"]
+    line = lambda: rnd.choice(short) if rnd.random() < 0.3 else _edited(rnd, rnd.choice(base))
+    rows = [(i, "\n".join(line() for _ in range(rnd.randint(0, 6)))) for i in range(60)] + [(99, None)]
     seen, expected = [], {99: None}
     for doc_id, text in rows[:-1]:
         stay = []
         for line in text.split("\n"):
-            if len(line) < line_dedup.LEAST_CHARS or all(_edits(line, s) > line_dedup.MOST_EDITS for s in seen):
+            most = line_dedup.MOST_EDITS if len(line) >= line_dedup.LEAST_CHARS else 0
+            if line in ("", " \t", "\u3000\xa0") or all(_edits(line, s) > (most if len(s) >= line_dedup.LEAST_CHARS else 0) for s in seen):
                 stay.append(line)
-            if len(line) >= line_dedup.LEAST_CHARS:
-                seen.append(line)
+            seen.append(line)
         expected[doc_id] = "\n".join(stay)
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()} == expected
 
