@@ -115,6 +115,19 @@ def test_planted_passages_are_found_and_nothing_else(spark):
     assert all(passages.LEAST_WORDS <= r.end - r.start <= 75 for r in found)
 
 
+def test_a_copy_is_found_when_outer_documents_hold_its_halves(spark):
+    rnd = random.Random(8)
+    text = lambda n: [f"w{rnd.randrange(10 ** 6)}" for _ in range(n)]
+    rows, planted = [], set()
+    for i in range(0, 200, 10):
+        copy = text(50 + i % 3)
+        parts = [copy[:26], copy[24:], copy, copy, copy[:26], copy[24:]]
+        rows += [(i + k, " ".join(text(40) + part + text(40))) for k, part in enumerate(parts)]
+        planted.add((i + 3, i + 2))
+    found = passages.repeated_passages(frame(spark, rows)).collect()
+    assert {(r.doc_id, r.other_id) for r in found} >= planted
+
+
 @pytest.mark.parametrize("letters", ["a b c É é dd", "a b"])
 def test_benchmark_hits_equal_brute_force(spark, letters):
     rnd = random.Random(3)
