@@ -128,6 +128,24 @@ def test_a_copy_is_found_when_outer_documents_hold_its_halves(spark):
     assert {(r.doc_id, r.other_id) for r in found} >= planted
 
 
+def test_changed_passages_are_found_at_every_length_and_share(spark):
+    rnd = random.Random(9)
+    text = lambda n: [f"w{rnd.randrange(10 ** 6)}" for _ in range(n)]
+    kinds = [(n, share) for n in (50, 80, 200) for share in ("middle", "sixth", "fourth", 0.1, 0.2, 0.25)]
+    rows, kind_of = [], {}
+    for i in range(40 * len(kinds)):
+        n, share = kinds[i % len(kinds)]
+        passage = text(n)
+        changed = {"middle": [n // 2], "sixth": range(5, n, 6), "fourth": range(3, n, 4)}.get(share) or rnd.sample(range(n), int(n * share))
+        copy = [f"new{k}" if k in set(changed) else w for k, w in enumerate(passage)]
+        rows += [(2 * i, " ".join(text(30) + passage + text(30))), (2 * i + 1, " ".join(text(50) + copy + text(9)))]
+        kind_of[i] = n, share
+    found = {(r.doc_id // 2, r.other_id // 2) for r in passages.repeated_passages(frame(spark, rows)).collect()}
+    assert all(a == b for a, b in found)
+    recall = {kind: sum((i, i) in found for i, k in kind_of.items() if k == kind) / 40 for kind in kinds}
+    assert min(recall.values()) >= 0.9, recall
+
+
 @pytest.mark.parametrize("letters", ["a b c É é dd", "a b"])
 def test_benchmark_hits_equal_brute_force(spark, letters):
     rnd = random.Random(3)
