@@ -2,7 +2,8 @@
 
 Notices are recognised by the cosine of TF-IDF vectors: each line of a file,
 and the file as a whole, is compared with short templates of common licence
-notices. Term weights come from how many files use a term. Only terms that
+notices. The file and its comment blocks are also compared with the full texts
+of common licences and their standard headers. Term weights come from how many files use a term. Only terms that
 occur in a template are weighed one by one; any other word counts as a rare
 term that no template has, which lowers the similarity of ordinary prose.
 
@@ -18,6 +19,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +46,27 @@ NOTICES = {
 }
 
 
+# What opens or ends a comment, and the start of a line that isn't a comment of its own.
+COMMENT_ENDS = r"/\*|\*/|<!--|-->|\"\"\"|'''"
+CODE_LINE = r"\n(?![ \t]*(?:#|//|--|;|%))"
+
+
+@cache
+def license_texts() -> dict[str, str]:
+    """Full texts and standard headers, by SPDX identifier; what follows a plus
+    sign tells texts of one licence apart."""
+    return {path.stem: path.read_text("utf-8") for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))}
+
+
+def lines_and_text(text: Column) -> Column:
+    return F.array_distinct(F.concat(F.split(text, "\n"), F.array(text)))
+
+
+def blocks_and_text(text: Column) -> Column:
+    """The text and its comment blocks."""
+    return F.array_distinct(F.concat(F.array(text), F.split(text, COMMENT_ENDS), F.split(text, CODE_LINE)))
+
+
 def _terms(text: Column) -> Column:
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAKS), "")
     return F.array_distinct(F.transform(words, lambda w: ascii_lower(w)))
@@ -52,8 +77,9 @@ def _template_rows(templates: dict[str, str]) -> list[tuple[str, str]]:
             for term in sorted({w.lower() for w in re.split(WORD_BREAKS, text) if w})]
 
 
-def own_licenses(files: DataFrame, templates: dict[str, str]) -> DataFrame:
-    """``path``, ``license`` and ``similarity`` of the best notice in each file that has one."""
+def own_licenses(files: DataFrame, templates: dict[str, str], parts: Callable[[Column], Column] = lines_and_text) -> DataFrame:
+    """``path``, ``license`` and ``similarity`` of the best notice in each file
+    that has one. ``parts`` gives what of a text is compared with the templates."""
     spark, path = files.sparkSession, run_dir(files.sparkSession, "licenses")
     rows = _template_rows(templates)
     known = F.array(*[F.lit(t) for t in sorted({term for _, term in rows})])
@@ -69,12 +95,16 @@ def own_licenses(files: DataFrame, templates: dict[str, str]) -> DataFrame:
     norms = weights.groupBy("license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     templates_by_term = F.broadcast(weights.join(norms, "license"))
     rare = weigh(0)
-
-    lines = F.array_distinct(F.concat(F.split("text", "\n"), F.array("text")))
+    squares: dict[str, float] = {}
+    for name, term in rows:
+        squares[name] = squares.get(name, 0) + weigh(counts.get(term, 0)) ** 2
+    # With fewer terms of a template, no part reaches the limit for any. Each term takes a character and a break.
+    least = math.ceil(LEAST_SIMILARITY ** 2 * min(squares.values()) / rare ** 2 - 1e-9)
+    lines = F.filter(parts(F.col("text")), lambda part: F.length(part) >= 2 * least - 1)
     units = (texts.where(F.col("text").isNotNull()).select("path", F.posexplode(lines).alias("unit", "line"))
                   .select("path", "unit", let(_terms(F.col("line")), lambda terms: F.struct(
                       F.array_intersect(terms, known).alias("known"), F.size(terms).alias("n"))).alias("t"))
-                  .where(F.size("t.known") >= LEAST_SIMILARITY ** 2 * F.greatest("t.n", F.lit(1)))
+                  .where((F.size("t.known") >= LEAST_SIMILARITY ** 2 * F.greatest("t.n", F.lit(1))) & (F.size("t.known") >= least))
                   .select("path", "unit", (F.col("t.n") - F.size("t.known")).alias("unknown"), F.explode("t.known").alias("term")))
     own = F.broadcast(weights.select("term", F.col("weight").alias("own")).distinct())
     lengths = (units.join(own, "term").groupBy("path", "unit")
@@ -84,7 +114,7 @@ def own_licenses(files: DataFrame, templates: dict[str, str]) -> DataFrame:
     best = (products.join(lengths, ["path", "unit"]).withColumn("similarity", F.col("product") / F.col("length"))
                     .where(F.col("similarity") >= LEAST_SIMILARITY)
                     .groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("best")))
-    best.select("path", "best.license", "best.similarity").write.parquet(path)
+    best.select("path", F.substring_index("best.license", "+", 1).alias("license"), "best.similarity").write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -97,7 +127,8 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] = NOTICES) -> Data
     several licence files in one directory the best match counts, and of equal
     ones the last in the alphabet.
     """
-    own = own_licenses(files, templates)
+    own = (own_licenses(files, templates).unionByName(own_licenses(files, license_texts(), blocks_and_text))
+           .groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("best")).select("path", "best.license", "best.similarity"))
     folder = F.regexp_replace("path", "[^/]*$", "")
     by_folder = (own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("folder"))
                     .agg(F.max(F.struct("similarity", "license", "path")).alias("found")))

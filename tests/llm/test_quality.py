@@ -51,6 +51,16 @@ def test_a_file_takes_the_nearest_licence_above_it(spark):
                    "r/a/own.py": ("MIT", "r/a/own.py"), "other/x.py": (None, None), None: (None, None)}
 
 
+def test_full_texts_and_headers_are_recognised(spark):
+    texts = licenses.license_texts()
+    comment = lambda text, mark: "".join(f"{mark} {line}\n" for line in text.split("\n"))
+    files = [("b/LICENSE", f"Copyright (c) 2020, Some Holder\n\n{texts['BSD-3-Clause']}"), ("b/src/x.c", "int x;"),
+             ("m.py", f"import os\n{comment(texts['MIT'], '#')}\nprint(os.name)\n" + "other = 'words of code'\n" * 9),
+             ("a.c", f"/* {texts['Apache-2.0+header']} */\nint some, more, names, of, variables;"), ("g/COPYING", texts["GPL-3.0"])]
+    got = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {"b/LICENSE": "BSD-3-Clause", "b/src/x.c": "BSD-3-Clause", "m.py": "MIT", "a.c": "Apache-2.0", "g/COPYING": "GPL-3.0"}
+
+
 def test_stages_keep_the_columns_and_shrink_the_corpus(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     rows = docs.count()
