@@ -170,12 +170,15 @@ def audit_text_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A document with several labels has a class if one of them says so. No
     documents give no rows.
     """
-    path = f"{run_dir(docs.sparkSession, 'filter_audit')}/texts"
+    spark, path = docs.sparkSession, run_dir(docs.sparkSession, "filter_audit")
     text = F.coalesce("text", F.lit(""))
     docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.md5(text)).alias("content"),
-                failed_text_filters("text").alias("failed")).write.parquet(path)
-    texts = docs.sparkSession.read.parquet(path)
-    copied = texts.groupBy("content").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+                failed_text_filters("text").alias("failed")).write.parquet(f"{path}/texts")
+    texts = spark.read.parquet(f"{path}/texts")
+    (texts.groupBy("content").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
+          .where("n > 1").drop("n").write.parquet(f"{path}/copied"))
+    # As a written table, so that Spark can split the rows of a text with very many copies.
+    copied = spark.read.parquet(f"{path}/copied")
     of_class = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     is_copy = F.col("first").isNotNull() & (F.col("doc_id").isNull() | (F.col("doc_id") > F.col("first")))
     marked = (texts.join(of_class, "doc_id", "left").join(copied, "content", "left")

@@ -113,10 +113,13 @@ def scan_versions(files: DataFrame, ledger_path: str, rules: tuple[SecretRule, .
         # Rows that repeat a key and its content are searched each, but noted once.
         ledger.write(found.dropDuplicates(["blob"]))
     kinds = F.array(*[F.lit(r.kind) for r in rules])
-    findings = _known(spark, ledger, rules).where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.transform(
-        F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("rank"),
-                                                             s["kind"].alias("kind"), s["end"].alias("end")))),
-        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("_spans"))
+    placed = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.array_position(kinds, s["kind"]).alias("rank"),
+                                                                  s["kind"].alias("kind"), s["end"].alias("end"))))
+    (_known(spark, ledger, rules).where(F.size("spans") > 0)
+        .select(F.col("blob").alias("_blob"), F.transform(placed, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("_spans"))
+        .write.parquet(f"{path}/findings"))
+    # As a written table, so that Spark can split the rows of a content with very many copies.
+    findings = spark.read.parquet(f"{path}/findings")
     return (versions.drop("_row").join(findings, "_blob", "left")
                     .select(*keys, "_blob", F.coalesce("_spans", F.array().cast(SPANS)).alias("_spans")))
 
@@ -131,6 +134,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = scan_versions(docs, f"{run_dir(spark, 'secret_ledger')}/ledger", keys=("doc_id",))
     basic = [r.kind for r in RULES[:3]]
-    counts = [F.size(F.filter("_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in basic]
+    kinds = F.transform("_spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in basic]
     return found.select("doc_id", *counts, F.sha2(_listed(F.filter("_spans", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
                         _listed(F.col("_spans")).alias("spans"))
