@@ -41,9 +41,8 @@ resolved as (
                 else actual end as cost_center
     from costs
 ),
-bridge as (select distinct p, opportunity_number from ev where event_kind = 'opportunity_created' and p is not null),
 kinds as (select p, list(distinct event_kind) as k from ev where p is not null group by p),
-closed_p as (select distinct p from bridge where opportunity_number in (select opportunity_number from ev where event_kind = 'opportunity_closed')),
+closed_p as (select p from cr where opportunity_number in (select opportunity_number from ev where event_kind = 'opportunity_closed')),
 status as (
     select kinds.p,
            case when list_contains(k, 'visit_installed') then 'INSTALLED'
@@ -53,7 +52,7 @@ status as (
                 when list_contains(k, 'visit_booked') then 'BOOKED'
                 when list_contains(k, 'opportunity_updated') then 'UPDATED'
                 else 'CREATED' end as prospect_status
-    from kinds where kinds.p in (select p from bridge)
+    from kinds where kinds.p in (select p from cr)
 )
 select r.cost_center, s.prospect_status, count(*) as n_prospects,
        count(*) filter (where r.cost_center is distinct from r.actual) as n_resolved

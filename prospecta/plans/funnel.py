@@ -37,7 +37,7 @@ class ProspectTables:
     opportunity with a close: the newest close, the merged-deal flag and
     the latest close time of closes without a prospect id. ``bridge``:
     distinct (opportunity, prospect) pairs of created messages. ``via_deal``:
-    per prospect, what its deals say (a close, a merge, orphan close times).
+    per prospect, what its deals say (a merge, orphan close times).
 
     Each is one grouped pass with map-side partial aggregation, so a hot
     prospect or deal never lands whole in one task.
@@ -100,8 +100,7 @@ def prospect_tables(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
         F.max(F.when(F.col(P).isNull(), F.col(TS))).alias("orphan_close_t"))
     bridge = created_bridge(ev)
     via_deal = (bridge.join(opps.select("opportunity_number", "merged", "orphan_close_t"), "opportunity_number")
-                      .groupBy(P).agg(F.lit(1).alias("any_close"), F.max("merged").alias("merged"),
-                                      F.max("orphan_close_t").alias("orphan_close_t")))
+                      .groupBy(P).agg(F.max("merged").alias("merged"), F.max("orphan_close_t").alias("orphan_close_t")))
     return ProspectTables(summary, opps, bridge, via_deal)
 
 
@@ -124,14 +123,13 @@ def funnel_status(events: DataFrame, rules: FunnelRules = FUNNEL,
     """Funnel stage per prospect with a created message, whatever the order.
 
     A kind is present when any message of it carries the prospect id; a
-    close is present when it carries the opportunity number of any of the
-    prospect's created messages.
+    close is present when it carries the opportunity number of the
+    prospect's newest created message.
     """
     t = tables or prospect_tables(events, payload=minimal_payload(), telesales=False)
-    joined = t.summary.join(t.via_deal.select(P, "any_close"), P, "left")
-    present = {k: F.col(k).isNotNull() for k in CURRENT_STATE_PAYLOAD}
-    present[CLOSED] = F.col("any_close").isNotNull()
-    return joined.select(P, status_expr(present, rules).alias("prospect_status"))
+    joined = t.summary.join(t.opps.select(F.col("opportunity_number").alias("_deal"), CLOSED),
+                            F.col(f"{CREATED}.opportunity_number") == F.col("_deal"), "left")
+    return joined.select(P, status_expr({k: F.col(k).isNotNull() for k in KINDS}, rules).alias("prospect_status"))
 
 
 def latest_events(events: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 Each feed gets its marketing attributes (source, CDM source, subcategory,
 CDM channel, company, campaign type) from the ACD master unless the ACD
 says "by origin" or is missing, in which case the origin master supplies
-them. Masters are small and of fixed size; they are broadcast behind a
-row-count bound, so the feeds, which grow with the data, are never
-shuffled for these lookups.
+them. Masters are small and of fixed size, so Spark sends them to every
+executor and the feeds, which grow with the data, stay where they are.
 """
 
 from __future__ import annotations
@@ -90,10 +89,6 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns])
 
 
-def _pick(use_origin: Column, origin: str, acd: str) -> Column:
-    return F.upper(F.when(use_origin, F.col(origin)).otherwise(F.col(acd)))
-
-
 def attribute_columns(acd_id: Column, rules: LeadRules = LEADS, override: str | None = None) -> list[Column]:
     """The seven marketing attributes from the ``a_`` (ACD) and ``o_``
     (origin) columns. ``acd_id`` is the id tested for the fallback; an
@@ -252,7 +247,7 @@ def web_form_leads_of(forms: DataFrame, origins: DataFrame, rules: LeadRules = L
                     (F.col("perfildirectorio") / scale).cast("decimal(38,6)").alias("id_easy_code"),
                     F.col("descrct").alias("campaign_name"),
                     at.alias("dh_campaign_entry"),
-                    F.col("origeninternet").alias("ds_origin"),
+                    clean_upper("origeninternet").alias("ds_origin"),
                     F.upper("o_source").alias("source_esp"),
                     F.upper("o_source_cdm").alias("source_cdm"),
                     F.upper("o_source_subcategory").alias("source_subcategory"),

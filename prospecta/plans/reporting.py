@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospecta.functions import like_any, parse_id
+from prospecta.functions import like_any, madrid_from_utc, parse_id
 from prospecta.operators.joins import in_force
 from prospecta.operators.loading import assert_unique, materialise
 from prospecta.plans import attribution, campaign, funnel, leads
@@ -239,8 +239,8 @@ def snapshot_criteria(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_reporting_date(spark: SparkSession, root: str) -> DataFrame:
     """Reporting date of every prospect with a created message.
 
-    Construction end and appointment are the newest booking's values as
-    stored.
+    Construction end is the newest booking's value as stored, the appointment
+    is converted to local time.
     """
     from prospecta.rules import BOOKED, CREATED
     events = read_source(spark, root, "crm_events")
@@ -254,7 +254,7 @@ def snapshot_reporting_date(spark: SparkSession, root: str) -> DataFrame:
                               F.col(f"{BOOKED}.segment_subtype")).alias("segment_subtype"),
                    funnel.last_activity_expr().alias("dh_last_modification"),
                    F.col(f"{BOOKED}.end_construction_date").alias("dh_end_construction"),
-                   F.col(f"{BOOKED}.visit_appointment_date").alias("dh_visit_appointment"))
+                   madrid_from_utc(F.col(f"{BOOKED}.visit_appointment_date")).alias("dh_visit_appointment"))
     return snapshot_dates(df).select(P, "dh_foto", "dh_foto_online", "is_foto", "is_foto_online")
 
 

@@ -54,7 +54,7 @@ st as (
                 else 'CREATED' end as prospect_status,
            coalesce(timezone('Europe/Madrid', cr.lead_generation_datetime at time zone 'UTC'), cr.creation_datetime) as creation,
            coalesce(cr.segment_subtype, bk.segment_subtype) as subtype,
-           bk.end_construction_date as ec, bk.visit_appointment_date as va
+           bk.end_construction_date as ec, timezone('Europe/Madrid', bk.visit_appointment_date at time zone 'UTC') as va
     from cr left join bk on bk.p = cr.p
 )
 select st.p as id_prospect,

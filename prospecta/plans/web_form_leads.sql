@@ -16,7 +16,7 @@ scaled as (
 )
 select f.form_id, 'J' as source_table,
        cast(cast(m // 1000000 as varchar) || '.' || lpad(cast(m % 1000000 as varchar), 6, '0') as decimal(38,6)) as id_easy_code,
-       f.descrct as campaign_name, f.fentradacampana as dh_campaign_entry, f.origeninternet as ds_origin,
+       f.descrct as campaign_name, f.fentradacampana as dh_campaign_entry, trim(upper(f.origeninternet)) as ds_origin,
        upper(o.source) as source_esp, upper(o.source_cdm) as source_cdm,
        upper(o.source_subcategory) as source_subcategory, upper(o.channel_cdm) as channel_cdm,
        upper(o.company_name) as company_name, upper(o.ds_campaign_type) as ds_campaign_type

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prospecta.operators.loading import VersionedTable, merge_upsert
 from prospecta.plans.funnel import status_expr
-from prospecta.plans.lifecycle import P, with_prospect
+from prospecta.plans.lifecycle import ID, P, TS, with_prospect
 from prospecta.rules import CLOSED, CREATED, KINDS
 from prospecta.session import run_dir
 from prospecta.streaming.state import AggregateTable, read_stream
@@ -16,13 +16,12 @@ BITS = {k: 1 << i for i, k in enumerate(KINDS)}
 
 
 class StatusState:
-    """State of the funnel stage: kinds seen per prospect, deals with a
-    close, and the deal-to-prospect bridge of created messages."""
+    """State of the funnel stage: per prospect the kinds seen and the deal of
+    its newest created message, and the deals with a close."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.kinds = AggregateTable(spark, f"{folder}/kinds", [P], {"bits": "bit_or"})
+        self.prospects = AggregateTable(spark, f"{folder}/prospects", [P], {"bits": "bit_or", "created": "max"})
         self.closed = AggregateTable(spark, f"{folder}/closed", ["opportunity_number"], {"closed": "max"})
-        self.bridge = AggregateTable(spark, f"{folder}/bridge", ["opportunity_number", P], {"seen": "max"})
         self.result = VersionedTable(spark, f"{folder}/result")
 
     def apply(self, batch: DataFrame) -> None:
@@ -30,32 +29,29 @@ class StatusState:
         bit = F.lit(0)
         for k, b in BITS.items():
             bit = F.when(F.col("event_kind") == k, F.lit(b)).otherwise(bit)
-        kinds = self.kinds.merge(ev.where(F.col(P).isNotNull())
-                                   .groupBy(P).agg(F.bit_or(bit).alias("bits")))
-        closed = self.closed.merge(ev.where(F.col("event_kind") == CLOSED)
-                                     .select("opportunity_number").distinct()
-                                     .withColumn("closed", F.lit(1)))
-        bridge = self.bridge.merge(ev.where((F.col("event_kind") == CREATED) & F.col(P).isNotNull())
-                                     .select("opportunity_number", P).distinct()
-                                     .withColumn("seen", F.lit(1)))
+        newest = F.struct(F.col(TS).isNull().alias("undated"), F.col(TS).alias("at"), F.col(ID).alias("id"),
+                          F.col("opportunity_number").alias("deal"))
+        prospects = self.prospects.merge(
+            ev.where(F.col(P).isNotNull()).groupBy(P)
+              .agg(F.bit_or(bit).alias("bits"), F.max(F.when(F.col("event_kind") == CREATED, newest)).alias("created")))
+        closes = ev.where(F.col("event_kind") == CLOSED).select("opportunity_number").distinct()
+        closed = self.closed.merge(closes.withColumn("closed", F.lit(1)))
+        deals = prospects.select(P, F.col("created.deal").alias("opportunity_number"))
         touched = (ev.where(F.col(P).isNotNull()).select(P)
-                     .unionByName(bridge.join(ev.select("opportunity_number").distinct(),
-                                              "opportunity_number", "left_semi").select(P))
-                     .distinct())
-        fresh = status_of(kinds.join(touched, P, "left_semi"), closed, bridge)
+                     .unionByName(deals.join(closes, "opportunity_number", "left_semi").select(P)).distinct())
+        fresh = status_of(prospects.join(touched, P, "left_semi"), closed)
         previous = self.result.read() if self.result.exists() else None
         self.result.write(fresh if previous is None else merge_upsert(previous, fresh, [P]))
         ev.unpersist()
 
 
-def status_of(kinds: DataFrame, closed: DataFrame, bridge: DataFrame) -> DataFrame:
+def status_of(prospects: DataFrame, closed: DataFrame) -> DataFrame:
     """Funnel stage from the aggregate state, for prospects with a created message."""
-    closed_p = (bridge.join(closed, "opportunity_number", "left_semi").select(P).distinct()
-                      .withColumn("_closed", F.lit(1)))
-    k = kinds.where((F.col("bits").bitwiseAND(BITS[CREATED])) != 0).join(closed_p, P, "left")
+    known = (prospects.where(F.col("created").isNotNull()).withColumn("opportunity_number", F.col("created.deal"))
+                      .join(closed, "opportunity_number", "left"))
     present = {kind: (F.col("bits").bitwiseAND(b)) != 0 for kind, b in BITS.items()}
-    present[CLOSED] = F.col("_closed").isNotNull()
-    return k.select(P, status_expr(present).alias("prospect_status"))
+    present[CLOSED] = F.col("closed").isNotNull()
+    return known.select(P, status_expr(present).alias("prospect_status"))
 
 
 def run_status_stream(spark: SparkSession, root: str, folder: str,

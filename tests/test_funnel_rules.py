@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 
 from rows import frame, t
-from prospecta.plans import funnel
+from prospecta.plans import funnel, leads, reporting, reports
+from prospecta.streaming import status
 
 
 def own(owner=None, cc=None):
@@ -118,3 +119,41 @@ def test_real_code_in_the_latest_update_is_not_its_own_predecessor(spark):
     rows += [ev("opportunity_updated", "83", ownership=own(cc="40"), when=t(2), event_id=1)]  # delivered twice
     out = funnel.previous_valid_cost_centres(frame(spark, "crm_events", rows + rows[-1:])).collect()
     assert sorted(map(tuple, out)) == [(82, "30", "10"), (83, "40", None)]
+
+
+def older_deal_closed():
+    """Two deals of one prospect; only the older one is closed."""
+    return [ev("opportunity_created", "90", opp="OLD", when=t(1)), ev("opportunity_created", "90", opp="NEW", when=t(5)),
+            ev("opportunity_closed", None, opp="OLD", when=t(6)), ev("visit_booked", "90", when=t(2))]
+
+
+def test_close_of_an_older_deal_does_not_count(spark):
+    assert _status(spark, older_deal_closed()) == {90: "BOOKED"}
+    state = funnel.current_state(frame(spark, "crm_events", older_deal_closed())).collect()
+    assert [r.prospect_status for r in state] == ["BOOKED"]
+
+
+def _folder(tmp_path, **tables):
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    return str(tmp_path)
+
+
+def test_close_of_an_older_deal_in_stream_and_report(spark, tmp_path):
+    root = _folder(tmp_path, crm_events=frame(spark, "crm_events", older_deal_closed()))
+    assert [tuple(r) for r in status.streaming_prospect_status(spark, root).collect()] == [(90, "BOOKED")]
+    assert [r.prospect_status for r in reports.cost_centre_funnel_report(spark, root).collect()] == ["BOOKED"]
+
+
+def test_appointment_counts_in_local_time(spark, tmp_path):
+    rows = [ev("opportunity_created", pid, opp=pid, when=t(1)) for pid in ("91", "92")]
+    rows += [ev("visit_booked", "91", visit_appointment_date=t(10, 23, month=1)), ev("visit_booked", "92", visit_appointment_date=t(10, 23, month=7))]
+    root = _folder(tmp_path, crm_events=frame(spark, "crm_events", rows))
+    got = {r.id_prospect: r.dh_foto for r in reporting.snapshot_reporting_date(spark, root).collect()}
+    assert got == {91: t(11, 0, month=1), 92: t(11, 1, month=7)}
+
+
+def test_web_origin_is_normalised(spark):
+    form = frame(spark, "web_forms", [{"form_id": 1, "descrct": "X", "origeninternet": " sem Madrid "}])
+    origins = leads.clean_origins(frame(spark, "origin_master", []))
+    assert [r.ds_origin for r in leads.web_form_leads_of(form, origins).collect()] == ["SEM MADRID"]
