@@ -1,4 +1,4 @@
-"""Top-1 per key without windows.
+"""First rows, places and medians per key without whole groups in one task.
 
 A ``row_number() over (partition by key ...) = 1`` sends every row of a key
 to one task; when one key holds a third of the data that task holds a third
@@ -16,8 +16,10 @@ partitionings.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -94,15 +96,54 @@ def top_per_key(df: DataFrame, keys: list[str], order: list[Order],
     raise AssertionError("order must not be empty")
 
 
-def latest_per_key(df: DataFrame, keys: list[str], ts: str, tiebreak: str,
-                   payload: list[str] | None = None, null_is_latest: bool = True) -> DataFrame:
-    """Newest row per key: greatest ``ts`` (NULL counted as newest by
-    default), ties to the greater ``tiebreak``."""
-    return top_per_key(df, keys, [desc(ts, nulls_first=null_is_latest), desc(tiebreak)], payload)
+# ------------------------------------------- ranks within large groups
 
+# ``row_number() over (partition by key order by value)`` sorts a whole group in
+# one task. The functions below cut a group into ranges of its sort key, count
+# the rows of each range, and sort only within a range. A row's place is then
+# the rows of earlier ranges plus its place in its own.
 
-def earliest_per_key(df: DataFrame, keys: list[str], ts: str, tiebreak,
-                     payload: list[str] | None = None) -> DataFrame:
-    """Oldest row per key: smallest ``ts`` with NULL after all times, ties to
-    the smallest ``tiebreak``."""
-    return top_per_key(df, keys, [asc(ts), asc(tiebreak)], payload)
+
+def _same(a: str, b: str, columns: list[str]) -> Column:
+    return reduce(and_, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in columns])
+
+
+def number_rows(df: DataFrame, keys: list[str], order: list[Column], span: Column, name: str) -> DataFrame:
+    """``df`` with the place of each row in its group, from 1, as ``name``.
+
+    ``span`` is a coarse form of the first sort key, such as the day of a time: it
+    must rise with that key, NULL last. Rows of one group and span are sorted
+    in one task, so choose spans that stay small in the largest group. Rows
+    that tie on all of ``order`` are numbered in any order.
+    """
+    rows = df.withColumn("_span", span)
+    by_span = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("_span")).rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*keys, "_span").agg(F.count(F.lit(1)).alias("_n"))
+                  .select(*keys, "_span", F.coalesce(F.sum("_n").over(by_span), F.lit(0)).alias("_before")))
+    placed = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys, "_span").orderBy(*order)))
+    joined = placed.alias("r").join(before.alias("b"), _same("r", "b", [*keys, "_span"]))
+    return joined.select(*[F.col(f"r.{c}") for c in df.columns], (F.col("b._before") + F.col("r._place")).alias(name))
+
+
+def exact_medians(df: DataFrame, keys: list[str], value: str, width: int, name: str = "median") -> DataFrame:
+    """Exact median of the whole numbers ``value`` in each group, the mean of the
+    middle two in groups of even size; NULL is ignored, and groups without
+    a value are left out.
+
+    Equal values are counted together first. Then only the ranges of
+    ``width`` that hold a middle value are sorted.
+    """
+    values = (df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+                .withColumn("_span", F.floor(F.col(value) / width)))
+    group = Window.partitionBy(*keys)
+    spans = (values.groupBy(*keys, "_span").agg(F.sum("_n").alias("_n"))
+                   .withColumns({"_upto": F.sum("_n").over(group.orderBy("_span")), "_all": F.sum("_n").over(group)})
+                   .select(*keys, "_span", (F.col("_upto") - F.col("_n")).alias("_before"), "_upto",
+                           F.floor((F.col("_all") + 1) / 2).alias("_low"), (F.floor(F.col("_all") / 2) + 1).alias("_high"))
+                   .where("_before < _high and _upto >= _low"))
+    found = (values.alias("v").join(spans.alias("s"), _same("v", "s", [*keys, "_span"]))
+                   .select("v.*", "s._before", "s._low", "s._high")
+                   .withColumn("_upto", F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_span").orderBy(value))))
+    holds = lambda place: (F.col("_upto") >= F.col(place)) & (F.col("_upto") - F.col("_n") < F.col(place))
+    middle = [F.max(F.when(holds(place), F.col(value))) for place in ("_low", "_high")]
+    return found.groupBy(*keys).agg(((middle[0] + middle[1]) / 2).cast("double").alias(name))

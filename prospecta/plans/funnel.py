@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from prospecta.functions import madrid_from_utc, parse_id
 from prospecta.operators.loading import assert_unique, materialise
 from prospecta.plans.lifecycle import (
-    ID, P, TS, closed_backfill, created_bridge, latest_by_kind, with_json_fields, with_prospect,
+    ID, P, TS, closed_backfill, created_bridge, latest_by_kind, newest_message, with_json_fields, with_prospect,
 )
 from prospecta.rules import (
     ASSIGNED, BOOKED, CLOSED, COST_CENTRE, CREATED, FUNNEL, INSTALLED, KINDS,
@@ -85,7 +85,7 @@ def prospect_tables(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
     ev = with_json_fields(with_prospect(events))
     kind = F.col("event_kind")
     owned = ev.where(F.col(P).isNotNull())
-    aggs = [F.max(F.when(kind == k, _newest(cols))).alias(k) for k, cols in payload.items()]
+    aggs = [F.max(F.when(kind == k, newest_message(cols))).alias(k) for k, cols in payload.items()]
     if telesales:
         aggs.append(F.max(F.when(kind.isin(CREATED, OFFER_SENT)
                                  & (F.upper(F.col("owner_user_id")) == rules.telesales_owner), 1))
@@ -94,7 +94,7 @@ def prospect_tables(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
     summary = owned.groupBy(P).agg(*aggs).where(F.col(CREATED).isNotNull())
     closes = ev.where(kind == CLOSED)
     opps = closes.groupBy("opportunity_number").agg(
-        F.max(_newest(CLOSE_PAYLOAD)).alias(CLOSED),
+        F.max(newest_message(CLOSE_PAYLOAD)).alias(CLOSED),
         F.max(F.when(F.col("number_integration_id").isNotNull()
                      & F.col("change_reason").like(rules.merge_reason), 1)).alias("merged"),
         F.max(F.when(F.col(P).isNull(), F.col(TS))).alias("orphan_close_t"))
@@ -104,12 +104,6 @@ def prospect_tables(events: DataFrame, rules: CostCentreRules = COST_CENTRE,
     return ProspectTables(summary, opps, bridge, via_deal)
 
 
-def _newest(cols: list[str]):
-    # Newest first: NULL time counts as newest, then greater time, then id.
-    return F.struct(F.col(TS).isNull().alias("_null_ts"), F.col(TS).alias("_ts"),
-                    F.col(ID).alias("_id"), *[F.col(c) for c in cols])
-
-
 def status_expr(present: dict[str, object], rules: FunnelRules = FUNNEL):
     """First present stage by fixed precedence, else the default stage."""
     expr = F.lit(rules.default_status)

@@ -282,6 +282,11 @@ def qualify(leads: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
                  .distinct())
 
 
+def contact_centre_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Contact-centre calls of both deliveries; abandoned calls come in one of their own."""
+    return read_source(spark, root, "contact_centre_calls").unionByName(read_source(spark, root, "abandoned_calls"))
+
+
 def all_feeds(spark: SparkSession, root: str, rules: LeadRules = LEADS) -> DataFrame:
     """The four feeds with attributes, in the shared lead schema, before
     qualification."""
@@ -295,7 +300,7 @@ def all_feeds(spark: SparkSession, root: str, rules: LeadRules = LEADS) -> DataF
                          distinct=False),
         outbound_leads_of(read_source(spark, root, "outbound_calls"), acds, origins, campaigns, rules,
                           distinct=False),
-        contact_centre_leads_of(read_source(spark, root, "contact_centre_calls"), acds, origins,
+        contact_centre_leads_of(contact_centre_feed(spark, root), acds, origins,
                                 campaigns, rules, distinct=False),
         web_form_leads_of(read_source(spark, root, "web_forms"), origins, rules, distinct=False),
     ]
@@ -376,7 +381,7 @@ def outbound_leads(spark: SparkSession, root: str) -> DataFrame:
 def contact_centre_leads(spark: SparkSession, root: str) -> DataFrame:
     """Marketing attributes of contact-centre calls, abandoned-call override applied."""
     acds, origins, campaigns = _masters(spark, root)
-    df = contact_centre_leads_of(read_source(spark, root, "contact_centre_calls"), acds, origins,
+    df = contact_centre_leads_of(contact_centre_feed(spark, root), acds, origins,
                                  campaigns)
     return df.select("source_table", *FEED_COLUMNS, "ds_business_model")
 

@@ -64,8 +64,9 @@ def typed_events(events: DataFrame) -> DataFrame:
         F.col(TS).isNotNull() & (F.col(P).isNotNull() | (F.col("event_kind") == CLOSED)))
 
 
-def _latest_struct(cols: list[str]) -> Column:
-    # Newest first: NULL time counts as newest, then greater time, then id.
+def newest_message(cols: list[str]) -> Column:
+    """Struct whose maximum is the newest message: a NULL time counts as newest,
+    then the greater time wins, then the greater id. ``cols`` come along."""
     return F.struct(F.col(TS).isNull().alias("_null_ts"), F.col(TS).alias("_ts"),
                     F.col(ID).alias("_id"), *[F.col(c) for c in cols])
 
@@ -80,7 +81,7 @@ def latest_by_kind(events: DataFrame, payload: dict[str, list[str]]) -> DataFram
     ignored. Whole-row redeliveries do not change the result.
     """
     ev = events.where(F.col(P).isNotNull() & F.col("event_kind").isin(list(payload)))
-    aggs = [F.max(F.when(F.col("event_kind") == kind, _latest_struct(cols))).alias(kind)
+    aggs = [F.max(F.when(F.col("event_kind") == kind, newest_message(cols))).alias(kind)
             for kind, cols in payload.items()]
     return ev.groupBy(P).agg(*aggs)
 

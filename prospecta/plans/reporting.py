@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospecta.functions import like_any, madrid_from_utc, parse_id
+from prospecta.functions import first_of_month, like_any, madrid_from_utc, parse_id
 from prospecta.operators.joins import in_force
 from prospecta.operators.loading import assert_unique, materialise
+from prospecta.operators.ranking import number_rows
 from prospecta.plans import attribution, campaign, funnel, leads
 from prospecta.plans.lifecycle import P, typed_events
 from prospecta.rules import SNAPSHOT, SnapshotRules
@@ -105,6 +106,24 @@ def snapshot(state: DataFrame, costs: DataFrame | None, acds: DataFrame,
     return df.withColumns(trimmed).select(*SNAPSHOT_COLUMNS)
 
 
+def repeat_visits(snap: DataFrame) -> DataFrame:
+    """``snap`` (the output of :func:`snapshot`) with ``visit_number``, the place of
+    a prospect among those of its deal by creation, and the flags and dates of
+    repeat visits.
+
+    The first visit reports as it is. Repeats count only once installed, and
+    then on their last change if that came in a later month than the creation.
+    """
+    created = F.col("dh_prospect_creation")
+    rows = number_rows(snap, ["opportunity_number"], [F.asc_nulls_last(created), F.asc(P)], F.to_date(created), "visit_number")
+    repeat, installed = F.col("visit_number") > 1, F.coalesce(F.col("prospect_status") == "INSTALLED", F.lit(False))
+    later = first_of_month("dh_last_modification") > first_of_month(created)
+    flag = lambda c: F.when(repeat, F.when(installed, "S").otherwise("N")).otherwise(F.col(c))
+    date = lambda c: F.when(repeat & installed & later, F.col("dh_last_modification")).otherwise(F.col(c))
+    return rows.withColumns({"visit_number": F.col("visit_number").cast("int"), "is_foto": flag("is_foto"), "dh_foto": date("dh_foto"),
+                             "is_foto_online": flag("is_foto_online"), "dh_foto_online": date("dh_foto_online")})
+
+
 COST_COLUMNS = funnel.COST_COLUMNS
 SOURCE_COLUMNS = ["source_cdm", "channel_cdm", "source_esp", "source_subcategory", "company_name",
                   "ds_campaign_type", "ds_origin_lead", "campaign_name", "criteria", "ds_business_model"]
@@ -236,6 +255,12 @@ def snapshot_criteria(spark: SparkSession, root: str) -> DataFrame:
     return snapshot(state, None, snapshot_acds(read_source(spark, root, "acd_master")))
 
 
+def repeat_visit_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot flags and dates when a deal has several reportable visits."""
+    return repeat_visits(materialise(snapshot_criteria(spark, root), spark, "snapshot")).select(
+        P, "opportunity_number", "visit_number", "prospect_status", "is_foto", "dh_foto", "is_foto_online", "dh_foto_online")
+
+
 def snapshot_reporting_date(spark: SparkSession, root: str) -> DataFrame:
     """Reporting date of every prospect with a created message.
 

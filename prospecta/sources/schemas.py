@@ -90,7 +90,7 @@ SCHEMAS: dict[str, StructType] = {
     "crm_events": CRM_EVENTS,
     "inbound_calls": INBOUND_CALLS,
     "outbound_calls": OUTBOUND_CALLS,
-    "contact_centre_calls": CONTACT_CENTRE_CALLS,
+    "contact_centre_calls": CONTACT_CENTRE_CALLS, "abandoned_calls": CONTACT_CENTRE_CALLS,
     "web_forms": WEB_FORMS,
     "contact_profiles": CONTACT_PROFILES,
     "campaign_overrides": CAMPAIGN_OVERRIDES,
@@ -109,6 +109,6 @@ KEYS = {
     "crm_events": "event_id",
     "inbound_calls": "call_id",
     "outbound_calls": "call_id",
-    "contact_centre_calls": "call_id",
+    "contact_centre_calls": "call_id", "abandoned_calls": "call_id",
     "web_forms": "form_id",
 }

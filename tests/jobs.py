@@ -6,7 +6,7 @@ import importlib
 
 MODULES = ["prospecta.plans.funnel", "prospecta.plans.leads", "prospecta.plans.attribution",
            "prospecta.plans.campaign", "prospecta.plans.reporting", "prospecta.plans.loads",
-           "prospecta.plans.checks", "prospecta.plans.history", "prospecta.plans.reports", "prospecta.plans.ingest",
+           "prospecta.plans.checks", "prospecta.plans.history", "prospecta.plans.cohorts", "prospecta.plans.reports", "prospecta.plans.ingest",
            "prospecta.streaming.status", "prospecta.streaming.activity",
            "prospecta.streaming.lead_ingest"]
 
