@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as _dt
 import getpass
 import uuid
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,13 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
         raise DuplicateKeys(f"{what}: key {keys} repeated, e.g. {dup[0].asDict()}")
 
 
+def assert_key(df: DataFrame, key: str, what: str) -> None:
+    """Raise ``DuplicateKeys`` when ``key`` is NULL in a row of ``df`` or repeated."""
+    bad = df.groupBy(key).count().where((F.col("count") > 1) | F.col(key).isNull()).limit(1).collect()
+    if bad:
+        raise DuplicateKeys(f"{what}: {key} is {'missing' if bad[0][key] is None else 'repeated'}, e.g. {bad[0].asDict()}")
+
+
 def high_water_mark(column: str, floor=FLOOR_MARK) -> Column:
     """Aggregate: maximum of ``column``, or ``floor`` over an empty frame."""
     return F.coalesce(F.max(column), F.lit(floor).cast("timestamp_ntz"))
@@ -53,17 +61,18 @@ def high_water_mark(column: str, floor=FLOOR_MARK) -> Column:
 
 def newer_than_mark(source: DataFrame, target: DataFrame, column: str,
                     target_column: str | None = None, floor=FLOOR_MARK,
-                    look_back: _dt.timedelta = _dt.timedelta(0)) -> DataFrame:
-    """Rows of ``source`` with ``column`` strictly above the target's mark,
-    less ``look_back``: a margin in which ties and late rows are read again.
+                    look_back: _dt.timedelta | None = None) -> DataFrame:
+    """Rows of ``source`` with ``column`` strictly above the target's mark or,
+    with ``look_back``, at most that much older than it: a margin, its end
+    included, in which ties and late rows are read again.
 
     The mark is one row, so it is broadcast and the filter runs map-side
-    without shuffling ``source``. Rows equal to the mark, with NULL times or
-    arriving late with older times are not selected.
+    without shuffling ``source``. Rows with a NULL time are never selected.
     """
     mark = target.agg(high_water_mark(target_column or column, floor).alias("_mark"))
+    newer = F.col(column) > F.col("_mark") if look_back is None else F.col(column) >= F.col("_mark") - F.lit(look_back)
     return (source.crossJoin(F.broadcast(mark))
-                  .where(F.col(column) > F.col("_mark") - F.lit(look_back))
+                  .where(newer)
                   .drop("_mark"))
 
 
@@ -114,6 +123,21 @@ def with_audit_columns(df: DataFrame, started_at=None, user: str | None = None)
                            "int_cre_usr": F.lit(user)})
 
 
+def digest_of(columns: list[str]) -> Column:
+    """Hash of a row's values. NULLs count by their place, which a plain hash
+    of several columns would skip."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def written_with_counts(df: DataFrame, write: Callable[[DataFrame], DataFrame], columns: list[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Result of ``write(df)`` with the rows written (``n_rows``) and the NULLs in
+    each of ``columns``, counted while they are written."""
+    seen = Observation()
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in columns]
+    written = write(df.observe(seen, F.count(F.lit(1)).alias("n_rows"), *nulls))
+    return written, seen.get
+
+
 def describe(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Attach column descriptions as schema metadata (``comment``); Spark
     keeps them in the Parquet footer, so they travel with the table."""

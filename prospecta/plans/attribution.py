@@ -17,7 +17,7 @@ from prospecta.plans import leads as leadplans
 from prospecta.plans.funnel import creation_expr
 from prospecta.plans.lifecycle import P, latest_by_kind, with_json_fields, with_prospect
 from prospecta.rules import CREATED, LEADS, LeadRules
-from prospecta.sources import read_source
+from prospecta.sources import SourceTables, read_source
 
 PROSPECT_COLUMNS = ["opportunity_number", P, "id_easy_code", "dh_prospect_creation",
                     "acd_code", "channel_cdm"]
@@ -168,4 +168,4 @@ def lead_source_attribution(spark: SparkSession, root: str) -> DataFrame:
     """First-touch marketing source per prospect."""
     acds = leadplans.clean_acds(read_source(spark, root, "acd_master"))
     prospects = attributable(prospects_from_events(read_source(spark, root, "crm_events")), acds)
-    return source_attribution(prospects, leadplans.qualified(spark, root))
+    return source_attribution(prospects, leadplans.qualified(SourceTables(spark, root)))

@@ -13,7 +13,7 @@ from prospecta.plans import attribution, leads
 from prospecta.plans.funnel import creation_expr
 from prospecta.plans.lifecycle import P, TS, newest_message, with_json_fields, with_prospect
 from prospecta.rules import ASSIGNED, BOOKED, CREATED, INSTALLED, OFFER_SENT
-from prospecta.sources import read_source
+from prospecta.sources import SourceTables, read_source
 
 STAGES = [BOOKED, ASSIGNED, OFFER_SENT, INSTALLED]
 HOUR, DAY = 3_600_000_000, 86_400_000_000  # microseconds
@@ -61,5 +61,5 @@ def source_conversion_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     """How many prospects of each source and month reach each stage, and how fast."""
     journeys = materialise(prospect_journeys(read_source(spark, root, "crm_events")), spark, "journeys")
     acds = leads.clean_acds(read_source(spark, root, "acd_master"))
-    found = attribution.source_attribution(attribution.attributable(journeys, acds), leads.qualified(spark, root))
+    found = attribution.source_attribution(attribution.attributable(journeys, acds), leads.qualified(SourceTables(spark, root)))
     return conversion(journeys, found.select(P, "source_cdm"))

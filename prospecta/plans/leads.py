@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZTyp
 from prospecta.functions import clean_upper, not_blank, parse_id, parse_whole_number
 from prospecta.operators.joins import effective_join, in_force
 from prospecta.rules import LEADS, LeadRules
-from prospecta.sources import read_source
+from prospecta.sources import SourceTables, read_source
 
 ATTRIBUTES = ["source_esp", "source_cdm", "source_subcategory", "channel_cdm",
               "company_name", "ds_business_model", "ds_campaign_type"]
@@ -282,36 +282,39 @@ def qualify(leads: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
                  .distinct())
 
 
-def contact_centre_feed(spark: SparkSession, root: str) -> DataFrame:
+def contact_centre_feed(tables: SourceTables) -> DataFrame:
     """Contact-centre calls of both deliveries; abandoned calls come in one of their own."""
-    return read_source(spark, root, "contact_centre_calls").unionByName(read_source(spark, root, "abandoned_calls"))
+    return tables["contact_centre_calls"].unionByName(tables["abandoned_calls"])
 
 
-def all_feeds(spark: SparkSession, root: str, rules: LeadRules = LEADS) -> DataFrame:
+def all_feeds(tables: SourceTables, rules: LeadRules = LEADS) -> DataFrame:
     """The four feeds with attributes, in the shared lead schema, before
     qualification."""
-    acds = clean_acds(read_source(spark, root, "acd_master"))
-    origins = clean_origins(read_source(spark, root, "origin_master"))
-    campaigns = read_source(spark, root, "campaign_master")
+    acds, origins, campaigns = clean_acds(tables["acd_master"]), clean_origins(tables["origin_master"]), tables["campaign_master"]
     # Feeds are not de-duplicated one by one: qualify() applies one
     # distinct to the union, after the record ids are dropped.
-    feeds = [
-        inbound_leads_of(read_source(spark, root, "inbound_calls"), acds, origins, campaigns, rules,
-                         distinct=False),
-        outbound_leads_of(read_source(spark, root, "outbound_calls"), acds, origins, campaigns, rules,
-                          distinct=False),
-        contact_centre_leads_of(contact_centre_feed(spark, root), acds, origins,
-                                campaigns, rules, distinct=False),
-        web_form_leads_of(read_source(spark, root, "web_forms"), origins, rules, distinct=False),
-    ]
+    feeds = [inbound_leads_of(tables["inbound_calls"], acds, origins, campaigns, rules, distinct=False),
+             outbound_leads_of(tables["outbound_calls"], acds, origins, campaigns, rules, distinct=False),
+             contact_centre_leads_of(contact_centre_feed(tables), acds, origins, campaigns, rules, distinct=False),
+             web_form_leads_of(tables["web_forms"], origins, rules, distinct=False)]
     out = conform(feeds[0])
     for f in feeds[1:]:
         out = out.unionByName(conform(f))
     return out
 
 
-def qualified(spark: SparkSession, root: str, rules: LeadRules = LEADS) -> DataFrame:
-    return qualify(all_feeds(spark, root, rules), rules)
+def qualified(tables: SourceTables, rules: LeadRules = LEADS) -> DataFrame:
+    return qualify(all_feeds(tables, rules), rules)
+
+
+def feed_keys(tables: SourceTables, rules: LeadRules = LEADS) -> dict[str, dict[str, Column]]:
+    """For each feed, the expressions by which its rows meet prospects: the easy
+    code as a whole number and, where the feed has one, the prospect id."""
+    scaled = (F.col("perfildirectorio") / F.lit(rules.web_form_scale).cast("decimal(38,0)")).cast("decimal(38,6)")
+    centre = {"code": F.col("perfildirectorio").cast("long"), "id_prospect": F.col("idprospecto")}
+    return {"inbound_calls": {"code": F.col("id_easycode").cast("long"), "id_prospect": F.col("idprospecto")},
+            "outbound_calls": {"code": F.col("id_easycode").cast("long")},
+            "contact_centre_calls": centre, "abandoned_calls": centre, "web_forms": {"code": parse_id(scaled.cast("string"))}}
 
 
 # ------------------------------------------------------------------ jobs
@@ -381,7 +384,7 @@ def outbound_leads(spark: SparkSession, root: str) -> DataFrame:
 def contact_centre_leads(spark: SparkSession, root: str) -> DataFrame:
     """Marketing attributes of contact-centre calls, abandoned-call override applied."""
     acds, origins, campaigns = _masters(spark, root)
-    df = contact_centre_leads_of(contact_centre_feed(spark, root), acds, origins,
+    df = contact_centre_leads_of(contact_centre_feed(SourceTables(spark, root)), acds, origins,
                                  campaigns)
     return df.select("source_table", *FEED_COLUMNS, "ds_business_model")
 
@@ -398,4 +401,4 @@ def web_form_leads(spark: SparkSession, root: str) -> DataFrame:
 
 def qualified_leads(spark: SparkSession, root: str) -> DataFrame:
     """The four feeds in one schema, unusable leads dropped."""
-    return qualified(spark, root)
+    return qualified(SourceTables(spark, root))

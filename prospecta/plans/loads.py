@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from prospecta.functions import load_stamp
 from prospecta.operators.ledger import Ledger
 from prospecta.operators.loading import (
-    VersionedTable, assert_unique, current_user, describe, materialise, merge_upsert, newer_than_mark,
-    sync_schema, with_audit_columns,
+    VersionedTable, assert_key, current_user, describe, digest_of, materialise, merge_upsert, newer_than_mark,
+    sync_schema, with_audit_columns, written_with_counts,
 )
 from prospecta.plans.lifecycle import P
 from prospecta.plans.reporting import (
@@ -39,10 +40,12 @@ FACT_COLUMN_DOCS = {"opportunity_number": "Deal that the visit belongs to",
                     "id_prospect": "Key of the prospect"}
 FACTS = {VISIT_FACT: VISIT_FACT_COLUMNS, VISIT_CRITERIA_FACT: VISIT_CRITERIA_FACT_COLUMNS}
 MARK_COLUMN = "dh_last_modification"
+# Columns that must not be NULL in either fact.
+TESTED_COLUMNS = [P, "opportunity_number", "prospect_status", MARK_COLUMN]
 DEFAULT_CUT = _dt.datetime(2024, 7, 1)
 
 
-def _now() -> _dt.datetime:
+def utc_now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc)
 
 
@@ -52,7 +55,7 @@ class RunContext:
 
     target_name: str = "dev"
     invocation_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    started_at: _dt.datetime = field(default_factory=_now)
+    started_at: _dt.datetime = field(default_factory=utc_now)
     user: str = field(default_factory=current_user)
 
     @property
@@ -62,10 +65,12 @@ class RunContext:
 
 def load_fact(consolidated: DataFrame, columns: list[str], target: VersionedTable,
               ledger: Ledger, table_name: str, run: RunContext,
-              full_rebuild: bool = False, look_back: _dt.timedelta = _dt.timedelta(0)) -> DataFrame:
-    """One incremental load of one fact; returns the fact as written. Rows up
-    to ``look_back`` older than the newest one loaded are merged again."""
-    ledger.start(table_name, run.run_date, _now(), run.target_name, run.invocation_id)
+              full_rebuild: bool = False, look_back: _dt.timedelta | None = None) -> DataFrame:
+    """One incremental load of one fact; returns the fact as written. With
+    ``look_back``, rows up to that much older than the newest one loaded are
+    merged again. The declared not-null tests are counted during the write and
+    stored next to the fact."""
+    ledger.start(table_name, run.run_date, utc_now(), run.target_name, run.invocation_id)
     try:
         rows = consolidated.select(*columns)
         if target.exists() and not full_rebuild:
@@ -77,34 +82,41 @@ def load_fact(consolidated: DataFrame, columns: list[str], target: VersionedTabl
         else:
             state = with_audit_columns(rows, run.started_at, run.user)
             target.set_description(FACT_DESCRIPTION)
-        written = target.write(describe(state, FACT_COLUMN_DOCS))
-        ledger.succeed(table_name, written, _now())
+        written, counts = written_with_counts(describe(state, FACT_COLUMN_DOCS), target.write, TESTED_COLUMNS)
+        VersionedTable(target.spark, f"{target.path}_checks").write(fact_checks(target.spark, table_name, counts))
+        ledger.succeed(table_name, counts["n_rows"], utc_now())
         return written
     except Exception as exc:
-        ledger.fail(table_name, f"{type(exc).__name__}: {exc}", _now())
+        ledger.fail(table_name, f"{type(exc).__name__}: {exc}", utc_now())
         raise
 
 
+def fact_checks(spark: SparkSession, table_name: str, counts: dict[str, int]) -> DataFrame:
+    """Result of the not-null tests on one fact, a row per tested column."""
+    rows = [(table_name, c, counts["n_rows"], counts[c], counts[c] == 0) for c in TESTED_COLUMNS]
+    return spark.createDataFrame(rows, "table_name string, column_name string, n_rows long, n_null long, passed boolean").coalesce(1)
+
+
 def run_loads(spark: SparkSession, consolidated: DataFrame, target_root: str,
               run: RunContext | None = None, facts: dict[str, list[str]] | None = None,
-              sweep_first: bool = False) -> dict[str, DataFrame]:
+              sweep_first: bool = False, look_back: _dt.timedelta | None = None) -> dict[str, DataFrame]:
     """Load every fact from one consolidated record; always sweeps at the end.
 
     ``sweep_first`` marks rows left PENDING by an earlier, stopped run as KO
     before starting, which is how a restart begins.
     """
     run = run or RunContext()
-    assert_unique(consolidated.select(P), [P], "consolidated record")
+    assert_key(consolidated, P, "consolidated record")
     ledger = Ledger(spark, f"{target_root}/load_ledger")
     if sweep_first:
-        ledger.sweep(_now())
+        ledger.sweep(utc_now())
     out = {}
     try:
         for name, columns in (facts or FACTS).items():
             out[name] = load_fact(consolidated, columns, VersionedTable(spark, f"{target_root}/{name}"),
-                                  ledger, name, run)
+                                  ledger, name, run, look_back=look_back)
     finally:
-        ledger.sweep(_now())
+        ledger.sweep(utc_now())
     return out
 
 
@@ -153,12 +165,39 @@ def audit_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def load_facts(spark: SparkSession, root: str, target_root: str | None = None,
                run: RunContext | None = None, events: DataFrame | None = None,
-               facts: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+               facts: dict[str, list[str]] | None = None, look_back: _dt.timedelta | None = None) -> dict[str, DataFrame]:
     """Build the consolidated record from ``root`` and load ``facts`` (both when
     omitted) into ``target_root`` (by default a fresh folder under the shared folder)."""
     target_root = target_root or run_dir(spark, "facts")
     consolidated = materialise(consolidated_from_sources(spark, root, events), spark, "consolidated")
-    return run_loads(spark, consolidated, target_root, run, facts)
+    return run_loads(spark, consolidated, target_root, run, facts, look_back=look_back)
+
+
+def stored_checks(spark: SparkSession, target_root: str) -> DataFrame:
+    """The not-null tests that the last load of every fact has stored."""
+    return reduce(DataFrame.unionByName, [VersionedTable(spark, f"{target_root}/{name}_checks").read() for name in FACTS])
+
+
+def fact_drift(fact: DataFrame, record: DataFrame, columns: list[str] = VISIT_FACT_COLUMNS) -> DataFrame:
+    """Prospects whose row in ``fact`` differs from that in ``record``, a full rebuild.
+
+    ``drift`` is MISSING if the fact lacks the prospect, EXTRA if only the fact
+    has it, else STALE with the number of differing columns. Both sides are
+    compared by a hash of the row first, so wide rows only meet where
+    hashes differ. NULL equals NULL.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(P, F.struct(digest_of(columns).alias("digest"), MARK_COLUMN).alias(name))
+
+    differing = (side(fact, "fact").join(side(record, "rebuilt"), P, "full")
+                                   .where(~F.col("fact.digest").eqNullSafe(F.col("rebuilt.digest"))))
+    stale = differing.where("fact is not null and rebuilt is not null").select(P)
+    wide = lambda df, name: df.join(stale, P, "left_semi").select(P, F.struct(*columns).alias(name))
+    changed = sum((~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))).cast("int") for c in columns)
+    counted = wide(fact, "a").join(wide(record, "b"), P).select(P, changed.alias("n_columns"))
+    return differing.join(counted, P, "left").select(
+        P, F.when(F.col("fact").isNull(), "MISSING").when(F.col("rebuilt").isNull(), "EXTRA").otherwise("STALE").alias("drift"),
+        "n_columns", F.col(f"fact.{MARK_COLUMN}").alias("dh_fact"), F.col(f"rebuilt.{MARK_COLUMN}").alias("dh_rebuilt"))
 
 
 def load_visit_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.functions import first_of_month, like_any, madrid_from_utc, parse_id
 from prospecta.operators.joins import in_force
-from prospecta.operators.loading import assert_unique, materialise
+from prospecta.operators.loading import assert_key, materialise
 from prospecta.operators.ranking import number_rows
 from prospecta.plans import attribution, campaign, funnel, leads
 from prospecta.plans.lifecycle import P, typed_events
 from prospecta.rules import SNAPSHOT, SnapshotRules
-from prospecta.sources import read_source
+from prospecta.sources import SourceTables, read_source
 
 
 def snapshot_acds(acd_master: DataFrame) -> DataFrame:
@@ -192,29 +194,31 @@ def typed_lifecycle(spark: SparkSession, events: DataFrame, write: bool = False)
     return materialise(typed, spark, "typed_events") if write else typed
 
 
-def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame | None = None) -> DataFrame:
-    """Build the consolidated record from the source folder.
+def consolidated(tables: SourceTables, matching_leads: Callable[[SourceTables, DataFrame], SourceTables] | None = None) -> DataFrame:
+    """Build the consolidated record from the source tables.
 
-    The log is typed once, the current state with its cost centre is
-    written once (attribution, campaign and snapshot all start from it) and
-    checked for one row per prospect. ``events`` replaces the lifecycle log,
-    e.g. to rebuild as of an earlier load.
+    The current state with its cost centre is written once (attribution,
+    campaign and snapshot all start from it) and checked for one row per
+    prospect. ``matching_leads`` may narrow the lead feeds to the prospects of
+    that state, which pays off when there are few.
     """
-    events = events if events is not None else read_source(spark, root, "crm_events")
-    typed = typed_lifecycle(spark, events)
-    state = materialise(funnel.current_state(typed, with_costs=True), spark, "current_state")
-    assert_unique(state, [P], "current state")
-    acds = leads.clean_acds(read_source(spark, root, "acd_master"))
+    typed = typed_lifecycle(tables.spark, tables["crm_events"])
+    state = materialise(funnel.current_state(typed, with_costs=True), tables.spark, "current_state")
+    assert_key(state, P, "current state")
+    if matching_leads:
+        tables = matching_leads(tables, state)
     prospects = attribution.attributable(
-        state.select(P, "opportunity_number", "id_easy_code", "ds_acd", "dh_prospect_creation"), acds)
-    source = attribution.source_attribution(prospects, leads.qualified(spark, root))
-    camp = campaign.campaign_waterfall(
-        state, campaign.profiles_of(read_source(spark, root, "contact_profiles")),
-        read_source(spark, root, "campaign_overrides"),
-        campaign.agent_campaigns(read_source(spark, root, "agents"),
-                                 read_source(spark, root, "campaign_map")))
-    snap = snapshot(state, None, snapshot_acds(read_source(spark, root, "acd_master")))
-    return consolidate(state, source, camp, snap)
+        state.select(P, "opportunity_number", "id_easy_code", "ds_acd", "dh_prospect_creation"), leads.clean_acds(tables["acd_master"]))
+    camp = campaign.campaign_waterfall(state, campaign.profiles_of(tables["contact_profiles"]), tables["campaign_overrides"],
+                                       campaign.agent_campaigns(tables["agents"], tables["campaign_map"]))
+    return consolidate(state, attribution.source_attribution(prospects, leads.qualified(tables)), camp,
+                       snapshot(state, None, snapshot_acds(tables["acd_master"])))
+
+
+def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame | None = None) -> DataFrame:
+    """The consolidated record of a source folder. ``events`` replaces the
+    lifecycle log, e.g. to rebuild as of an earlier load."""
+    return consolidated(SourceTables(spark, root, **({} if events is None else {"crm_events": events})))
 
 
 def publish_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -230,7 +234,7 @@ def publish_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         "prospect_cost_centre": costs,
         "opportunity_current_state": state,
         "lead_source_attribution": attribution.source_attribution(
-            attribution.attributable(state, acds), leads.qualified(spark, root)),
+            attribution.attributable(state, acds), leads.qualified(SourceTables(spark, root))),
         "creating_campaign": campaign.campaign_waterfall(
             state, campaign.profiles_of(read_source(spark, root, "contact_profiles")),
             read_source(spark, root, "campaign_overrides"),

@@ -44,3 +44,20 @@ def read_source(spark: SparkSession, root: str, name: str, check: bool = True) -
     if check:
         _check(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
+
+
+class SourceTables(dict):
+    """The declared tables of a folder by name, each read when it is first asked
+    for. Tables given by name take the place of stored ones."""
+
+    def __init__(self, spark: SparkSession, root: str, **given: DataFrame):
+        super().__init__(given)
+        self.spark, self.root = spark, root
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = read_source(self.spark, self.root, name)
+        return self[name]
+
+    def replaced(self, **given: DataFrame) -> "SourceTables":
+        """The same tables, but for those given."""
+        return SourceTables(self.spark, self.root, **{**self, **given})
