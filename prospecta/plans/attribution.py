@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from prospecta.functions import add_days_keep_time, not_blank, parse_id
 from prospecta.operators.joins import in_force
+from prospecta.operators.loading import materialise
 from prospecta.plans import leads as leadplans
 from prospecta.plans.funnel import creation_expr
 from prospecta.plans.lifecycle import P, latest_by_kind, with_json_fields, with_prospect
@@ -144,6 +145,28 @@ def source_attribution(prospects: DataFrame, leads: DataFrame, rules: LeadRules
         F.when(F.col("lead_1").isNotNull(), "CRITERIA 1").otherwise("CRITERIA 2").alias("criteria"))
 
 
+def gap_reasons(prospects: DataFrame, eligible: DataFrame, leads: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Why each of ``prospects`` that ``attributed`` lacks has no source.
+
+    The first step at which it was lost: NO_ACD, not among the ``eligible``;
+    NO_LEAD, no lead has its id or easy code; UNQUALIFIED, none of its leads
+    is usable; else NO_RULE. ``leads`` are the conformed feeds before they
+    are qualified. They are reduced to how far any lead of an id or code
+    came, so no pair of prospect and lead is built.
+    """
+    number = lambda c: parse_id(F.col(c).cast("string"))
+    came = leads.select("id_prospect", number("id_easy_code").alias("code"),
+                        F.when(leadplans.is_qualified(), 2).otherwise(1).alias("step"))
+    by_code = came.where("code is not null and code != 0").groupBy("code").agg(F.max("step").alias("code_step"))
+    by_id = came.where("id_prospect is not null").groupBy(P).agg(F.max("step").alias("id_step"))
+    lost = (prospects.join(attributed.select(P), P, "left_anti").withColumn("code", number("id_easy_code"))
+                     .join(eligible.select(P, F.lit(True).alias("eligible")).distinct(), P, "left")
+                     .join(by_code, "code", "left").join(by_id, P, "left"))
+    step = F.coalesce(F.greatest("code_step", "id_step"), F.lit(0))
+    return lost.select(P, "dh_prospect_creation", F.when(F.col("eligible").isNull(), "NO_ACD").when(step == 0, "NO_LEAD")
+                                                   .when(step == 1, "UNQUALIFIED").otherwise("NO_RULE").alias("reason"))
+
+
 # ------------------------------------------------------------------ jobs
 
 
@@ -169,3 +192,12 @@ def lead_source_attribution(spark: SparkSession, root: str) -> DataFrame:
     acds = leadplans.clean_acds(read_source(spark, root, "acd_master"))
     prospects = attributable(prospects_from_events(read_source(spark, root, "crm_events")), acds)
     return source_attribution(prospects, leadplans.qualified(SourceTables(spark, root)))
+
+
+def attribution_gap_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """At which step of the attribution each prospect without a source was lost."""
+    tables = SourceTables(spark, root)
+    prospects = materialise(prospects_from_events(tables["crm_events"]), spark, "created_prospects")
+    eligible = attributable(prospects, leadplans.clean_acds(tables["acd_master"]))
+    leads = materialise(leadplans.all_feeds(tables), spark, "conformed_leads")
+    return gap_reasons(prospects, eligible, leads, source_attribution(eligible, leadplans.qualify(leads)))

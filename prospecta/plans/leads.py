@@ -264,22 +264,25 @@ def conform(leads: DataFrame) -> DataFrame:
                           else F.lit(None).cast(t).alias(n) for n, t in LEAD_COLUMNS])
 
 
-def qualify(leads: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
-    """Drop leads unusable for attribution.
+def is_qualified(rules: LeadRules = LEADS) -> Column:
+    """Whether a conformed lead is usable for attribution.
 
-    A lead needs an ACD id or a non-blank origin, a CDM channel without the
-    recall marker, an ACD outside the excluded ids, a non-zero numeric easy
-    code and non-blank CDM source and channel. Leads equal in every
-    column appear once.
+    It needs an ACD id or a non-blank origin, a CDM channel without the recall
+    marker, an ACD outside the excluded ids, a non-zero numeric easy code and
+    non-blank CDM source and channel.
     """
     origin = F.col("ds_origin")
     has_origin = origin.isNotNull() & (origin != "") & (origin != " ")
-    return (leads.where((F.col("id_num_acd").isNotNull() | has_origin)
-                        & ~F.col("channel_cdm").like(rules.recall_pattern)
-                        & ~F.coalesce(F.col("id_num_acd"), F.lit(0)).isin(*rules.excluded_acd_ids)
-                        & (F.coalesce(parse_id(F.col("id_easy_code").cast("string")), F.lit(0)) != 0)
-                        & not_blank("source_cdm") & not_blank("channel_cdm"))
-                 .distinct())
+    return ((F.col("id_num_acd").isNotNull() | has_origin)
+            & ~F.col("channel_cdm").like(rules.recall_pattern)
+            & ~F.coalesce(F.col("id_num_acd"), F.lit(0)).isin(*rules.excluded_acd_ids)
+            & (F.coalesce(parse_id(F.col("id_easy_code").cast("string")), F.lit(0)) != 0)
+            & not_blank("source_cdm") & not_blank("channel_cdm"))
+
+
+def qualify(leads: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
+    """Usable leads (see :func:`is_qualified`); leads equal in every column appear once."""
+    return leads.where(is_qualified(rules)).distinct()
 
 
 def contact_centre_feed(tables: SourceTables) -> DataFrame:
