@@ -13,6 +13,7 @@ integers, the form in which token files and digests use them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -111,8 +112,9 @@ def bpe_encode(text: Column, tokenizer: str) -> Column:
     """Token ids of a text column (binary, 4 bytes an id). NULL and empty
     texts give an empty value; ``tokenizer`` is the text of a tokenizer file."""
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return id_arrays(_encoder(tokenizer), texts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = _encoder(tokenizer)
+        return encoder.over(batches, lambda texts: id_arrays(encoder, texts))
     return encode(text)
 
 

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from prospecta.llm.expressions import broadcast_if_small
+from prospecta.llm.text_arrays import freeing
 from prospecta.session import run_dir
 
 MOST_EDITS = 2
@@ -46,7 +47,7 @@ FILED = ("doc_id long, row_key long, number int, line long, letters_a long, lett
          "own array<long>, others array<long>")
 
 
-@lru_cache(1 << 16)
+@lru_cache(1 << 12)
 def _entries(length: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """``(start, end, seed)`` of a line's own segments, and of the substrings
     that may be a segment of another line. The seed tells segments of different
@@ -161,14 +162,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), "text")
     place = F.struct("doc_id", "number", "row_key")
     lines = written(
-        texts.mapInArrow(_filed_lines, FILED)
+        texts.mapInArrow(lambda batches: freeing(_filed_lines(batches)), FILED)
              .groupBy("line").agg(F.min(place).alias("first"), F.any_value("letters_a").alias("letters_a"), F.any_value("letters_b").alias("letters_b"),
                                   F.any_value("own").alias("own"), F.any_value("others").alias("others")),
         "lines")
-    entries = (lines.select("line", F.explode("own").alias("entry"), F.lit(1).alias("filed"))
-                    .unionByName(lines.select("line", F.explode("others").alias("entry"), F.lit(0).alias("filed"))))
+    # Dealt out by entry once; both the search for shared entries and the join with them read that.
+    entries = (lines.select("line", F.explode("own").alias("entry"), F.lit(True).alias("filed"))
+                    .unionByName(lines.select("line", F.explode("others").alias("entry"), F.lit(False).alias("filed")))
+                    .repartition("entry"))
     shared = (entries.groupBy("entry").agg(F.min("line").alias("least"), F.max("line").alias("most"), F.max("filed").alias("any"))
-                     .where("least < most and any = 1").select("entry"))
+                     .where("least < most and any").select("entry"))
     places = lines.select("line", "first", "letters_a", "letters_b")
     met = written(entries.join(shared, "entry").join(places, "line").distinct(), "met")
 
@@ -184,17 +187,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         return written(pairs.join(content, "line").join(earlier, "earlier").where(_close("content", "other"))
                             .select("line").distinct(), f"{name}_close")
 
-    front = met.groupBy("entry").agg(F.min(F.when(F.col("filed") == 1, F.struct("first", "line"))).alias("filed_first"),
-                                     F.min(F.when(F.col("filed") == 0, F.struct("first", "line"))).alias("other_first"))
+    front = met.groupBy("entry").agg(F.min(F.when(F.col("filed"), F.struct("first", "line"))).alias("filed_first"),
+                                     F.min(F.when(~F.col("filed"), F.struct("first", "line"))).alias("other_first"))
     tops = met.join(front, "entry")
     near = close(
         tops.where("filed_first.first < first").select("line", F.col("filed_first.line").alias("earlier")).unionByName(
-            tops.where("filed = 1 and other_first.first < first").select("line", F.col("other_first.line").alias("earlier"))), "first")
+            tops.where("filed and other_first.first < first").select("line", F.col("other_first.line").alias("earlier"))), "first")
     left = met.join(near, "line", "left_anti")
     before = met.select("entry", F.col("line").alias("earlier"), F.col("first").alias("earlier_first"), F.col("filed").alias("earlier_filed"),
                         *[F.col(c).alias(f"earlier_{c}") for c in ("letters_a", "letters_b")])
     rest = close(left.join(before, (left["entry"] == before["entry"]) & _similar_letters()
-                           & F.expr("earlier_first < first and filed + earlier_filed > 0")).select("line", "earlier"), "rest")
+                           & F.expr("earlier_first < first and (filed or earlier_filed)")).select("line", "earlier"), "rest")
     return (places.join(near.unionByName(rest), "line", "left_anti")
                   .groupBy("first.row_key").agg(F.collect_list("first.number").alias("kept")))
 

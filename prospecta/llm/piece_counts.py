@@ -13,6 +13,7 @@ its single bytes make sure that every word can be cut.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -88,12 +89,16 @@ def count_pieces(text: Column, tokenizer: str) -> Column:
     """Longest-match token count of a text column; 0 for NULL and empty texts.
     A special string of the vocabulary counts as one token."""
     @F.arrow_udf("long")
-    def count(texts: pa.Array) -> pa.Array:
-        totals = [np.zeros(0, np.int64)]
-        for _, counts, offsets in _counter(tokenizer).slices(texts):
-            sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-            totals.append(sums[offsets[1:]] - sums[offsets[:-1]])
-        return pa.array(np.concatenate(totals))
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = _counter(tokenizer)
+
+        def totals(texts: pa.Array) -> pa.Array:
+            found = [np.zeros(0, np.int64)]
+            for _, counts, offsets in counter.slices(texts):
+                sums = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+                found.append(sums[offsets[1:]] - sums[offsets[:-1]])
+            return pa.array(np.concatenate(found))
+        return counter.over(batches, totals)
     return count(text)
 
 

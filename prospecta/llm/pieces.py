@@ -17,7 +17,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from prospecta.llm.text_arrays import span_hashes, text_slices
+from prospecta.llm.text_arrays import freeing, span_hashes, text_slices
 
 BLANK, OTHER_SPACE, LETTER, NUMBER, SYMBOL = range(5)
 
@@ -27,8 +27,9 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
 # What may follow an apostrophe in a piece of its own, longest first where two fit.
 CONTRACTIONS = (b"re", b"ve", b"ll", b"s", b"t", b"m", b"d")
 
-# Distinct pieces whose ids a worker remembers; beyond it starts afresh.
-MEMORY_PIECES = 600_000
+# Memory for pieces whose ids a worker remembers, at most; beyond it starts
+# afresh. A piece takes its length and about PIECE_BYTES more.
+MEMORY_BYTES, PIECE_BYTES = 64 << 20, 100
 
 
 @cache
@@ -115,18 +116,20 @@ class PieceEncoder:
     def __init__(self, encode: Callable[[list[bytes]], Sequence[Sequence[int]]], special: dict[str, int]):
         self.encode = encode
         self.special = {text.encode(): i for text, i in special.items()}
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Free the memory of pieces seen so far, at the end of a task at the latest."""
         self.known: dict[bytes, int] = dict.fromkeys(self.special)
         self.ids = np.fromiter(self.special.values(), np.uint32)
         self.known.update({text: i for i, text in enumerate(self.special)})
         self.bounds = np.arange(len(self.special) + 1)
+        self.held = 0
 
     def _look_up(self, pieces: list[bytes]) -> np.ndarray:
         """Row of every piece in the table of known pieces."""
-        if len(self.known) > MEMORY_PIECES:
-            self._forget()
+        if self.held > MEMORY_BYTES:
+            self.forget()
         new = [p for p in pieces if p not in self.known]
         if new:
             coded = self.encode(new)
@@ -134,10 +137,20 @@ class PieceEncoder:
             flat = np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum()))
             base = len(self.bounds) - 1
             self.known.update(zip(new, range(base, base + len(new))))
+            self.held += sum(map(len, new)) + PIECE_BYTES * len(new)
             self.ids = np.concatenate([self.ids, flat])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
+    def over(self, batches: Iterator[pa.Array], use: Callable[[pa.Array], pa.Array]) -> Iterator[pa.Array]:
+        """``use`` of every batch of one task; pieces are forgotten at its end."""
+        def remembering() -> Iterator[pa.Array]:
+            try:
+                yield from map(use, batches)
+            finally:
+                self.forget()
+        return freeing(remembering())
+
     def _special_spans(self, raw: bytes, offsets: np.ndarray) -> list[tuple[int, int]]:
         spans = []
         for text in self.special:

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.llm.expressions import broadcast_if_small
-from prospecta.llm.text_arrays import ASCII_LOWER, SPACE, mix, span_hashes, text_slices, window_hashes, word_spans
+from prospecta.llm.text_arrays import ASCII_LOWER, SPACE, freeing, mix, span_hashes, text_slices, window_hashes, word_spans
 from prospecta.operators.graph import connected_components
 from prospecta.session import run_dir
 
@@ -79,7 +79,7 @@ def shingle_frequency(docs: DataFrame) -> np.ndarray:
     """Frequency class (0 to 127) of every slot: eight classes a doubling
     above the median slot."""
     counts = np.ones(FREQUENCY_SLOTS)
-    rows = docs.select("text").mapInArrow(_slot_counts, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    rows = docs.select("text").mapInArrow(lambda batches: freeing(_slot_counts(batches)), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
     found = rows.toArrow()
     counts[found["slot"].to_numpy()] = found["n"].to_numpy()
     return np.clip(8 * np.log2(counts / np.median(counts)), 0, 127).astype(np.uint8)
@@ -163,7 +163,7 @@ def _verified(run: _Run, docs: DataFrame, classes: DataFrame, pairs: DataFrame,
     needed = run.write(ends.join(classes, "set_key").select("set_key", "first.row_key"), f"{name}_needed")
     needed = broadcast_if_small(needed, 16)
     sets = (docs.join(needed, "row_key").select("set_key", "text")
-                .mapInArrow(_matching_sets, "set_key long, shingles array<long>"))
+                .mapInArrow(lambda batches: freeing(_matching_sets(batches)), "set_key long, shingles array<long>"))
     x = sets.select(F.col("set_key").alias("x"), F.col("shingles").alias("x_set"))
     y = sets.select(F.col("set_key").alias("y"), F.col("shingles").alias("y_set"))
     both = F.size(F.array_intersect("x_set", "y_set"))
@@ -186,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     frequency = shingle_frequency(docs)
     signatures = run.write(docs.mapInArrow(
-        lambda batches: _signatures(batches, frequency),
+        lambda batches: freeing(_signatures(batches, frequency)),
         "doc_id long, row_key long, n_shingles long, set_key long, group_key long, prefix array<long>, parity array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "signatures")
     filled = signatures.where("n_shingles > 0")
