@@ -83,7 +83,8 @@ def own_licenses(files: DataFrame, templates: dict[str, str], parts: Callable[[C
     spark, path = files.sparkSession, run_dir(files.sparkSession, "licenses")
     rows = _template_rows(templates)
     known = F.array(*[F.lit(t) for t in sorted({term for _, term in rows})])
-    texts = files.select("path", "text")
+    # Parts are told apart by the whole row, as several rows may share a path.
+    texts = files.select("path", "text", F.xxhash64("path", "text").alias("row"))
     used = (texts.select(F.explode(F.concat(F.array_intersect(_terms(F.col("text")), known), F.array(F.lit("")))).alias("term"))
                  .groupBy("term").agg(F.count("*").alias("files")))
     counts = {r["term"]: r["files"] for r in used.collect()}  # no more rows than template terms
@@ -101,17 +102,18 @@ def own_licenses(files: DataFrame, templates: dict[str, str], parts: Callable[[C
     # With fewer terms of a template, no part reaches the limit for any. Each term takes a character and a break.
     least = math.ceil(LEAST_SIMILARITY ** 2 * min(squares.values()) / rare ** 2 - 1e-9)
     lines = F.filter(parts(F.col("text")), lambda part: F.length(part) >= 2 * least - 1)
-    units = (texts.where(F.col("text").isNotNull()).select("path", F.posexplode(lines).alias("unit", "line"))
-                  .select("path", "unit", let(_terms(F.col("line")), lambda terms: F.struct(
+    units = (texts.where(F.col("text").isNotNull()).select("path", "row", F.posexplode(lines).alias("unit", "line"))
+                  .select("path", "row", "unit", let(_terms(F.col("line")), lambda terms: F.struct(
                       F.array_intersect(terms, known).alias("known"), F.size(terms).alias("n"))).alias("t"))
                   .where((F.size("t.known") >= LEAST_SIMILARITY ** 2 * F.greatest("t.n", F.lit(1))) & (F.size("t.known") >= least))
-                  .select("path", "unit", (F.col("t.n") - F.size("t.known")).alias("unknown"), F.explode("t.known").alias("term")))
+                  .select("path", "row", "unit", (F.col("t.n") - F.size("t.known")).alias("unknown"), F.explode("t.known").alias("term"))
+                  .dropDuplicates(["row", "unit", "term"]))
     own = F.broadcast(weights.select("term", F.col("weight").alias("own")).distinct())
-    lengths = (units.join(own, "term").groupBy("path", "unit")
+    lengths = (units.join(own, "term").groupBy("row", "unit")
                     .agg(F.sqrt(F.sum(F.col("own") ** 2) + F.first("unknown") * rare ** 2).alias("length")))
-    products = (units.join(templates_by_term, "term").groupBy("path", "unit", "license")
+    products = (units.join(templates_by_term, "term").groupBy("path", "row", "unit", "license")
                      .agg((F.sum(F.col("weight") ** 2) / F.first("norm")).alias("product")))
-    best = (products.join(lengths, ["path", "unit"]).withColumn("similarity", F.col("product") / F.col("length"))
+    best = (products.join(lengths, ["row", "unit"]).withColumn("similarity", F.col("product") / F.col("length"))
                     .where(F.col("similarity") >= LEAST_SIMILARITY)
                     .groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("best")))
     best.select("path", F.substring_index("best.license", "+", 1).alias("license"), "best.similarity").write.parquet(path)
@@ -125,8 +127,11 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] = NOTICES) -> Data
 
     Files without any have NULL there, as have files with a NULL path. Of
     several licence files in one directory the best match counts, and of equal
-    ones the last in the alphabet.
+    ones the last in the alphabet. Rows that share a path are one file, whose
+    best match counts; each of them is returned. Columns of ``files`` named
+    like one of the results are replaced. An empty table gives no rows.
     """
+    files = files.drop("license", "similarity", "license_path")
     own = (own_licenses(files, templates).unionByName(own_licenses(files, license_texts(), blocks_and_text))
            .groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("best")).select("path", "best.license", "best.similarity"))
     folder = F.regexp_replace("path", "[^/]*$", "")

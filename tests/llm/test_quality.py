@@ -61,6 +61,36 @@ def test_full_texts_and_headers_are_recognised(spark):
     assert got == {"b/LICENSE": "BSD-3-Clause", "b/src/x.c": "BSD-3-Clause", "m.py": "MIT", "a.c": "Apache-2.0", "g/COPYING": "GPL-3.0"}
 
 
+def test_repeated_rows_and_taken_names(spark):
+    near = "Released under the MIT License by people who like long extra words here."
+    rows = [("a/x.py", near), ("a/y.py", "plain words"), ("b/LICENSE", licenses.NOTICES["MIT"])]
+    scan = lambda files: licenses.scan_licenses(spark.createDataFrame([(*f, "old", 1) for f in files], "path string, text string, license string, similarity int"))
+    once, often = scan(rows), scan(rows + [rows[0], rows[2], ("a/x.py", "other words")] * 3)
+    assert once.columns == ["path", "text", "license", "similarity", "license_path"] and often.count() == 12
+    assert {(r.path, r.license) for r in often.collect()} == {(r.path, r.license) for r in once.collect()} == {
+        ("a/x.py", None), ("a/y.py", None), ("b/LICENSE", "MIT")}
+    assert max(r.similarity or 0 for r in often.collect()) <= 1 + 1e-9
+    assert scan([rows[0]]).limit(0).count() == 0
+
+
+def test_stages_take_odd_rows_and_empty_tables(spark, sf01):
+    """All texts are made up. Names that stages use inside are taken by other columns."""
+    long = " ".join(f"w{i}" for i in range(60_000))
+    good = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, good), (1, good), (2, good), (3, None), (None, long), (4, ""), (5, long + " more"), (6, " \n\n"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "a", "b", 5, None) for i, t in rows],
+                                 "doc_id long, text string, row_key string, license string, n_chars long, component_id int")
+    for name, stage in corpus_pipeline.STAGES:
+        left, none = stage(spark, docs, sf01), stage(spark, docs.limit(0), sf01)
+        assert none.count() == 0, name
+        if name != corpus_pipeline.STAGES[-1][0]:
+            assert left.columns == docs.columns and {r.doc_id for r in left.collect()} <= {r[0] for r in rows}, name
+        else:
+            assert left.count() == len(rows)
+    one = corpus_pipeline.keep_one_of_each_group(spark, docs, sf01).where("text is not null and text like 'word0 %'")
+    assert [r.doc_id for r in one.collect()] == [1]
+
+
 def test_stages_keep_the_columns_and_shrink_the_corpus(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     rows = docs.count()
