@@ -77,18 +77,29 @@ def _template_rows(templates: dict[str, str]) -> list[tuple[str, str]]:
             for term in sorted({w.lower() for w in re.split(WORD_BREAKS, text) if w})]
 
 
-def own_licenses(files: DataFrame, templates: dict[str, str], parts: Callable[[Column], Column] = lines_and_text) -> DataFrame:
+def _known(terms: list[str]) -> Callable[[Column], Column]:
+    """Function that keeps the entries of an array that are among ``terms``. The
+    list of literals becomes one hash set, built once."""
+    return lambda words: F.filter(words, lambda word: word.isin(terms))
+
+
+def term_counts(files: DataFrame, terms: list[str]) -> dict[str, int]:
+    """In how many rows each of ``terms`` occurs; under '', the number of rows."""
+    found = F.concat(_known(terms)(_terms(F.col("text"))), F.array(F.lit("")))
+    used = files.select(F.explode(found).alias("term")).groupBy("term").agg(F.count("*").alias("files"))
+    return {r["term"]: r["files"] for r in used.collect()}  # no more rows than terms
+
+
+def own_licenses(files: DataFrame, templates: dict[str, str], counts: dict[str, int],
+                 parts: Callable[[Column], Column] = lines_and_text) -> DataFrame:
     """``path``, ``license`` and ``similarity`` of the best notice in each file
-    that has one. ``parts`` gives what of a text is compared with the templates."""
+    that has one. ``counts`` come from :func:`term_counts`, and ``parts`` gives
+    what of a text is compared with the templates."""
     spark, path = files.sparkSession, run_dir(files.sparkSession, "licenses")
     rows = _template_rows(templates)
-    known = F.array(*[F.lit(t) for t in sorted({term for _, term in rows})])
+    known = _known(sorted({term for _, term in rows}))
     # Parts are told apart by the whole row, as several rows may share a path.
     texts = files.select("path", "text", F.xxhash64("path", "text").alias("row"))
-    used = (texts.select(F.explode(F.concat(F.array_intersect(_terms(F.col("text")), known), F.array(F.lit("")))).alias("term"))
-                 .groupBy("term").agg(F.count("*").alias("files")))
-    counts = {r["term"]: r["files"] for r in used.collect()}  # no more rows than template terms
-    # The empty term is in every file, so its count is the number of files.
     n_files = counts.get("", 0)
     weigh = lambda used_in: math.log((n_files + 1) / (used_in + 1)) + 1
     weights = spark.createDataFrame([(name, term, weigh(counts.get(term, 0))) for name, term in rows],
@@ -102,10 +113,10 @@ def own_licenses(files: DataFrame, templates: dict[str, str], parts: Callable[[C
     # With fewer terms of a template, no part reaches the limit for any. Each term takes a character and a break.
     least = math.ceil(LEAST_SIMILARITY ** 2 * min(squares.values()) / rare ** 2 - 1e-9)
     lines = F.filter(parts(F.col("text")), lambda part: F.length(part) >= 2 * least - 1)
-    units = (texts.where(F.col("text").isNotNull()).select("path", "row", F.posexplode(lines).alias("unit", "line"))
-                  .select("path", "row", "unit", let(_terms(F.col("line")), lambda terms: F.struct(
-                      F.array_intersect(terms, known).alias("known"), F.size(terms).alias("n"))).alias("t"))
-                  .where((F.size("t.known") >= LEAST_SIMILARITY ** 2 * F.greatest("t.n", F.lit(1))) & (F.size("t.known") >= least))
+    # Chosen inside the array: as a filter on rows, Spark would split every part into terms again for each test.
+    scored = F.transform(lines, lambda part: let(_terms(part), lambda terms: F.struct(known(terms).alias("known"), F.size(terms).alias("n"))))
+    likely = F.filter(scored, lambda t: (F.size(t["known"]) >= LEAST_SIMILARITY ** 2 * F.greatest(t["n"], F.lit(1))) & (F.size(t["known"]) >= least))
+    units = (texts.where(F.col("text").isNotNull()).select("path", "row", F.posexplode(likely).alias("unit", "t"))
                   .select("path", "row", "unit", (F.col("t.n") - F.size("t.known")).alias("unknown"), F.explode("t.known").alias("term"))
                   .dropDuplicates(["row", "unit", "term"]))
     own = F.broadcast(weights.select("term", F.col("weight").alias("own")).distinct())
@@ -113,7 +124,8 @@ def own_licenses(files: DataFrame, templates: dict[str, str], parts: Callable[[C
                     .agg(F.sqrt(F.sum(F.col("own") ** 2) + F.first("unknown") * rare ** 2).alias("length")))
     products = (units.join(templates_by_term, "term").groupBy("path", "row", "unit", "license")
                      .agg((F.sum(F.col("weight") ** 2) / F.first("norm")).alias("product")))
-    best = (products.join(lengths, ["row", "unit"]).withColumn("similarity", F.col("product") / F.col("length"))
+    # Rounded, as the last digits of a sum depend on its order and would decide ties.
+    best = (products.join(lengths, ["row", "unit"]).withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
                     .where(F.col("similarity") >= LEAST_SIMILARITY)
                     .groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("best")))
     best.select("path", F.substring_index("best.license", "+", 1).alias("license"), "best.similarity").write.parquet(path)
@@ -132,7 +144,9 @@ def scan_licenses(files: DataFrame, templates: dict[str, str] = NOTICES) -> Data
     like one of the results are replaced. An empty table gives no rows.
     """
     files = files.drop("license", "similarity", "license_path")
-    own = (own_licenses(files, templates).unionByName(own_licenses(files, license_texts(), blocks_and_text))
+    full = license_texts()
+    counts = term_counts(files, sorted({term for _, term in _template_rows(templates) + _template_rows(full)}))
+    own = (own_licenses(files, templates, counts).unionByName(own_licenses(files, full, counts, blocks_and_text))
            .groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("best")).select("path", "best.license", "best.similarity"))
     folder = F.regexp_replace("path", "[^/]*$", "")
     by_folder = (own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("folder"))
