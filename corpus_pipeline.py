@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, folder)``, where ``folder`` holds the tables
 it learns from or compares with, and returns the documents that stay. The
 result is written as Parquet and read again as the next stage's documents.
+
+Rows may lack an id or a text, repeat, or tie. A NULL or empty text fails the
+first stage. Of equal rows one stays in the stage for near-duplicates, where a
+tie goes to the lowest id. Other columns come along under any name. An empty
+table gives an empty table.
 """
 
 from __future__ import annotations
