@@ -128,6 +128,32 @@ def test_a_copy_is_found_when_outer_documents_hold_its_halves(spark):
     assert {(r.doc_id, r.other_id) for r in found} >= planted
 
 
+def test_changed_copies_are_found_when_outer_documents_hold_parts(spark):
+    rnd = random.Random(12)
+    text = lambda n: [f"w{rnd.randrange(10 ** 6)}" for _ in range(n)]
+    rows, planted = [], set()
+    for i in range(0, 400, 10):
+        copy = text(60)
+        changed = near_copies(rnd, copy, 5).split()
+        parts = [copy[:32], copy[28:], copy, changed, copy[:32], copy[28:]]
+        rows += [(i + k, " ".join(text(40) + part + text(40))) for k, part in enumerate(parts)]
+        planted.add((i + 3, i + 2))
+    found = {(r.doc_id, r.other_id) for r in passages.repeated_passages(frame(spark, rows)).collect()}
+    assert found <= planted
+    assert len(found) >= 36
+
+
+def test_rows_that_share_an_id_keep_their_own_passages(spark):
+    rnd = random.Random(13)
+    text = lambda n: [f"w{rnd.randrange(10 ** 6)}" for _ in range(n)]
+    shared = text(60)
+    rows = [(7, " ".join(text(20) + shared)), (7, " ".join(text(90))), (8, " ".join(shared + text(30))), (9, " ".join(text(70)))]
+    rows += rows[:1]
+    for parts in (1, 3):
+        found = passages.repeated_passages(frame(spark, rows).repartition(parts)).collect()
+        assert {frozenset(((r.doc_id, r.start), (r.other_id, r.other_start))) for r in found} == {frozenset(((7, 20), (8, 0)))}
+
+
 def test_changed_passages_are_found_at_every_length_and_share(spark):
     rnd = random.Random(9)
     text = lambda n: [f"w{rnd.randrange(10 ** 6)}" for _ in range(n)]
