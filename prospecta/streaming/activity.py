@@ -1,88 +1,51 @@
 """Last activity per prospect kept current over the lifecycle stream.
 
-No message is dropped for lateness: the state keeps the newest message per
-(prospect, kind) as a max-aggregate, so an old message arriving late can
-only lose to a newer one, exactly as in the batch job.
+No message is dropped for lateness: the newest message per prospect, deal and
+kind is kept, so an old message arriving late can only lose to a newer one,
+exactly as in the batch job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.functions import madrid_from_utc
-from prospecta.operators.loading import VersionedTable, merge_upsert
-from prospecta.plans.lifecycle import ID, P, TS, with_prospect
-from prospecta.rules import CLOSED, CREATED
+from prospecta.plans.lifecycle import P
+from prospecta.rules import CLOSED, CREATED, KINDS
 from prospecta.session import run_dir
-from prospecta.streaming.state import AggregateTable, read_stream
-
-
-def _newest() -> F.Column:
-    return F.struct(F.col(TS).isNull().alias("n"), F.col(TS).alias("t"), F.col(ID).alias("i"),
-                    F.col("opportunity_number").alias("o"))
-
-
-class ActivityState:
-    def __init__(self, spark: SparkSession, folder: str):
-        self.latest = AggregateTable(spark, f"{folder}/latest", [P, "event_kind"], {"m": "max"})
-        self.close_by_opp = AggregateTable(spark, f"{folder}/close_by_opp", ["opportunity_number"],
-                                           {"m": "max"})
-        self.own_close = AggregateTable(spark, f"{folder}/own_close", [P], {"t": "max"})
-        self.orphan_close = AggregateTable(spark, f"{folder}/orphan_close", ["opportunity_number"],
-                                           {"t": "max", "seen": "max"})
-        self.bridge = AggregateTable(spark, f"{folder}/bridge", ["opportunity_number", P], {"seen": "max"})
-        self.result = VersionedTable(spark, f"{folder}/result")
-
-    def apply(self, batch: DataFrame) -> None:
-        ev = with_prospect(batch).persist()
-        closes = ev.where(F.col("event_kind") == CLOSED)
-        latest = self.latest.merge(ev.where(F.col(P).isNotNull() & (F.col("event_kind") != CLOSED))
-                                     .groupBy(P, "event_kind").agg(F.max(_newest()).alias("m")))
-        by_opp = self.close_by_opp.merge(closes.groupBy("opportunity_number").agg(F.max(_newest()).alias("m")))
-        own = self.own_close.merge(closes.where(F.col(P).isNotNull()).groupBy(P).agg(F.max(TS).alias("t")))
-        orphan = self.orphan_close.merge(closes.where(F.col(P).isNull()).groupBy("opportunity_number")
-                                               .agg(F.max(TS).alias("t"), F.lit(1).alias("seen")))
-        bridge = self.bridge.merge(ev.where((F.col("event_kind") == CREATED) & F.col(P).isNotNull())
-                                     .select("opportunity_number", P).distinct().withColumn("seen", F.lit(1)))
-        touched = (ev.where(F.col(P).isNotNull()).select(P)
-                     .unionByName(bridge.join(closes.select("opportunity_number").distinct(),
-                                              "opportunity_number", "left_semi").select(P))
-                     .distinct())
-        fresh = activity_of(latest.join(touched, P, "left_semi"), by_opp, own, orphan, bridge)
-        previous = self.result.read() if self.result.exists() else None
-        self.result.write(fresh if previous is None else merge_upsert(previous, fresh, [P]))
-        ev.unpersist()
-
-
-def activity_of(latest: DataFrame, by_opp: DataFrame, own: DataFrame, orphan: DataFrame,
-                bridge: DataFrame) -> DataFrame:
-    """Last activity in local time from the aggregate state."""
-    created = latest.where(F.col("event_kind") == CREATED).select(
-        P, F.col("m.o").alias("opportunity_number"))
-    # The newest message of a kind only counts with its own time: a NULL
-    # newest time hides older times of that kind.
-    kind_times = latest.where(~F.col("m.n")).groupBy(P).agg(F.max("m.t").alias("kinds_t"))
-    close_t = by_opp.select("opportunity_number", F.when(~F.col("m.n"), F.col("m.t")).alias("close_t"))
-    orphan_t = (orphan.join(bridge, "opportunity_number").groupBy(P).agg(F.max("t").alias("orphan_t")))
-    out = (created.join(close_t, "opportunity_number", "left")
-                  .join(kind_times, P, "left")
-                  .join(own.withColumnRenamed("t", "own_t"), P, "left")
-                  .join(orphan_t, P, "left"))
-    return out.select(P, madrid_from_utc(F.greatest("kinds_t", "close_t", "own_t", "orphan_t"))
-                      .alias("dh_last_modification"))
+from prospecta.streaming.state import BATCH_BYTES, DEAL, keep_current
+
+
+def _own_time(newest: str) -> Column:
+    """Time of a newest message. A missing one hides the older times of its kind."""
+    return F.when(~F.col(f"{newest}.undated"), F.col(f"{newest}.at"))
+
+
+def activity_of(own: DataFrame, messages: DataFrame) -> DataFrame:
+    """Last activity in local time of the prospects in ``own`` with a created
+    message; ``messages`` hold the closes of their deals."""
+    kind = F.col("event_kind")
+    own = own.where(F.col(P).isNotNull())
+    kinds = [k for k in KINDS if k != CLOSED]
+    prospects = own.groupBy(P).agg(
+        F.max(F.when(kind == CREATED, F.struct("newest", DEAL))).alias("created"),
+        *[F.max(F.when(kind == k, F.col("newest"))).alias(k) for k in kinds],
+        F.max(F.when(kind == CLOSED, F.col("latest"))).alias("own_close"))
+    closes = messages.where(kind == CLOSED).groupBy(DEAL).agg(
+        F.max("newest").alias("close"), F.max(F.when(F.col(P).isNull(), F.col("latest"))).alias("orphan_close"))
+    # A close without a prospect id counts for every prospect of its deal.
+    orphans = (own.where(kind == CREATED).select(P, DEAL).distinct().join(closes.where("orphan_close is not null"), DEAL)
+                  .groupBy(P).agg(F.max("orphan_close").alias("orphan_close")))
+    out = (prospects.where(F.col("created").isNotNull()).withColumn(DEAL, F.col(f"created.{DEAL}"))
+                    .join(closes.select(DEAL, "close"), DEAL, "left").join(orphans, P, "left"))
+    times = [_own_time(k) for k in [*kinds, "close"]]
+    return out.select(P, madrid_from_utc(F.greatest(*times, "own_close", "orphan_close")).alias("dh_last_modification"))
 
 
 def run_activity_stream(spark: SparkSession, root: str, folder: str,
-                        max_files_per_trigger: int = 1) -> DataFrame:
-    state = ActivityState(spark, folder)
-    query = (read_stream(spark, root, "crm_events", max_files_per_trigger)
-             .writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True)
-             .foreachBatch(lambda df, _: state.apply(df))
-             .start())
-    query.awaitTermination()
-    return state.result.read()
+                        max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    return keep_current(spark, root, folder, activity_of, max_bytes_per_trigger)
 
 
 def streaming_last_activity(spark: SparkSession, root: str) -> DataFrame:

@@ -5,68 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospecta.operators.loading import VersionedTable, merge_upsert
 from prospecta.plans.funnel import status_expr
-from prospecta.plans.lifecycle import ID, P, TS, with_prospect
+from prospecta.plans.lifecycle import P
 from prospecta.rules import CLOSED, CREATED, KINDS
 from prospecta.session import run_dir
-from prospecta.streaming.state import AggregateTable, read_stream
+from prospecta.streaming.state import BATCH_BYTES, DEAL, keep_current
 
-BITS = {k: 1 << i for i, k in enumerate(KINDS)}
 
-
-class StatusState:
-    """State of the funnel stage: per prospect the kinds seen and the deal of
-    its newest created message, and the deals with a close."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.prospects = AggregateTable(spark, f"{folder}/prospects", [P], {"bits": "bit_or", "created": "max"})
-        self.closed = AggregateTable(spark, f"{folder}/closed", ["opportunity_number"], {"closed": "max"})
-        self.result = VersionedTable(spark, f"{folder}/result")
-
-    def apply(self, batch: DataFrame) -> None:
-        ev = with_prospect(batch).persist()
-        bit = F.lit(0)
-        for k, b in BITS.items():
-            bit = F.when(F.col("event_kind") == k, F.lit(b)).otherwise(bit)
-        newest = F.struct(F.col(TS).isNull().alias("undated"), F.col(TS).alias("at"), F.col(ID).alias("id"),
-                          F.col("opportunity_number").alias("deal"))
-        prospects = self.prospects.merge(
-            ev.where(F.col(P).isNotNull()).groupBy(P)
-              .agg(F.bit_or(bit).alias("bits"), F.max(F.when(F.col("event_kind") == CREATED, newest)).alias("created")))
-        closes = ev.where(F.col("event_kind") == CLOSED).select("opportunity_number").distinct()
-        closed = self.closed.merge(closes.withColumn("closed", F.lit(1)))
-        deals = prospects.select(P, F.col("created.deal").alias("opportunity_number"))
-        touched = (ev.where(F.col(P).isNotNull()).select(P)
-                     .unionByName(deals.join(closes, "opportunity_number", "left_semi").select(P)).distinct())
-        fresh = status_of(prospects.join(touched, P, "left_semi"), closed)
-        previous = self.result.read() if self.result.exists() else None
-        self.result.write(fresh if previous is None else merge_upsert(previous, fresh, [P]))
-        ev.unpersist()
-
-
-def status_of(prospects: DataFrame, closed: DataFrame) -> DataFrame:
-    """Funnel stage from the aggregate state, for prospects with a created message."""
-    known = (prospects.where(F.col("created").isNotNull()).withColumn("opportunity_number", F.col("created.deal"))
-                      .join(closed, "opportunity_number", "left"))
-    present = {kind: (F.col("bits").bitwiseAND(b)) != 0 for kind, b in BITS.items()}
-    present[CLOSED] = F.col("closed").isNotNull()
-    return known.select(P, status_expr(present).alias("prospect_status"))
+def status_of(own: DataFrame, messages: DataFrame) -> DataFrame:
+    """Funnel stage of the prospects in ``own`` with a created message; a close
+    counts if it is in ``messages`` and names the deal of the newest of these."""
+    kind = F.col("event_kind")
+    prospects = own.where(F.col(P).isNotNull()).groupBy(P).agg(
+        F.max(F.when(kind == CREATED, F.struct("newest", DEAL))).alias("created"),
+        *[F.max(kind == k).alias(k) for k in KINDS if k != CLOSED])
+    closed = messages.where(kind == CLOSED).select(DEAL).distinct().withColumn(CLOSED, F.lit(True))
+    known = prospects.where(F.col("created").isNotNull()).withColumn(DEAL, F.col(f"created.{DEAL}")).join(closed, DEAL, "left")
+    return known.select(P, status_expr({k: F.col(k) for k in KINDS}).alias("prospect_status"))
 
 
 def run_status_stream(spark: SparkSession, root: str, folder: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Consume the lifecycle stream available now into the state under
-    ``folder`` (checkpoint, state and result live there; rerunning resumes)
+    ``folder`` (checkpoint, messages and result live there; rerunning resumes)
     and return the result table."""
-    state = StatusState(spark, folder)
-    query = (read_stream(spark, root, "crm_events", max_files_per_trigger)
-             .writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-             .trigger(availableNow=True)
-             .foreachBatch(lambda df, _: state.apply(df))
-             .start())
-    query.awaitTermination()
-    return state.result.read()
+    return keep_current(spark, root, folder, status_of, max_bytes_per_trigger)
 
 
 def streaming_prospect_status(spark: SparkSession, root: str) -> DataFrame:

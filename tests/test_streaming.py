@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from prospecta.plans import reference_sql
 from prospecta.sources import read_source
+from prospecta.streaming.activity import run_activity_stream
 from prospecta.streaming.lead_ingest import run_lead_ingest
 from prospecta.streaming.status import run_status_stream
 
@@ -35,3 +37,25 @@ def test_lead_ingest_is_exactly_once_across_restarts(spark, sf001):
     second = run_lead_ingest(spark, sf001, folder).count()
     assert first == second
     assert_same(run_lead_ingest(spark, sf001, folder), sf001, reference_sql("streaming_lead_ingest"))
+
+
+def batches(folder: str) -> int:
+    return sum(name.isdigit() for name in os.listdir(f"{folder}/checkpoint/commits"))
+
+
+def test_many_small_files_are_few_batches(spark, sf001):
+    root, state = (tempfile.mkdtemp(prefix=f"prospecta-{n}-") for n in ("src", "state"))
+    read_source(spark, sf001, "crm_events").repartition(6).write.parquet(f"{root}/crm_events.parquet")
+    assert_same(run_activity_stream(spark, root, state), sf001, reference_sql("prospect_last_activity"))
+    assert batches(state) == 1
+
+
+def test_activity_stream_upserts_late_messages_over_several_batches(spark, sf001):
+    root, state = (tempfile.mkdtemp(prefix=f"prospecta-{n}-") for n in ("src", "state"))
+    events = read_source(spark, sf001, "crm_events")
+    newest_first = events.where("event_kind = 'opportunity_closed' or event_id % 3 = 0")
+    newest_first.repartition(3).write.parquet(f"{root}/crm_events.parquet")
+    run_activity_stream(spark, root, state, 1000)
+    assert batches(state) == 3
+    events.repartition(2).write.mode("append").parquet(f"{root}/crm_events.parquet")
+    assert_same(run_activity_stream(spark, root, state), sf001, reference_sql("prospect_last_activity"))
