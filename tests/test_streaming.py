@@ -59,3 +59,10 @@ def test_activity_stream_upserts_late_messages_over_several_batches(spark, sf001
     assert batches(state) == 3
     events.repartition(2).write.mode("append").parquet(f"{root}/crm_events.parquet")
     assert_same(run_activity_stream(spark, root, state), sf001, reference_sql("prospect_last_activity"))
+
+
+def test_status_stream_takes_many_small_files_in_one_batch(spark, sf001):
+    root, state = (tempfile.mkdtemp(prefix=f"prospecta-{n}-") for n in ("src", "state"))
+    read_source(spark, sf001, "crm_events").repartition(6).write.parquet(f"{root}/crm_events.parquet")
+    assert_same(run_status_stream(spark, root, state), sf001, reference_sql("prospect_funnel_status"))
+    assert batches(state) == 1
