@@ -66,3 +66,12 @@ def test_status_stream_takes_many_small_files_in_one_batch(spark, sf001):
     read_source(spark, sf001, "crm_events").repartition(6).write.parquet(f"{root}/crm_events.parquet")
     assert_same(run_status_stream(spark, root, state), sf001, reference_sql("prospect_funnel_status"))
     assert batches(state) == 1
+
+
+def test_lead_ingest_takes_many_small_files_in_few_batches(spark, sf001):
+    root, leads = (tempfile.mkdtemp(prefix=f"prospecta-{n}-") for n in ("src", "leads"))
+    for name in ("inbound_calls", "outbound_calls", "contact_centre_calls", "web_forms"):
+        read_source(spark, sf001, name).repartition(6).write.parquet(f"{root}/{name}.parquet")
+    assert_same(run_lead_ingest(spark, root, leads), sf001, reference_sql("streaming_lead_ingest"))
+    # De-duplication may add a batch without rows.
+    assert batches(leads) <= 2
