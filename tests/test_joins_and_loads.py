@@ -12,7 +12,9 @@ from prospecta.operators.ledger import (
     LEDGER_SCHEMA, ledger_fail, ledger_start, ledger_succeed, ledger_sweep,
 )
 from prospecta.operators.loading import DuplicateKeys, merge_upsert, newer_than_mark, sync_schema
+from prospecta.plans import loads
 from prospecta.plans.attribution import lookback_pairs
+from prospecta.sources import read_source
 
 
 def test_in_force_bounds(spark):
@@ -168,3 +170,14 @@ def test_incremental_load_equals_full_load_when_activity_moves_forward(spark, sf
     assert a.columns == b.columns
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_parts_of_the_log_by_load_stamp_read_only_the_columns_asked_for(spark, sf001):
+    events = read_source(spark, sf001, "crm_events")
+    done, rest = loads.delivered_by(events)
+    assert done.count() + rest.count() == events.count()
+    plan = done.select("event_id")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "ownership" not in plan
+    # De-duplicated, they are the same messages.
+    for part, distinct in zip((done, rest), loads.split_by_load_stamp(events)):
+        assert part.select("event_id").distinct().count() == distinct.count()
