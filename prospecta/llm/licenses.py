@@ -119,6 +119,9 @@ def own_licenses(files: DataFrame, templates: dict[str, str], counts: dict[str,
     units = (texts.where(F.col("text").isNotNull()).select("path", "row", F.posexplode(likely).alias("unit", "t"))
                   .select("path", "row", "unit", (F.col("t.n") - F.size("t.known")).alias("unknown"), F.explode("t.known").alias("term"))
                   .dropDuplicates(["row", "unit", "term"]))
+    # Written, since the lengths and the products both read it and would each split every text into terms.
+    units.write.parquet(f"{path}/units")
+    units = spark.read.parquet(f"{path}/units")
     own = F.broadcast(weights.select("term", F.col("weight").alias("own")).distinct())
     lengths = (units.join(own, "term").groupBy("row", "unit")
                     .agg(F.sqrt(F.sum(F.col("own") ** 2) + F.first("unknown") * rare ** 2).alias("length")))
@@ -128,8 +131,8 @@ def own_licenses(files: DataFrame, templates: dict[str, str], counts: dict[str,
     best = (products.join(lengths, ["row", "unit"]).withColumn("similarity", F.round(F.col("product") / F.col("length"), 6))
                     .where(F.col("similarity") >= LEAST_SIMILARITY)
                     .groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("best")))
-    best.select("path", F.substring_index("best.license", "+", 1).alias("license"), "best.similarity").write.parquet(path)
-    return spark.read.parquet(path)
+    best.select("path", F.substring_index("best.license", "+", 1).alias("license"), "best.similarity").write.parquet(f"{path}/best")
+    return spark.read.parquet(f"{path}/best")
 
 
 def scan_licenses(files: DataFrame, templates: dict[str, str] = NOTICES) -> DataFrame:

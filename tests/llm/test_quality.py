@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from prospecta.llm import licenses, pairwise_quality, quality_rules
 
@@ -61,6 +63,19 @@ def test_full_texts_and_headers_are_recognised(spark):
     assert got == {"b/LICENSE": "BSD-3-Clause", "b/src/x.c": "BSD-3-Clause", "m.py": "MIT", "a.c": "Apache-2.0", "g/COPYING": "GPL-3.0"}
 
 
+def test_each_text_is_compared_once(spark):
+    files = spark.createDataFrame([(f"{i}.py", licenses.NOTICES["MIT"]) for i in range(20)], "path string, text string")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def parts(text):
+        seen.add(1)
+        return [text]
+
+    assert licenses.own_licenses(files, licenses.NOTICES, {"": 20}, parts).count() == 20
+    assert seen.value == 20
+
+
 def test_repeated_rows_and_taken_names(spark):
     near = "Released under the MIT License by people who like long extra words here."
     rows = [("a/x.py", near), ("a/y.py", "plain words"), ("b/LICENSE", licenses.NOTICES["MIT"])]
