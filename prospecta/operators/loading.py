@@ -83,10 +83,12 @@ def merge_upsert(target: DataFrame, delta: DataFrame, keys: list[str],
     Matched rows are replaced whole, new rows inserted, nothing deleted.
     A delta holding two different rows for one key is rejected first, so
     the merge is deterministic and merging the same delta twice gives the
-    same result. Exact copies in the delta count once.
+    same result. Exact copies in the delta count once. A caller that has made
+    sure that no key repeats passes False for ``check_delta`` and saves a
+    shuffle of the whole delta.
     """
-    delta = delta.distinct()
     if check_delta:
+        delta = delta.distinct()
         assert_unique(delta, keys, "merge delta")
     delta = delta.select(*target.columns) if set(delta.columns) == set(target.columns) else delta
     # NULL keys match each other, so merging a delta again changes nothing.

@@ -83,24 +83,26 @@ LEAD_OUT = ["source_table", "campaign_name", "id_easy_code", "dh_campaign_entry"
 
 def _first_lead_from(probes: DataFrame, leads: DataFrame) -> DataFrame:
     """Each row of ``probes`` (``id_prospect``, ``code``, ``at``) with the first
-    of the ``leads`` (``code``, ``at``, ``lead``) of its code that entered at
-    ``at`` or later; NULL if there is none.
-
-    No pair of prospect and lead is built. Rows are sorted within one code and
-    day, so a code that many rows share is spread over its days. If that day
-    has no later lead, the next day that has one gives it; those are looked up
-    in a table of one row per code and day.
+    of the ``leads`` (``code``, ``at``, ``lead``, one row per code and time) of
+    its code that entered at ``at`` or later; NULL if there is none.
+
+    No pair of prospect and lead is built, and only times are sorted; the lead
+    itself is looked up at the end. Rows are sorted within one code and day, so
+    a code that many rows share is spread over its days. If that day has no
+    later lead, the next day that has one gives it; those are looked up in a
+    table of one row per code and day.
     """
-    points = (leads.groupBy("code", "at").agg(F.min("lead").alias("lead")).withColumn(P, F.lit(None).cast("long"))
-                   .unionByName(probes.withColumn("lead", F.lit(None).cast(leads.schema["lead"].dataType)))
+    points = (leads.select(F.lit(None).cast("long").alias(P), "code", "at", F.col("at").alias("entry"))
+                   .unionByName(probes.withColumn("entry", F.lit(None).cast(leads.schema["at"].dataType)))
                    .withColumn("day", F.to_date("at")))
     later = Window.partitionBy("code", "day").orderBy(F.desc("at"), F.asc_nulls_first(P))
-    same_day = (points.withColumn("own", F.last("lead", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, 0)))
+    same_day = (points.withColumn("own", F.last("entry", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, 0)))
                       .where(F.col(P).isNotNull()).select(P, "code", "day", "own"))
     following = Window.partitionBy("code").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = (points.groupBy("code", "day").agg(F.min("lead").alias("first"))
+    days = (points.groupBy("code", "day").agg(F.min("entry").alias("first"))
                   .select("code", "day", F.last("first", ignorenulls=True).over(following).alias("next")))
-    return same_day.join(days, ["code", "day"]).select(P, F.coalesce("own", "next").alias("lead"))
+    found = same_day.join(days, ["code", "day"]).select(P, "code", F.coalesce("own", "next").alias("at"))
+    return found.join(leads, ["code", "at"], "left").select(P, "lead")
 
 
 def source_attribution(prospects: DataFrame, leads: DataFrame, rules: LeadRules = LEADS) -> DataFrame:
@@ -127,7 +129,9 @@ def source_attribution(prospects: DataFrame, leads: DataFrame, rules: LeadRules
     origin = F.col("lead.ds_origin")
     blank_origin = origin.isNull() | (origin == "") | (origin == " ")
     coded = usable.where((F.col("code") != 0) & F.col("at").isNotNull() & ~acd.isin(*rules.excluded_acd_ids)
-                         & ~F.col("lead.channel_cdm").like(rules.recall_pattern)).select("code", "at", "lead")
+                         & ~F.col("lead.channel_cdm").like(rules.recall_pattern))
+    # Written, since both the search and the look-up read it.
+    coded = materialise(coded.groupBy("code", "at").agg(F.min("lead").alias("lead")), prospects.sparkSession, "first_leads")
     named = (usable.where(F.col("id_prospect").isNotNull()
                           & ~(acd.isin(*rules.rule2_excluded_blank_origin_acd_ids) & blank_origin))
                    .groupBy(F.col("id_prospect").alias(P)).agg(F.min("lead").alias("lead_2")))

@@ -288,7 +288,11 @@ def current_state(events: DataFrame, costs: DataFrame | None = None,
     """
     ev = with_json_fields(with_prospect(events))
     t = tables or prospect_tables(ev)
-    st = prospect_stages(ev, t)
+    # Only the deal numbers travel to the closes and back: the wide summary meets all else by prospect.
+    deals = latest_by_kind(ev, {CREATED: ["opportunity_number"]}).select(P, F.col(f"{CREATED}.opportunity_number").alias("opportunity_number"))
+    deal_closes = deals.join(t.opps.select("opportunity_number", CLOSED), "opportunity_number").select(P, CLOSED)
+    st = (t.summary.withColumn("opportunity_number", F.col(f"{CREATED}.opportunity_number"))
+                   .join(t.via_deal, P, "left").join(deal_closes, P, "left"))
     inline = costs is None
     if inline:
         # One consumer of the per-prospect summary: cost columns are
