@@ -43,6 +43,8 @@ SEGMENTS = MOST_EDITS + 1
 # A character that isn't white space, in the syntax of both Python and Java.
 VISIBLE = r"[^\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 
+# Lines that a task files before it hands them on, so that it never holds those of many documents.
+FILED_AT_ONCE = 4096
 FILED = ("doc_id long, row_key long, number int, line long, letters_a long, letters_b long, "
          "own array<long>, others array<long>")
 
@@ -72,12 +74,15 @@ def _filed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     digest = xxhash.xxh3_64_intdigest
     signed = lambda h: h - (1 << 64) if h >> 63 else h
     visible = re.compile(VISIBLE).search
+    columns: list[list] = [[] for _ in range(8)]
     for batch in batches:
-        columns: list[list] = [[] for _ in range(8)]
-        for doc_id, row_key, text in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc_id, row_key, text in zip(*((value.as_py() for value in c) for c in batch.columns)):
             for number, line in enumerate((text or "").split("\n")):
                 if not visible(line):
                     continue
+                if len(columns[0]) == FILED_AT_ONCE:
+                    yield _filed_batch(columns)
+                    columns = [[] for _ in range(8)]
                 raw = line.encode("utf-32-le")
                 if len(line) < LEAST_CHARS:
                     for column, value in zip(columns, (doc_id, row_key, number, signed(digest(raw)), 0, 0, [], [])):
@@ -90,10 +95,14 @@ def _filed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         [signed(digest(raw[4 * s:4 * e], seed)) for s, e, seed in own],
                         [signed(digest(raw[4 * s:4 * e], seed)) for s, e, seed in others])):
                     column.append(value)
-        longs = pa.list_(pa.int64())
-        types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), longs, longs)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                         ["doc_id", "row_key", "number", "line", "letters_a", "letters_b", "own", "others"])
+    yield _filed_batch(columns)
+
+
+def _filed_batch(columns: list[list]) -> pa.RecordBatch:
+    longs = pa.list_(pa.int64())
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), longs, longs)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
+                                      ["doc_id", "row_key", "number", "line", "letters_a", "letters_b", "own", "others"])
 
 
 def within_edits(a: str, b: str, most: int = MOST_EDITS) -> bool:

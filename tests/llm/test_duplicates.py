@@ -6,6 +6,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from prospecta.llm import decontaminate, line_dedup, passages, shingle_join
@@ -99,6 +100,15 @@ def test_lines_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()} == expected
 
 
+def test_lines_are_filed_in_batches_of_bounded_size():
+    texts = ["\n".join(f"line {i} of text {d} is made up" for i in range(5000)) for d in range(3)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [0, 1, 2], "row_key": [7, 8, 9], "text": texts})
+    filed = list(line_dedup._filed_lines(iter([batch, batch.slice(0, 0)])))
+    assert max(b.num_rows for b in filed) <= line_dedup.FILED_AT_ONCE
+    places = [place for b in filed for place in zip(b["doc_id"].to_pylist(), b["number"].to_pylist())]
+    assert places == [(d, i) for d in range(3) for i in range(5000)]
+
+
 def test_planted_passages_are_found_and_nothing_else(spark):
     rnd = random.Random(6)
     text = lambda n: [f"w{rnd.randrange(3000)}" for _ in range(n)]
