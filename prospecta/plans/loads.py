@@ -1,6 +1,7 @@
 """Incremental loads of the two visit facts, with ledger and audit columns.
 
-A run builds the consolidated prospect record once, then for each fact:
+A run builds the consolidated prospect record once, for the prospects that
+any fact still has to load, then for each fact:
 opens its ledger row, selects prospects whose last activity is strictly
 newer than the fact's high-water mark, appends audit columns, aligns the
 stored fact to the new column list, merges by id_prospect and writes the
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from prospecta.functions import load_stamp
 from prospecta.operators.ledger import Ledger
 from prospecta.operators.loading import (
-    VersionedTable, assert_key, current_user, describe, digest_of, materialise, merge_upsert, newer_than_mark,
+    VersionedTable, assert_key, current_user, describe, digest_of, high_water_mark, materialise, merge_upsert, newer_than_mark,
     sync_schema, with_audit_columns, written_with_counts,
 )
 from prospecta.plans.lifecycle import P
@@ -170,13 +172,27 @@ def audit_columns(spark: SparkSession, root: str) -> DataFrame:
     return df.select("event_id", "int_cre_ts", "int_tec_chg_from_ts", "int_cre_usr")
 
 
+def not_yet_loaded(spark: SparkSession, target_root: str, names: Iterable[str],
+                   look_back: _dt.timedelta | None = None) -> Callable[[DataFrame], DataFrame] | None:
+    """Filter for the rows that a load would merge into any of the facts
+    ``names``: those newer than the oldest of their marks. None if a fact has
+    no version yet, since its first load takes every row."""
+    tables = [VersionedTable(spark, f"{target_root}/{name}") for name in names]
+    if not all(table.exists() for table in tables):
+        return None
+    marks = reduce(DataFrame.unionByName, [table.read().agg(high_water_mark(MARK_COLUMN).alias(MARK_COLUMN)) for table in tables])
+    oldest = marks.agg(F.min(MARK_COLUMN).alias(MARK_COLUMN))
+    return lambda rows: newer_than_mark(rows, oldest, MARK_COLUMN, look_back=look_back)
+
+
 def load_facts(spark: SparkSession, root: str, target_root: str | None = None,
                run: RunContext | None = None, events: DataFrame | None = None,
                facts: dict[str, list[str]] | None = None, look_back: _dt.timedelta | None = None) -> dict[str, DataFrame]:
     """Build the consolidated record from ``root`` and load ``facts`` (both when
     omitted) into ``target_root`` (by default a fresh folder under the shared folder)."""
     target_root = target_root or run_dir(spark, "facts")
-    consolidated = materialise(consolidated_from_sources(spark, root, events), spark, "consolidated")
+    wanted = not_yet_loaded(spark, target_root, facts or FACTS, look_back)
+    consolidated = materialise(consolidated_from_sources(spark, root, events, wanted), spark, "consolidated")
     return run_loads(spark, consolidated, target_root, run, facts, look_back=look_back)
 
 

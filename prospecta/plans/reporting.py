@@ -194,17 +194,21 @@ def typed_lifecycle(spark: SparkSession, events: DataFrame, write: bool = False)
     return materialise(typed, spark, "typed_events") if write else typed
 
 
-def consolidated(tables: SourceTables, matching_leads: Callable[[SourceTables, DataFrame], SourceTables] | None = None) -> DataFrame:
+def consolidated(tables: SourceTables, matching_leads: Callable[[SourceTables, DataFrame], SourceTables] | None = None,
+                 wanted: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Build the consolidated record from the source tables.
 
     The current state with its cost centre is written once (attribution,
     campaign and snapshot all start from it) and checked for one row per
     prospect. ``matching_leads`` may narrow the lead feeds to the prospects of
-    that state, which pays off when there are few.
+    that state, which pays off when there are few. ``wanted`` picks the rows of
+    the checked state that get a record; no record depends on another prospect's.
     """
     typed = typed_lifecycle(tables.spark, tables["crm_events"])
     state = materialise(funnel.current_state(typed, with_costs=True), tables.spark, "current_state")
     assert_key(state, P, "current state")
+    if wanted:
+        state = materialise(wanted(state), tables.spark, "wanted_state")
     if matching_leads:
         tables = matching_leads(tables, state)
     prospects = attribution.attributable(
@@ -215,10 +219,12 @@ def consolidated(tables: SourceTables, matching_leads: Callable[[SourceTables, D
                        snapshot(state, None, snapshot_acds(tables["acd_master"])))
 
 
-def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame | None = None) -> DataFrame:
+def consolidated_from_sources(spark: SparkSession, root: str, events: DataFrame | None = None,
+                              wanted: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The consolidated record of a source folder. ``events`` replaces the
-    lifecycle log, e.g. to rebuild as of an earlier load."""
-    return consolidated(SourceTables(spark, root, **({} if events is None else {"crm_events": events})))
+    lifecycle log, e.g. to rebuild as of an earlier load; for ``wanted`` see
+    :func:`consolidated`."""
+    return consolidated(SourceTables(spark, root, **({} if events is None else {"crm_events": events})), wanted=wanted)
 
 
 def publish_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
